@@ -1,17 +1,18 @@
 """Reference SQL, written for DuckDB, stating what several analyses return.
 
-Each ``.sql`` file sits beside the plan module it checks, in
-``ratelens/plans/``, and is named after the analysis. The tables are
-expected as views under their own names.
+Each ``.sql`` file sits beside the module it checks (``ratelens/plans/`` for
+the analyses, ``ratelens/sources/`` for the landed-line parsers) and is
+named after the analysis. The tables are expected as views under their own
+names.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
-PLANS_DIR = Path(__file__).parent / "plans"
+SQL_DIRS = (Path(__file__).parent / "plans", Path(__file__).parent / "sources")
 
 
 def reference_sql() -> dict[str, str]:
-    """Analysis name -> SQL text, for every ``.sql`` file beside the plans."""
-    return {p.stem: p.read_text() for p in sorted(PLANS_DIR.glob("*.sql"))}
+    """Analysis name -> SQL text, for every ``.sql`` file beside the plans and parsers."""
+    return {p.stem: p.read_text() for d in SQL_DIRS for p in sorted(d.glob("*.sql"))}
