@@ -1,8 +1,9 @@
 """Reference SQL, written for DuckDB, stating what several analyses return.
 
 Each ``.sql`` file sits beside the module it checks (``ratelens/plans/`` for
-the analyses, ``ratelens/sources/`` for the landed-line parsers) and is
-named after the analysis. The tables are expected as views under their own
+the analyses, ``ratelens/sources/`` for the landed-line parsers,
+``ratelens/streaming/`` for the streamed results) and is named after the
+analysis. The tables are expected as views under their own
 names.
 """
 
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIRS = (Path(__file__).parent / "plans", Path(__file__).parent / "sources")
+SQL_DIRS = tuple(Path(__file__).parent / d for d in ("plans", "sources", "streaming"))
 
 
 def reference_sql() -> dict[str, str]:

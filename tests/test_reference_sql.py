@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from ratelens.jobs import ingest, ratings, reviews
+from ratelens.jobs import ingest, ratings, reviews, streams
 from ratelens.oracle import reference_sql
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
 SQL = reference_sql()
-JOBS = {name: getattr(mod, name) for mod in (ingest, ratings, reviews) for name in SQL if hasattr(mod, name)}
+JOBS = {name: getattr(mod, name) for mod in (ingest, ratings, reviews, streams) for name in SQL if hasattr(mod, name)}
 
 
 def test_every_sql_has_a_job():
