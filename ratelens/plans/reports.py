@@ -4,10 +4,10 @@ Every report is a table ``(line_no, line)`` built from an analysis in
 :mod:`ratelens.plans.ratings` or :mod:`ratelens.plans.reviews`, and can be
 written with :func:`ratelens.sources.reports.write_report`.
 
-Two number styles are used, as the two families of jobs printed them:
+Two number styles are used:
 
 * half-up (:func:`format_half_up`): the shortest decimal form rounded half
-  up, 3.775 -> 3.78 (the MapReduce-style reports);
+  up, 3.775 -> 3.78 (the reports without a heading);
 * half-even (:func:`format_half_even`): the exact binary value rounded to
   nearest, ties to even, 3.775 -> 3.77 and 3.125 -> 3.12 (the headed reports).
 """
