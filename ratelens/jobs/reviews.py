@@ -153,3 +153,8 @@ def copied_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tab-separated category counts as numbered lines, written as text."""
     return stored_report(spark, P.category_report(_reviews(spark, tables_dir)), "category_report")
+
+
+def word_polarity_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, the words most typical of positive and of negative reviews."""
+    return V.word_polarity_lexicon(_tokens(spark, tables_dir))

@@ -194,3 +194,61 @@ def top_positive_aspect(reviews: DataFrame) -> DataFrame:
 def top_negative_aspect(reviews: DataFrame) -> DataFrame:
     """Aspect(s) with the most negative review rows. Columns: ``aspect, cnt, line``."""
     return top_aspect(reviews, NEGATIVE)
+
+
+# ---------------------------------------------------------------- word polarity
+
+
+def word_polarity_lexicon(
+    tokens: DataFrame, k: int = 10, prior_strength: float = 500.0, min_count: int = 1
+) -> DataFrame:
+    """Per category, the k words most typical of positive and of negative reviews.
+
+    Each word gets the z-score of its log-odds ratio between positive and
+    negative token rows of the category, with an informative Dirichlet prior
+    proportional to the word's share of all counted tokens (Monroe, Colaresi
+    and Quinn, 2008). The prior keeps rare words from topping the list on a
+    handful of occurrences. Only exact 'positive' and 'negative' labels count;
+    words with fewer than ``min_count`` such rows in the category are skipped.
+    Every count derives from one aggregation of tokens per (category, word).
+
+    Columns: ``category, polarity, rank, word, z_score, n_positive, n_negative``;
+    polarity is 'positive' (highest z first) or 'negative' (lowest z first).
+    """
+    sentiment = F.col("sentiment")
+    per_word = _counted_tokens(tokens).groupBy("category", "word").agg(
+        F.count(F.when(sentiment == POSITIVE, 1)).alias("n_positive"),
+        F.count(F.when(sentiment == NEGATIVE, 1)).alias("n_negative"),
+        F.count(F.lit(1)).alias("n_in_category"),
+    )
+    per_category = per_word.groupBy("category").agg(
+        F.sum("n_positive").alias("total_positive"), F.sum("n_negative").alias("total_negative")
+    )
+    overall = per_word.groupBy("word").agg(F.sum("n_in_category").alias("n_word"))
+    n_all = per_word.agg(F.sum("n_in_category")).scalar()
+    per_word = per_word.where(
+        (F.col("n_positive") + F.col("n_negative") >= F.lit(max(min_count, 1)))
+    )
+    alpha_w = F.lit(prior_strength) * F.col("n_word") / n_all
+    a0 = F.lit(prior_strength)
+
+    def log_odds(y: str, n: str) -> Column:
+        return F.log((F.col(y) + alpha_w) / (F.col(n) + a0 - F.col(y) - alpha_w))
+
+    scored = (
+        per_word.join(per_category, "category", "left")
+        .join(overall, "word")
+        .withColumn(
+            "z_score",
+            (log_odds("n_positive", "total_positive") - log_odds("n_negative", "total_negative"))
+            / F.sqrt(1 / (F.col("n_positive") + alpha_w) + 1 / (F.col("n_negative") + alpha_w)),
+        )
+    )
+    columns = ["category", "polarity", "rank", "word", "z_score", "n_positive", "n_negative"]
+    top = top_k_per_group(
+        scored.withColumn("polarity", F.lit(POSITIVE)), ["category"], [F.desc("z_score"), F.asc("word")], k, "rank"
+    )
+    bottom = top_k_per_group(
+        scored.withColumn("polarity", F.lit(NEGATIVE)), ["category"], [F.asc("z_score"), F.asc("word")], k, "rank"
+    )
+    return top.select(*columns).unionByName(bottom.select(*columns))
