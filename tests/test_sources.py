@@ -81,3 +81,29 @@ def test_report_files_keep_line_order(spark, scratch):
     assert text.splitlines() == [f"line {i}" for i in range(1, 2001)]
     with pytest.raises(Exception):
         write_report(report, path)
+
+
+def test_landed_files_keep_line_numbers_across_splits(spark, scratch):
+    from ratelens.sources.text_files import read_landed_files
+
+    folder = os.path.join(scratch, "incoming")
+    os.makedirs(folder)
+    # Made-up delivered files: CRLF endings, a byte-order mark, blank lines.
+    big = "".join(f"{i},{i % 50},{(i % 10) / 2 + 0.5},{1600000000 + i}\r\n" for i in range(1, 4001))
+    files = {"ratings_1.txt": big, "movies.txt": "﻿1,Tide (1990),Drama\r\n\r\n2,Solo (2000),Comedy\r\n"}
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_landed_files(spark, folder)
+        got = {(os.path.basename(r["path"]), r["line_no"]): r["line"] for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = {
+        (name, i): line.lstrip("\ufeff") if i == 1 else line
+        for name, text in files.items()
+        for i, line in enumerate(text.split("\n")[:-1], 1)
+    }
+    assert got == expected
+    assert L.ingest_ratings(lines).count() == 4000
