@@ -70,3 +70,28 @@ def split_hot_join(
 def semi(fact: DataFrame, dim: DataFrame, keys: Sequence[str] | str) -> DataFrame:
     """Fact rows whose key exists in ``dim``."""
     return fact.join(dim, keys, "left_semi")
+
+
+# Rows up to which a narrow dimension projection is broadcast for a row-level join.
+DIMENSION_BROADCAST_MAX_ROWS = 500_000
+
+
+def dimension_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    max_broadcast_rows: int | None = None,
+    min_share: float = 0.01,
+) -> DataFrame:
+    """Row-level join of a fact table to a dimension unique on ``key``.
+
+    A dimension of at most ``max_broadcast_rows`` rows (checked by a bounded
+    count) is broadcast, so no fact row is shuffled. A larger one is joined
+    with :func:`split_hot_join`: keys holding ``min_share`` of the fact rows
+    or more bypass the shuffle, and no other key can overload a task.
+    """
+    limit = DIMENSION_BROADCAST_MAX_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    if dim.limit(limit + 1).count() <= limit:
+        return fact.join(F.broadcast(dim), key, how)
+    return split_hot_join(fact, dim, key, how, min_share)

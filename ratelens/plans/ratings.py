@@ -35,6 +35,7 @@ from ratelens.functions.genres import split_genres
 from ratelens.functions.text import strip_low
 from ratelens.functions.time import utc_year
 from ratelens.operators.aggregates import counted, mean, merge_totals, rating_totals, segment_totals
+from ratelens.operators import joins
 from ratelens.operators.joins import bounded_broadcast
 from ratelens.operators.ranking import best_row
 
@@ -69,10 +70,12 @@ def rater_attribute(ratings: DataFrame, users: DataFrame, attribute: Column, nam
     """Counted ratings of listed users with one derived attribute of the rater.
 
     The attribute is derived on the user side before the join, so the join
-    carries only ``(user_id, name)`` per user. Ratings of unlisted users drop.
+    carries only ``(user_id, name)`` per user; a prolific user cannot
+    overload one task (see :func:`ratelens.operators.joins.dimension_join`).
+    Ratings of unlisted users drop.
     """
     raters = users.select("user_id", attribute.alias(name))
-    return counted(ratings).select("user_id", "movie_id", "rating").join(raters, "user_id")
+    return joins.dimension_join(counted(ratings).select("user_id", "movie_id", "rating"), raters, "user_id")
 
 
 def _segment_means(totals: DataFrame, names: list[str], zero_when_empty: bool) -> list[Column]:
@@ -298,12 +301,9 @@ def enriched_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame, oc
     """Every rating of a listed user and a listed movie, with title and rater profile.
 
     Null ratings and repeats are kept. Profiles are resolved per user before
-    the join. Columns: ``user_id, movie_id, rating, ts, title, gender, age_band, occupation``.
+    the join; both joins are row-level and guard against hot users and movies. Columns: ``user_id, movie_id, rating, ts, title, gender, age_band, occupation``.
     """
     profiles = user_profiles(users, occupations)
-    joined = (
-        ratings.select("user_id", "movie_id", "rating", "ts")
-        .join(profiles, "user_id")
-        .join(movies.select("movie_id", "title"), "movie_id")
-    )
+    with_rater = joins.dimension_join(ratings.select("user_id", "movie_id", "rating", "ts"), profiles, "user_id")
+    joined = joins.dimension_join(with_rater, movies.select("movie_id", "title"), "movie_id")
     return joined.select("user_id", "movie_id", "rating", "ts", "title", "gender", "age_band", "occupation")

@@ -187,3 +187,21 @@ def test_gender_and_age_reports_mark_empty_segments(tables):
     assert age[-1] == "N/A\t[0-18: 1.00, 18-35: NA, 35-50: NA, 50+: NA]"
     by_title = [r["line"] for r in P.gender_report_by_title(ratings, users, movies).orderBy("line_no").collect()]
     assert by_title[0] == "\tMale_Average_Rating: 3.00, Female_Average_Rating: 0.00"
+
+
+def test_row_level_joins_agree_when_split_by_hot_keys(tables, monkeypatch):
+    from ratelens.operators import joins
+
+    ratings, movies, users, occupations = tables
+    broadcast = {
+        "gender": rows(R.gender_ratings_by_movie(ratings, users, movies), "movie_id", "male_avg"),
+        "enriched": rows(R.enriched_ratings(ratings, users, movies, occupations), "user_id", "movie_id", "occupation"),
+        "orphans": rows(Q.orphan_ratings(ratings, users, movies), "user_id", "movie_id"),
+    }
+    monkeypatch.setattr(joins, "DIMENSION_BROADCAST_MAX_ROWS", 0)
+    split = {
+        "gender": rows(R.gender_ratings_by_movie(ratings, users, movies), "movie_id", "male_avg"),
+        "enriched": rows(R.enriched_ratings(ratings, users, movies, occupations), "user_id", "movie_id", "occupation"),
+        "orphans": rows(Q.orphan_ratings(ratings, users, movies), "user_id", "movie_id"),
+    }
+    assert split == broadcast
