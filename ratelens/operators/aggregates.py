@@ -77,3 +77,15 @@ def segment_totals(
 def count_ids(df: DataFrame, keys: Sequence[str | Column], id_col: str = "id", name: str = "cnt") -> DataFrame:
     """Rows per key whose ``id_col`` is not null; a group of only null ids counts 0."""
     return df.groupBy(*keys).agg(F.count(id_col).alias(name))
+
+
+def pivot_segments(
+    stats: DataFrame, keys: Sequence[str], segment: str, values: Sequence[str], measure: str = "avg_rating"
+) -> DataFrame:
+    """Long (key, segment, measure) rows to one row per key with a column per segment value.
+
+    The segment values are given, so Spark needs no pass to discover them. A
+    single conditional aggregation (:func:`segment_totals`) is cheaper when
+    the long form is not needed anyway.
+    """
+    return stats.groupBy(*keys).pivot(segment, list(values)).agg(F.first(measure))

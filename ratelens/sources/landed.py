@@ -165,15 +165,20 @@ def _staged(lines: DataFrame, fmt: LineFormat, prefix: str = "", guard: Column |
     return staged.withColumn(f"{prefix}status", status).drop(text, parts)
 
 
-def classify(landed: DataFrame, fmt: LineFormat) -> DataFrame:
-    """Lines of ``fmt``'s files with their ``status`` and typed columns."""
-    lines = landed.where(fmt.matches(F.col("path"))).select(*LANDED_COLUMNS)
-    return _staged(lines, fmt)
+def classify(landed: DataFrame, fmt: LineFormat, match_path: bool = True) -> DataFrame:
+    """Lines of ``fmt``'s files with their ``status`` and typed columns.
+
+    With ``match_path`` only lines of files whose name fits the format are
+    taken; otherwise every line is parsed with ``fmt``.
+    """
+    lines = landed.where(fmt.matches(F.col("path"))) if match_path else landed
+    return _staged(lines.select(*LANDED_COLUMNS), fmt)
 
 
-def parse(landed: DataFrame, fmt: LineFormat) -> DataFrame:
+def parse(landed: DataFrame, fmt: LineFormat, match_path: bool = True) -> DataFrame:
     """The typed rows of ``fmt``: one per loaded line, keyed by ``(path, line_no)``."""
-    return classify(landed, fmt).where(F.col("status") == LOADED).select("path", "line_no", *_typed_names(fmt))
+    loaded = classify(landed, fmt, match_path).where(F.col("status") == LOADED)
+    return loaded.select("path", "line_no", *_typed_names(fmt))
 
 
 def ingest_movies(landed: DataFrame) -> DataFrame:

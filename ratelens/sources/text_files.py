@@ -19,6 +19,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from ratelens.sources import landed as L
+from ratelens.sources.tsv import read_tsv
+
+TOKEN_SCHEMA = StructType(
+    [StructField("id", LongType())] + [StructField(c, StringType()) for c in ("category", "aspect", "sentiment", "word")]
+)
 
 
 def read_landed_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -41,3 +49,42 @@ def read_landed_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     numbered = raw.join(offsets, ["path", "_block"])
     line_no = F.col("_before") + (F.col("line_id") - F.col("_first")) + F.lit(1)
     return numbered.select("line_id", "path", line_no.alias("line_no"), "line")
+
+
+def _read_kind(spark: SparkSession, paths: str | Sequence[str], fmt: L.LineFormat) -> DataFrame:
+    return L.parse(read_landed_files(spark, paths), fmt, match_path=False).drop("path", "line_no")
+
+
+def read_movies(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Movie files (``id,title,genres``) as ``movie_id, title, genres``; malformed lines skipped."""
+    return _read_kind(spark, paths, L.MOVIES)
+
+
+def read_ratings(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """One or more rating files (``user,movie,rating,ts``) as one table; malformed lines skipped."""
+    return _read_kind(spark, paths, L.RATINGS)
+
+
+def read_users(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """User files (``id,gender,age,occupation,zip``) as typed users; malformed lines skipped."""
+    return _read_kind(spark, paths, L.USERS)
+
+
+def read_occupations(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Occupation files (``id,name``; names may hold commas) as typed occupations."""
+    return _read_kind(spark, paths, L.OCCUPATIONS)
+
+
+def read_reviews(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Semicolon-separated review files as ``id, comment, category, aspect, sentiment``."""
+    return _read_kind(spark, paths, L.REVIEWS)
+
+
+def read_stopwords(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Stopword files, one entry per line, repeats and phrases kept."""
+    return _read_kind(spark, paths, L.STOPWORDS)
+
+
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """A token table stored by :func:`ratelens.sources.tsv.write_tsv`, every part file of the folder."""
+    return read_tsv(spark, path, TOKEN_SCHEMA)

@@ -46,3 +46,16 @@ def test_rows_at_max_keeps_ties(spark):
     df = spark.createDataFrame([("a", 3), ("b", 3), ("c", 1)], "k string, cnt bigint")
     assert sorted(r["k"] for r in rows_at_max(df, "cnt").collect()) == ["a", "b"]
     assert rows_at_max(df.where("cnt > 5"), "cnt").count() == 0
+
+
+def test_conditional_means_equal_long_stats_pivoted(spark):
+    from ratelens.operators.aggregates import mean, pivot_segments, segment_totals
+
+    rows = [(1, "M", 4.0), (1, "F", 2.0), (1, "M", 3.0), (2, "U", 5.0), (3, "F", 1.0), (3, None, 2.0)]
+    df = spark.createDataFrame(rows, "movie_id bigint, gender string, rating double")
+    wide = segment_totals(df, ["movie_id"], "gender", ["M", "F"]).select(
+        "movie_id", mean("sum_0", "n_0").alias("M"), mean("sum_1", "n_1").alias("F")
+    )
+    long = df.groupBy("movie_id", "gender").agg(F.avg("rating").alias("avg_rating"))
+    pivoted = pivot_segments(long, ["movie_id"], "gender", ["M", "F"])
+    assert sorted(map(tuple, wide.collect())) == sorted(map(tuple, pivoted.select("movie_id", "M", "F").collect()))

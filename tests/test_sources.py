@@ -107,3 +107,32 @@ def test_landed_files_keep_line_numbers_across_splits(spark, scratch):
     }
     assert got == expected
     assert L.ingest_ratings(lines).count() == 4000
+
+
+def test_readers_by_kind(spark, scratch):
+    from ratelens.sources.text_files import read_movies, read_occupations, read_ratings, read_stopwords, read_tokens
+    from ratelens.sources.tsv import write_tsv
+
+    folder = os.path.join(scratch, "files")
+    os.makedirs(folder)
+    # Made-up delivered files.
+    texts = {
+        "m.csv": "1, Tide (1990) , Drama|Crime\r\nbad\r\n",
+        "r1.csv": "1,1,4.0,10\r\n",
+        "r2.csv": "2,1,3.0,11\r\nx,1,3,1\r\n",
+        "o.csv": "7,Tailor, bespoke\r\n",
+        "s.txt": "the\r\nthe\r\nof the\r\n",
+    }
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    def at(*names):
+        return [os.path.join(folder, n) for n in names]
+
+    assert [tuple(r) for r in read_movies(spark, at("m.csv")).collect()] == [(1, "Tide (1990)", ["Drama", "Crime"])]
+    assert sorted(r["user_id"] for r in read_ratings(spark, at("r1.csv", "r2.csv")).collect()) == [1, 2]
+    assert [r["occupation"] for r in read_occupations(spark, at("o.csv")).collect()] == ["Tailor, bespoke"]
+    assert sorted(r["sw"] for r in read_stopwords(spark, at("s.txt")).collect()) == ["of the", "the", "the"]
+    tokens = spark.createDataFrame([(1, "C", "A", "positive", "w\t1")], "id bigint, category string, aspect string, sentiment string, word string")
+    write_tsv(tokens, os.path.join(folder, "tokens"))
+    assert [tuple(r) for r in read_tokens(spark, os.path.join(folder, "tokens")).collect()] == [tuple(tokens.first())]
