@@ -235,8 +235,11 @@ def word_polarity_lexicon(
     def log_odds(y: str, n: str) -> Column:
         return F.log((F.col(y) + alpha_w) / (F.col(n) + a0 - F.col(y) - alpha_w))
 
+    # A null category is a group of its own, so its totals join null-safely.
+    totals = per_category.withColumnRenamed("category", "_category")
     scored = (
-        per_word.join(per_category, "category", "left")
+        per_word.join(totals, per_word["category"].eqNullSafe(totals["_category"]), "left")
+        .drop("_category")
         .join(overall, "word")
         .withColumn(
             "z_score",

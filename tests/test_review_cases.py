@@ -111,3 +111,31 @@ def test_polarity_lexicon_orders_by_direction(spark):
     lex = {(r["polarity"], r["rank"]): r["word"] for r in V.word_polarity_lexicon(tokens, k=3).collect()}
     assert lex[("positive", 1)] == "great" and lex[("negative", 1)] == "dirty"
     assert lex[("positive", 2)] == "room" and lex[("negative", 2)] == "room"
+
+
+def test_polarity_lexicon_against_brute_force(spark, data_root):
+    import math
+
+    tables = f"{data_root}/odd"
+    reviews = spark.read.parquet(f"{tables}/reviews.parquet")
+    stopwords = spark.read.parquet(f"{tables}/stopwords.parquet")
+    tokens = V.review_tokens(reviews, stopwords)
+    rows = [(r["category"], r["sentiment"], r["word"]) for r in tokens.where("id is not null").collect()]
+    a0 = 500.0
+    n_all = len(rows)
+    n_word = Counter(w for _, _, w in rows)
+    pos = Counter((c, w) for c, s, w in rows if s == "positive")
+    neg = Counter((c, w) for c, s, w in rows if s == "negative")
+    tot_pos, tot_neg = Counter(c for c, s, _ in rows if s == "positive"), Counter(c for c, s, _ in rows if s == "negative")
+    scores = {}
+    for c, w in set(pos) | set(neg):
+        alpha = a0 * n_word[w] / n_all
+        yp, yn = pos[(c, w)], neg[(c, w)]
+        delta = math.log((yp + alpha) / (tot_pos[c] + a0 - yp - alpha)) - math.log((yn + alpha) / (tot_neg[c] + a0 - yn - alpha))
+        scores.setdefault(c, []).append((delta / math.sqrt(1 / (yp + alpha) + 1 / (yn + alpha)), w))
+    expected = set()
+    for c, items in scores.items():
+        expected |= {(c, "positive", w) for _, w in sorted(items, key=lambda t: (-t[0], t[1]))[:3]}
+        expected |= {(c, "negative", w) for _, w in sorted(items, key=lambda t: (t[0], t[1]))[:3]}
+    got = {(r["category"], r["polarity"], r["word"]) for r in V.word_polarity_lexicon(tokens, k=3).collect()}
+    assert got == expected
