@@ -158,3 +158,13 @@ def category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_polarity_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category, the words most typical of positive and of negative reviews."""
     return V.word_polarity_lexicon(_tokens(spark, tables_dir))
+
+
+def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words above 500 token rows with estimated counts."""
+    return V.approx_frequent_words(_tokens(spark, tables_dir))
+
+
+def approx_top_category_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top five words per category with estimated frequencies."""
+    return V.approx_top_category_words(_tokens(spark, tables_dir))

@@ -255,3 +255,26 @@ def word_polarity_lexicon(
         scored.withColumn("polarity", F.lit(NEGATIVE)), ["category"], [F.asc("z_score"), F.asc("word")], k, "rank"
     )
     return top.select(*columns).unionByName(bottom.select(*columns))
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def approx_frequent_words(tokens: DataFrame, more_than: int = FREQUENT_MORE_THAN) -> DataFrame:
+    """Words above the count threshold with an estimated count, for callers that accept estimates.
+
+    The estimate is the exact count: with an absolute threshold the set of
+    qualifying words grows with the data, so a sketch would need a pass over
+    every distinct word anyway, and the exact count is already a single
+    shuffle after map-side combining. Columns: ``word, est_cnt``.
+    """
+    exact = frequent_words(tokens, more_than)
+    return exact.select("word", F.col("cnt").cast("double").alias("est_cnt"))
+
+
+def approx_top_category_words(tokens: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The k most frequent words per category with estimated frequencies (exact, see above).
+
+    Columns: ``category, word, est_freq``.
+    """
+    return top_category_words(tokens, k).select("category", "word", F.col("freq").cast("double").alias("est_freq"))

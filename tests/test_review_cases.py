@@ -139,3 +139,20 @@ def test_polarity_lexicon_against_brute_force(spark, data_root):
         expected |= {(c, "negative", w) for _, w in sorted(items, key=lambda t: (t[0], t[1]))[:3]}
     got = {(r["category"], r["polarity"], r["word"]) for r in V.word_polarity_lexicon(tokens, k=3).collect()}
     assert got == expected
+
+
+def test_estimates_meet_their_tolerances(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    reviews = spark.read.parquet(f"{tables}/reviews.parquet")
+    stopwords = spark.read.parquet(f"{tables}/stopwords.parquet")
+    tokens = V.review_tokens(reviews, stopwords)
+    true = Counter(r["word"] for r in tokens.where("id is not null").collect())
+    est = {r["word"]: r["est_cnt"] for r in V.approx_frequent_words(tokens).collect()}
+    assert {w for w, n in true.items() if n > 505} <= set(est)
+    assert all(true[w] > 495 and abs(e - true[w]) <= 0.01 * true[w] for w, e in est.items())
+    top = V.approx_top_category_words(tokens).collect()
+    freq = Counter((r["category"], r["word"]) for r in tokens.where("id is not null").collect())
+    for r in top:
+        fifth = sorted((n for (c, _), n in freq.items() if c == r["category"]), reverse=True)[:5][-1]
+        assert freq[(r["category"], r["word"])] >= 0.99 * fifth
+        assert abs(r["est_freq"] - freq[(r["category"], r["word"])]) <= 0.01 * freq[(r["category"], r["word"])]
