@@ -14,6 +14,7 @@ from ratelens.jobs._io import stored_report, stored_tsv
 from ratelens.plans import quality as Q
 from ratelens.plans import reports as P
 from ratelens.plans import reviews as V
+from ratelens.plans import sentiment_model as M
 from ratelens.session import work_path
 from ratelens.tables import read_table
 
@@ -168,3 +169,11 @@ def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_category_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top five words per category with estimated frequencies."""
     return V.approx_top_category_words(_tokens(spark, tables_dir))
+
+
+def review_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train a sentiment classifier on the reviews, save it, and return every review row scored."""
+    features = M.review_features(_reviews(spark, tables_dir))
+    model = M.train_sentiment_model(features, _stopwords(spark, tables_dir))
+    model.write().save(work_path(spark, "review_sentiment_model"))
+    return M.score_reviews(model, features)

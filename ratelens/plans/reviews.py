@@ -200,7 +200,7 @@ def top_negative_aspect(reviews: DataFrame) -> DataFrame:
 
 
 def word_polarity_lexicon(
-    tokens: DataFrame, k: int = 10, prior_strength: float = 500.0, min_count: int = 1
+    tokens: DataFrame, k: int = TOP_K, prior_strength: float = 500.0, min_count: int = 1
 ) -> DataFrame:
     """Per category, the k words most typical of positive and of negative reviews.
 
