@@ -177,3 +177,8 @@ def review_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = M.train_sentiment_model(features, _stopwords(spark, tables_dir))
     model.write().save(work_path(spark, "review_sentiment_model"))
     return M.score_reviews(model, features)
+
+
+def distinctive_category_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top five words per category by tf-idf over category documents."""
+    return V.distinctive_category_words(_tokens(spark, tables_dir))

@@ -278,3 +278,26 @@ def approx_top_category_words(tokens: DataFrame, k: int = TOP_K) -> DataFrame:
     Columns: ``category, word, est_freq``.
     """
     return top_category_words(tokens, k).select("category", "word", F.col("freq").cast("double").alias("est_freq"))
+
+
+def distinctive_category_words(tokens: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The k words most relevant to each category by tf-idf, taking each category's tokens as one document.
+
+    tf is the word's share of the category's counted tokens; idf is
+    ``ln(categories / categories using the word)``, so words common to every
+    category score 0 and frequent words peculiar to a category rise. Ties go
+    to the word in binary order. Columns: ``category, word, freq, tf_idf``.
+    """
+    freq = _word_freq(tokens, ["category"])
+    per_category = freq.groupBy("category").agg(F.sum("freq").alias("_total"))
+    spread = freq.groupBy("word").agg(F.count(F.lit(1)).alias("_categories"))
+    n_categories = per_category.agg(F.count(F.lit(1))).scalar()
+    totals = per_category.withColumnRenamed("category", "_category")
+    scored = (
+        freq.join(totals, freq["category"].eqNullSafe(totals["_category"]))
+        .drop("_category")
+        .join(spread, "word")
+        .withColumn("tf_idf", F.col("freq") / F.col("_total") * F.log(n_categories / F.col("_categories")))
+    )
+    top = top_k_per_group(scored, ["category"], [F.desc("tf_idf"), F.asc("word")], k)
+    return top.select("category", "word", "freq", "tf_idf")

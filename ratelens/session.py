@@ -32,6 +32,28 @@ def apply_recommended(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Target bytes per task for scans and shuffles; adaptive execution coalesces
+# smaller shuffle partitions and splits skewed ones around this size.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, total_cores: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Partition settings for a run over ``input_bytes`` of Parquet on ``total_cores`` cores.
+
+    Shuffles start with enough partitions for about ``target_bytes`` each (and
+    at least three waves of tasks); adaptive execution then merges the small
+    ones, so over-provisioning costs little while under-provisioning spills.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // target_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_bytes),
+        **RECOMMENDED_CONF,
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
     root = spark.conf.get("spark.checkpoint.dir", None)

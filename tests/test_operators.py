@@ -59,3 +59,13 @@ def test_conditional_means_equal_long_stats_pivoted(spark):
     long = df.groupBy("movie_id", "gender").agg(F.avg("rating").alias("avg_rating"))
     pivoted = pivot_segments(long, ["movie_id"], "gender", ["M", "F"])
     assert sorted(map(tuple, wide.collect())) == sorted(map(tuple, pivoted.select("movie_id", "M", "F").collect()))
+
+
+def test_scale_settings_grow_with_input():
+    from ratelens.session import scale_settings
+
+    small = scale_settings(10 * 1024**2, 8)
+    large = scale_settings(100 * 1024**4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert large["spark.sql.adaptive.enabled"] == "true"

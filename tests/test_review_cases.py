@@ -156,3 +156,24 @@ def test_estimates_meet_their_tolerances(spark, data_root):
         fifth = sorted((n for (c, _), n in freq.items() if c == r["category"]), reverse=True)[:5][-1]
         assert freq[(r["category"], r["word"])] >= 0.99 * fifth
         assert abs(r["est_freq"] - freq[(r["category"], r["word"])]) <= 0.01 * freq[(r["category"], r["word"])]
+
+
+def test_distinctive_words_against_brute_force(spark, data_root):
+    import math
+
+    tables = f"{data_root}/odd"
+    reviews = spark.read.parquet(f"{tables}/reviews.parquet")
+    stopwords = spark.read.parquet(f"{tables}/stopwords.parquet")
+    tokens = V.review_tokens(reviews, stopwords)
+    freq = Counter((r["category"], r["word"]) for r in tokens.where("id is not null").collect())
+    totals, spread = Counter(), Counter()
+    for (c, w), n in freq.items():
+        totals[c] += n
+        spread[w] += 1
+    cats = len(totals)
+    scores = {}
+    for (c, w), n in freq.items():
+        scores.setdefault(c, []).append((-(n / totals[c] * math.log(cats / spread[w])), w))
+    expected = {(c, w) for c, items in scores.items() for _, w in sorted(items)[:5]}
+    got = {(r["category"], r["word"]) for r in V.distinctive_category_words(tokens).collect()}
+    assert got == expected
