@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratelens.session import checkpoint_root
+
 # Default upper bound on rows for an explicitly broadcast table.
 BROADCAST_MAX_ROWS = 100_000
 
@@ -28,16 +30,39 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-def hot_keys(fact: DataFrame, key: str, min_share: float) -> list:
-    """Keys holding at least ``min_share`` of the fact rows.
+# Most keys a hot-key split may route around the shuffle (their dimension rows are broadcast).
+MAX_HOT_KEYS = 200_000
+
 
-    At most ``1 / min_share`` keys can qualify, so the list is bounded
-    whatever the size of the data.
+def hot_share(spark, min_share: float | None = None) -> float:
+    """Share of fact rows that makes a key hot.
+
+    By default a key is hot when it holds more than one shuffle partition's
+    worth of rows (``1 / spark.sql.shuffle.partitions``), so every key left
+    to the shuffle fits a task; at most :data:`MAX_HOT_KEYS` keys qualify.
     """
-    counts = fact.groupBy(key).count().where(F.col(key).isNotNull())
-    total = counts.agg(F.sum("count")).scalar()
-    rows = counts.where(F.col("count") >= total * F.lit(min_share)).select(key).collect()
-    return [r[0] for r in rows]
+    if min_share is not None:
+        return min_share
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1.0 / partitions, 1.0 / MAX_HOT_KEYS)
+
+
+def hot_key_table(fact: DataFrame, key: str, min_share: float) -> DataFrame:
+    """Keys holding at least ``min_share`` of the fact rows, as a small checkpointed table.
+
+    At most ``1 / min_share`` keys can qualify, whatever the size of the
+    data. The table is checkpointed so the branches that use it agree on it.
+    """
+    checkpoint_root(fact.sparkSession)
+    keyed = fact.where(F.col(key).isNotNull())
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = fact.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("_rows") >= total * F.lit(min_share)).select(key).checkpoint(eager=True)
+
+
+def hot_keys(fact: DataFrame, key: str, min_share: float) -> list:
+    """The hot keys as a list (at most ``1 / min_share`` values)."""
+    return [r[0] for r in hot_key_table(fact, key, min_share).collect()]
 
 
 def split_hot_join(
@@ -45,25 +70,26 @@ def split_hot_join(
     dim: DataFrame,
     key: str,
     how: str = "inner",
-    min_share: float = 0.01,
+    min_share: float | None = None,
 ) -> DataFrame:
     """Equi-join a fact table to a dimension unique on ``key``, routing hot keys around the shuffle.
 
-    Fact rows of keys holding at least ``min_share`` of all rows join a
-    broadcast of just those keys' dimension rows (at most ``1 / min_share``
-    rows); the remaining rows take the ordinary shuffled join, in which no
-    key is larger than ``min_share`` of the input. The result is the same as
-    ``fact.join(dim, key, how)`` for ``how`` in inner / left / left_semi / left_anti.
+    Fact rows of hot keys (see :func:`hot_share`) join a broadcast of just
+    those keys' dimension rows; the remaining rows take the ordinary shuffled
+    join, in which no key holds more than a partition's worth of rows. The
+    result is the same as ``fact.join(dim, key, how)`` for ``how`` in inner /
+    left / left_semi / left_anti.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for a hot-key split: {how}")
-    hot = hot_keys(fact, key, min_share)
-    if not hot:
+    hot = hot_key_table(fact, key, hot_share(fact.sparkSession, min_share))
+    if hot.isEmpty():
         return fact.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_dim = F.broadcast(dim.where(is_hot))
-    hot_part = fact.where(is_hot).join(hot_dim, key, how)
-    cold_part = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
+    hot_b = F.broadcast(hot)
+    hot_dim = F.broadcast(dim.join(hot_b, key, "left_semi"))
+    hot_part = fact.join(hot_b, key, "left_semi").join(hot_dim, key, how)
+    cold_dim = dim.join(hot_b, key, "left_anti")
+    cold_part = fact.join(hot_b, key, "left_anti").join(cold_dim, key, how)
     return hot_part.unionByName(cold_part)
 
 
@@ -82,14 +108,14 @@ def dimension_join(
     key: str,
     how: str = "inner",
     max_broadcast_rows: int | None = None,
-    min_share: float = 0.01,
+    min_share: float | None = None,
 ) -> DataFrame:
     """Row-level join of a fact table to a dimension unique on ``key``.
 
     A dimension of at most ``max_broadcast_rows`` rows (checked by a bounded
     count) is broadcast, so no fact row is shuffled. A larger one is joined
-    with :func:`split_hot_join`: keys holding ``min_share`` of the fact rows
-    or more bypass the shuffle, and no other key can overload a task.
+    with :func:`split_hot_join`: keys holding more than a partition's worth
+    of fact rows bypass the shuffle, so no key can overload a task.
     """
     limit = DIMENSION_BROADCAST_MAX_ROWS if max_broadcast_rows is None else max_broadcast_rows
     if dim.limit(limit + 1).count() <= limit:

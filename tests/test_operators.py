@@ -69,3 +69,14 @@ def test_scale_settings_grow_with_input():
     assert small["spark.sql.shuffle.partitions"] == "24"
     assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert large["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_split_hot_join_on_real_hot_users(spark, data_root):
+    tables = f"{data_root}/odd"
+    ratings = spark.read.parquet(f"{tables}/ratings.parquet").select("user_id", "movie_id", "rating")
+    users = spark.read.parquet(f"{tables}/users.parquet").select("user_id", "gender")
+    assert {1, 2} <= set(hot_keys(ratings, "user_id", 0.005))
+    for how in ("inner", "left"):
+        plain = sorted(map(tuple, ratings.join(users, "user_id", how).collect()), key=repr)
+        split = sorted(map(tuple, split_hot_join(ratings, users, "user_id", how, min_share=0.005).collect()), key=repr)
+        assert split == plain, how
