@@ -4,15 +4,15 @@
 task. Here the rows are range-partitioned and sorted by Spark, each row takes
 its position inside its partition from ``monotonically_increasing_id`` (which
 counts rows within a partition), and a table with one row per partition
-supplies the partition's starting offset. Only that per-partition table,
-bounded by the number of partitions, is ever combined in one place.
+supplies the partition's starting offset. Only the per-partition row counts,
+one number per partition, reach the driver (as in ``zipWithIndex``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.session import checkpoint_root
@@ -39,9 +39,13 @@ def number_rows(
     ordered = df.orderBy(*order_cols).withColumn("_rid", F.monotonically_increasing_id())
     ordered = ordered.checkpoint(eager=True)
     part = F.shiftright(F.col("_rid"), _PARTITION_SHIFT)
-    per_part = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    numbered = ordered.join(F.broadcast(offsets), part == F.col("_part"))
+    # One (partition, rows) pair per partition: bounded by the partition count.
+    counts = sorted(tuple(r) for r in ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1))).collect())
+    offsets, running = [], 0
+    for index, rows in counts:
+        offsets.append((index, running))
+        running += rows
+    offset_table = df.sparkSession.createDataFrame(offsets, "_part bigint, _offset bigint")
+    numbered = ordered.join(F.broadcast(offset_table), part == F.col("_part"))
     position = F.col("_rid").bitwiseAND(F.lit(_POSITION_MASK))
     return numbered.withColumn(name, F.col("_offset") + position + F.lit(start)).drop("_rid", "_part", "_offset")
