@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
-    spark-submit -m ratelens <job> <tables_dir> [--out PATH] [--show N]
     python -m ratelens <job> <tables_dir> [--out PATH] [--show N]
+    spark-submit --py-files ratelens.zip ratelens/__main__.py <job> <tables_dir> [--out PATH]
 
 ``job`` is a job name from ``ratelens.jobs`` (for example ``movie_ratings``,
 ``top_category_words`` or ``stream_movie_ratings``); ``python -m ratelens
