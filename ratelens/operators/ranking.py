@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratelens.operators.reuse import materialize
+
 
 def top_k_per_group(
     df: DataFrame,
@@ -40,7 +42,9 @@ def best_row(df: DataFrame, order_cols: Sequence[Column]) -> DataFrame:
 def rows_at_max(df: DataFrame, measure: str) -> DataFrame:
     """Every row whose ``measure`` equals the maximum over the whole input (ties kept).
 
-    The maximum is a scalar subquery computed by a distributed aggregate.
+    The input (usually an aggregate) is materialized once; the maximum is a
+    scalar subquery over it, computed by a distributed aggregate.
     """
-    top = df.agg(F.max(measure)).scalar()
-    return df.where(F.col(measure) == top)
+    rows = materialize(df)
+    top = rows.agg(F.max(measure)).scalar()
+    return rows.where(F.col(measure) == top)

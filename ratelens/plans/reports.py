@@ -21,6 +21,7 @@ from ratelens.functions.demographics import AGE_BAND_COLUMNS, AGE_BANDS
 from ratelens.functions.numbers import format_half_even, format_half_up
 from ratelens.plans import ratings as R
 from ratelens.plans import reviews as V
+from ratelens.operators.reuse import materialize
 from ratelens.sources.reports import BODY, FOOTER, HEADING, SECTION, assemble
 
 # Report headings, as printed above each headed report.
@@ -71,7 +72,7 @@ def movie_average_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     Means print half-up.
     """
     spark = ratings.sparkSession
-    summary = R.movie_ratings_all(ratings, movies)
+    summary = materialize(R.movie_ratings_all(ratings, movies))
     body = _body(
         summary,
         F.concat(
@@ -106,7 +107,7 @@ def movie_summary_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     best such movie follow. Means print half-even.
     """
     spark = ratings.sparkSession
-    summary = R.movie_ratings(ratings, movies)
+    summary = materialize(R.movie_ratings(ratings, movies))
     heading = _fixed(spark, HEADING, [MOVIE_SUMMARY_HEADING])
     body = _body(
         summary,

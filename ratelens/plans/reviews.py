@@ -23,6 +23,7 @@ from ratelens.functions.text import word_tokens
 from ratelens.operators.aggregates import count_ids
 from ratelens.operators.joins import bounded_broadcast
 from ratelens.operators.ranking import rows_at_max, top_k_per_group
+from ratelens.operators.reuse import materialize
 
 TOKEN_COLUMNS = ("id", "category", "aspect", "sentiment", "word")
 POSITIVE, NEGATIVE = "positive", "negative"
@@ -210,16 +211,21 @@ def word_polarity_lexicon(
     and Quinn, 2008). The prior keeps rare words from topping the list on a
     handful of occurrences. Only exact 'positive' and 'negative' labels count;
     words with fewer than ``min_count`` such rows in the category are skipped.
-    Every count derives from one aggregation of tokens per (category, word).
+    Every count derives from one aggregation of tokens per (category, word),
+    materialized once so the tokens are computed a single time.
 
     Columns: ``category, polarity, rank, word, z_score, n_positive, n_negative``;
     polarity is 'positive' (highest z first) or 'negative' (lowest z first).
     """
     sentiment = F.col("sentiment")
-    per_word = _counted_tokens(tokens).groupBy("category", "word").agg(
-        F.count(F.when(sentiment == POSITIVE, 1)).alias("n_positive"),
-        F.count(F.when(sentiment == NEGATIVE, 1)).alias("n_negative"),
-        F.count(F.lit(1)).alias("n_in_category"),
+    per_word = materialize(
+        _counted_tokens(tokens)
+        .groupBy("category", "word")
+        .agg(
+            F.count(F.when(sentiment == POSITIVE, 1)).alias("n_positive"),
+            F.count(F.when(sentiment == NEGATIVE, 1)).alias("n_negative"),
+            F.count(F.lit(1)).alias("n_in_category"),
+        )
     )
     per_category = per_word.groupBy("category").agg(
         F.sum("n_positive").alias("total_positive"), F.sum("n_negative").alias("total_negative")
@@ -288,7 +294,7 @@ def distinctive_category_words(tokens: DataFrame, k: int = TOP_K) -> DataFrame:
     category score 0 and frequent words peculiar to a category rise. Ties go
     to the word in binary order. Columns: ``category, word, freq, tf_idf``.
     """
-    freq = _word_freq(tokens, ["category"])
+    freq = materialize(_word_freq(tokens, ["category"]))
     per_category = freq.groupBy("category").agg(F.sum("freq").alias("_total"))
     spread = freq.groupBy("word").agg(F.count(F.lit(1)).alias("_categories"))
     n_categories = per_category.agg(F.count(F.lit(1))).scalar()
