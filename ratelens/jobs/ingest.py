@@ -1,7 +1,8 @@
 """Ingest jobs over the landed raw lines of a folder (``landed_lines``).
 
-Each typed-table job also sets the rejected lines of its file kind aside in a
-quarantine folder, with their path and line number.
+Each typed-table job parses its file kind once and stores the lines by
+status, so the typed rows and the quarantine of rejected lines (with path and
+line number) come from the same pass.
 """
 
 from __future__ import annotations
@@ -19,11 +20,26 @@ def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LANDED_TABLE)
 
 
+def split_by_status(spark: SparkSession, landed: DataFrame, fmt: L.LineFormat, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse ``fmt``'s lines once and store them under ``path`` by status; return (loaded, rejected).
+
+    One scan and one parse write every non-blank line into ``status=<status>``
+    folders; the typed rows are read back from ``status=loaded`` and the
+    quarantine (``line_id, path, line_no, line, reason``) from the others.
+    """
+    classified = L.classify(landed, fmt).where(F.col("status") != L.BLANK)
+    classified.write.mode("errorifexists").partitionBy("status").parquet(path)
+    stored = spark.read.schema(classified.schema).parquet(path)
+    loaded = stored.where(F.col("status") == L.LOADED).select("path", "line_no", *L.typed_names(fmt))
+    rejected = stored.where(F.col("status") != L.LOADED).select(
+        "line_id", "path", "line_no", "line", F.col("status").alias("reason")
+    )
+    return loaded, rejected
+
+
 def _with_quarantine(spark: SparkSession, tables_dir: str, fmt: L.LineFormat) -> DataFrame:
-    landed = _landed(spark, tables_dir)
-    rejected = L.malformed_lines(landed.where(fmt.matches(F.col("path"))))
-    rejected.write.mode("errorifexists").parquet(work_path(spark, f"quarantine-{fmt.kind}"))
-    return L.parse(landed, fmt)
+    loaded, _ = split_by_status(spark, _landed(spark, tables_dir), fmt, work_path(spark, f"ingest-{fmt.kind}"))
+    return loaded
 
 
 def ingest_movies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -142,7 +142,7 @@ def _status(fmt: LineFormat, text: Column, parts: Column, typed: dict[str, Colum
     )
 
 
-def _typed_names(fmt: LineFormat) -> list[str]:
+def typed_names(fmt: LineFormat) -> list[str]:
     return list(fmt.columns(_fields(fmt, F.array())).keys())
 
 
@@ -178,7 +178,7 @@ def classify(landed: DataFrame, fmt: LineFormat, match_path: bool = True) -> Dat
 def parse(landed: DataFrame, fmt: LineFormat, match_path: bool = True) -> DataFrame:
     """The typed rows of ``fmt``: one per loaded line, keyed by ``(path, line_no)``."""
     loaded = classify(landed, fmt, match_path).where(F.col("status") == LOADED)
-    return loaded.select("path", "line_no", *_typed_names(fmt))
+    return loaded.select("path", "line_no", *typed_names(fmt))
 
 
 def ingest_movies(landed: DataFrame) -> DataFrame:
@@ -227,7 +227,7 @@ def line_status(landed: DataFrame, formats: tuple[LineFormat, ...] = ALL_FORMATS
         prefix = f"_f{i}"
         cond = F.col("_kind") == fmt.kind
         lines = _staged(lines, fmt, prefix, guard=cond)
-        lines = lines.drop(*[f"{prefix}{n}" for n in _typed_names(fmt)])
+        lines = lines.drop(*[f"{prefix}{n}" for n in typed_names(fmt)])
         branch = F.col(f"{prefix}status")
         status = F.when(cond, branch) if status is None else status.when(cond, branch)
     return lines.select(*LANDED_COLUMNS, status.alias("status"))

@@ -136,3 +136,13 @@ def test_readers_by_kind(spark, scratch):
     tokens = spark.createDataFrame([(1, "C", "A", "positive", "w\t1")], "id bigint, category string, aspect string, sentiment string, word string")
     write_tsv(tokens, os.path.join(folder, "tokens"))
     assert [tuple(r) for r in read_tokens(spark, os.path.join(folder, "tokens")).collect()] == [tuple(tokens.first())]
+
+
+def test_ingest_stores_loaded_and_rejected_lines_in_one_pass(spark, scratch):
+    from ratelens.jobs.ingest import split_by_status
+
+    lines = ["1,2,4.5,100\r", "   \r", "7,8\r", "x9,1,2.0,3\r", "3,4,5.0,6"]
+    loaded, rejected = split_by_status(spark, landed(spark, "in/ratings_2.txt", lines), L.RATINGS, os.path.join(scratch, "r"))
+    assert sorted((r["line_no"], r["user_id"]) for r in loaded.collect()) == [(1, 1), (5, 3)]
+    assert sorted((r["line_no"], r["reason"]) for r in rejected.collect()) == [(3, "too_few_fields"), (4, "bad_number")]
+    assert loaded.columns == ["path", "line_no", "user_id", "movie_id", "rating", "ts"]
