@@ -87,19 +87,21 @@ def ingest_landed(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
 
     Writes ``movies``, ``ratings``, ``users``, ``occupations``, ``reviews``,
     ``stopwords``, the ``malformed_lines`` quarantine and the ``ingest_audit``;
-    fails if any of them exists.
+    fails if any of them exists. Each delimited kind is parsed once into
+    ``_parsed/<kind>`` (by status), from which its table and its share of the
+    quarantine are read.
     """
     landed = _landed(spark, tables_dir)
-    outputs = {
-        "movies": L.ingest_movies(landed),
-        "ratings": L.ingest_ratings(landed),
-        "users": L.ingest_users(landed),
-        "occupations": L.ingest_occupations(landed),
-        "reviews": L.ingest_reviews(landed),
-        "stopwords": L.ingest_stopwords(landed),
-        "malformed_lines": L.malformed_lines(landed),
-        "ingest_audit": L.ingest_audit(landed),
-    }
     base = out_dir.rstrip("/")
-    for name, df in outputs.items():
-        df.write.mode("errorifexists").parquet(f"{base}/{name}")
+    rejected = []
+    for fmt in L.DELIMITED_FORMATS:
+        loaded, rejects = split_by_status(spark, landed, fmt, f"{base}/_parsed/{fmt.kind}")
+        loaded.write.mode("errorifexists").parquet(f"{base}/{fmt.kind}")
+        rejected.append(rejects)
+    quarantine = rejected[0]
+    for more in rejected[1:]:
+        quarantine = quarantine.unionByName(more)
+    quarantine.write.mode("errorifexists").parquet(f"{base}/malformed_lines")
+    L.ingest_reviews(landed).write.mode("errorifexists").parquet(f"{base}/reviews")
+    L.ingest_stopwords(landed).write.mode("errorifexists").parquet(f"{base}/stopwords")
+    L.ingest_audit(landed).write.mode("errorifexists").parquet(f"{base}/ingest_audit")

@@ -146,3 +146,28 @@ def test_ingest_stores_loaded_and_rejected_lines_in_one_pass(spark, scratch):
     assert sorted((r["line_no"], r["user_id"]) for r in loaded.collect()) == [(1, 1), (5, 3)]
     assert sorted((r["line_no"], r["reason"]) for r in rejected.collect()) == [(3, "too_few_fields"), (4, "bad_number")]
     assert loaded.columns == ["path", "line_no", "user_id", "movie_id", "rating", "ts"]
+
+
+def test_batch_ingest_writes_every_table(spark, data_root, scratch):
+    from ratelens.jobs.ingest import ingest_landed
+
+    tables = f"{data_root}/odd"
+    out = os.path.join(scratch, "ingested")
+    ingest_landed(spark, tables, out)
+    landed_lines = spark.read.parquet(f"{tables}/landed_lines.parquet")
+    expected = {
+        "movies": L.ingest_movies(landed_lines),
+        "ratings": L.ingest_ratings(landed_lines),
+        "users": L.ingest_users(landed_lines),
+        "occupations": L.ingest_occupations(landed_lines),
+        "reviews": L.ingest_reviews(landed_lines),
+        "stopwords": L.ingest_stopwords(landed_lines),
+        "malformed_lines": L.malformed_lines(landed_lines),
+        "ingest_audit": L.ingest_audit(landed_lines),
+    }
+    for name, df in expected.items():
+        got = spark.read.parquet(os.path.join(out, name))
+        assert got.columns == df.columns, name
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, df.collect())), name
+    with pytest.raises(Exception):
+        ingest_landed(spark, tables, out)
