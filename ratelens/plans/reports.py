@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ratelens.functions.demographics import AGE_BAND_COLUMNS, AGE_BANDS
 from ratelens.functions.numbers import format_half_even, format_half_up
 from ratelens.plans import ratings as R
-from ratelens.plans import reviews as V
+from ratelens.operators.aggregates import count_ids
 from ratelens.operators.reuse import materialize
 from ratelens.sources.reports import BODY, FOOTER, HEADING, SECTION, assemble
 
@@ -270,7 +270,7 @@ def yearly_report(ratings: DataFrame) -> DataFrame:
 
 def category_report(reviews: DataFrame) -> DataFrame:
     """``{category}\\t{cnt}`` per category, largest first, then category with null first."""
-    counts = V.count_ids(reviews, ["category"])
+    counts = count_ids(reviews, ["category"])
     line = F.concat(_str("category"), F.lit("\t"), F.col("cnt").cast("string"))
     body = _body(counts, line, F.col("cnt"), F.col("category"))
     return _numbered([body], [F.col("_k0").desc(), F.col("_k1").asc_nulls_first()])
