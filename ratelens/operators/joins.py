@@ -51,12 +51,14 @@ def hot_key_table(fact: DataFrame, key: str, min_share: float) -> DataFrame:
     """Keys holding at least ``min_share`` of the fact rows, as a small checkpointed table.
 
     At most ``1 / min_share`` keys can qualify, whatever the size of the
-    data. The table is checkpointed so the branches that use it agree on it.
+    data (shares are of the rows with a non-null key). The per-key counts are
+    computed once; the hot keys are checkpointed so every branch that uses
+    them sees the same set.
     """
     checkpoint_root(fact.sparkSession)
-    keyed = fact.where(F.col(key).isNotNull())
-    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = fact.agg(F.count(F.lit(1))).scalar()
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = counts.checkpoint(eager=True)
+    total = counts.agg(F.sum("_rows")).scalar()
     return counts.where(F.col("_rows") >= total * F.lit(min_share)).select(key).checkpoint(eager=True)
 
 
