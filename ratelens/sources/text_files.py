@@ -51,38 +51,55 @@ def read_landed_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     return numbered.select("line_id", "path", line_no.alias("line_no"), "line")
 
 
-def _read_kind(spark: SparkSession, paths: str | Sequence[str], fmt: L.LineFormat) -> DataFrame:
-    return L.parse(read_landed_files(spark, paths), fmt, match_path=False).drop("path", "line_no")
+class MalformedLineError(ValueError):
+    """Raised by a reader in ``fail`` mode when a line does not parse."""
 
 
-def read_movies(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Movie files (``id,title,genres``) as ``movie_id, title, genres``; malformed lines skipped."""
-    return _read_kind(spark, paths, L.MOVIES)
+def _read_kind(spark: SparkSession, paths: str | Sequence[str], fmt: L.LineFormat, on_malformed: str) -> DataFrame:
+    if on_malformed not in ("drop", "fail"):
+        raise ValueError("on_malformed must be 'drop' or 'fail'")
+    lines = read_landed_files(spark, paths)
+    if on_malformed == "fail" and fmt.strict:
+        bad = L.classify(lines, fmt, match_path=False).where(F.col("status").isin(L.TOO_FEW_FIELDS, L.BAD_NUMBER))
+        first = bad.select("path", "line_no", "status").limit(1).collect()
+        if first:
+            path, line_no, status = first[0]
+            raise MalformedLineError(f"{path}:{line_no}: {status}")
+    return L.parse(lines, fmt, match_path=False).drop("path", "line_no")
 
 
-def read_ratings(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_movies(spark: SparkSession, paths: str | Sequence[str], on_malformed: str = "drop") -> DataFrame:
+    """Movie files (``id,title,genres``) as ``movie_id, title, genres``.
+
+    Malformed lines are skipped (``on_malformed='drop'``) or raise
+    :class:`MalformedLineError` (``'fail'``); the same holds for every reader.
+    """
+    return _read_kind(spark, paths, L.MOVIES, on_malformed)
+
+
+def read_ratings(spark: SparkSession, paths: str | Sequence[str], on_malformed: str = "drop") -> DataFrame:
     """One or more rating files (``user,movie,rating,ts``) as one table; malformed lines skipped."""
-    return _read_kind(spark, paths, L.RATINGS)
+    return _read_kind(spark, paths, L.RATINGS, on_malformed)
 
 
-def read_users(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_users(spark: SparkSession, paths: str | Sequence[str], on_malformed: str = "drop") -> DataFrame:
     """User files (``id,gender,age,occupation,zip``) as typed users; malformed lines skipped."""
-    return _read_kind(spark, paths, L.USERS)
+    return _read_kind(spark, paths, L.USERS, on_malformed)
 
 
-def read_occupations(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_occupations(spark: SparkSession, paths: str | Sequence[str], on_malformed: str = "drop") -> DataFrame:
     """Occupation files (``id,name``; names may hold commas) as typed occupations."""
-    return _read_kind(spark, paths, L.OCCUPATIONS)
+    return _read_kind(spark, paths, L.OCCUPATIONS, on_malformed)
 
 
-def read_reviews(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_reviews(spark: SparkSession, paths: str | Sequence[str], on_malformed: str = "drop") -> DataFrame:
     """Semicolon-separated review files as ``id, comment, category, aspect, sentiment``."""
-    return _read_kind(spark, paths, L.REVIEWS)
+    return _read_kind(spark, paths, L.REVIEWS, on_malformed)
 
 
-def read_stopwords(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_stopwords(spark: SparkSession, paths: str | Sequence[str], on_malformed: str = "drop") -> DataFrame:
     """Stopword files, one entry per line, repeats and phrases kept."""
-    return _read_kind(spark, paths, L.STOPWORDS)
+    return _read_kind(spark, paths, L.STOPWORDS, on_malformed)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -171,3 +171,14 @@ def test_batch_ingest_writes_every_table(spark, data_root, scratch):
         assert sorted(map(repr, got.collect())) == sorted(map(repr, df.collect())), name
     with pytest.raises(Exception):
         ingest_landed(spark, tables, out)
+
+
+def test_readers_can_fail_on_malformed_lines(spark, scratch):
+    from ratelens.sources.text_files import MalformedLineError, read_ratings
+
+    path = os.path.join(scratch, "r.txt")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("1,2,3.0,4\n\n5,six,1.0,2\n")
+    assert read_ratings(spark, path).count() == 1
+    with pytest.raises(MalformedLineError, match=":3: bad_number"):
+        read_ratings(spark, path, on_malformed="fail")
