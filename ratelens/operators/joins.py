@@ -47,19 +47,29 @@ def hot_share(spark, min_share: float | None = None) -> float:
     return max(1.0 / partitions, 1.0 / MAX_HOT_KEYS)
 
 
-def hot_key_table(fact: DataFrame, key: str, min_share: float) -> DataFrame:
-    """Keys holding at least ``min_share`` of the fact rows, as a small checkpointed table.
+# Fact rows inspected to find hot keys; larger facts are sampled down to about this many.
+HOT_KEY_SAMPLE_ROWS = 2_000_000
 
-    At most ``1 / min_share`` keys can qualify, whatever the size of the
-    data (shares are of the rows with a non-null key). The per-key counts are
-    computed once; the hot keys are checkpointed so every branch that uses
-    them sees the same set.
+
+def hot_key_table(fact: DataFrame, key: str, min_share: float, sample_rows: int | None = None) -> DataFrame:
+    """Keys holding about ``min_share`` or more of the fact rows, as a small checkpointed table.
+
+    The keys are found in a sample of about ``sample_rows`` rows (default
+    :data:`HOT_KEY_SAMPLE_ROWS`; all rows when the fact is smaller); a key qualifies when its sampled count reaches
+    half of what ``min_share`` would give, so keys near the threshold are
+    kept. At most ``2 / min_share`` keys can qualify. The set only decides
+    which rows bypass the shuffle: every fact row is joined either way, so the
+    join result never depends on the sample.
     """
     checkpoint_root(fact.sparkSession)
-    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    counts = counts.checkpoint(eager=True)
-    total = counts.agg(F.sum("_rows")).scalar()
-    return counts.where(F.col("_rows") >= total * F.lit(min_share)).select(key).checkpoint(eager=True)
+    sample_rows = HOT_KEY_SAMPLE_ROWS if sample_rows is None else sample_rows
+    total = fact.count()
+    fraction = min(1.0, sample_rows / max(total, 1))
+    keyed = fact.select(key).where(F.col(key).isNotNull())
+    sampled = keyed if fraction >= 1.0 else keyed.sample(fraction=fraction, seed=1)
+    threshold = 0.5 * min_share * total * fraction
+    counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.where(F.col("_rows") >= F.lit(max(threshold, 1.0))).select(key).checkpoint(eager=True)
 
 
 def hot_keys(fact: DataFrame, key: str, min_share: float) -> list:

@@ -80,3 +80,16 @@ def test_split_hot_join_on_real_hot_users(spark, data_root):
         plain = sorted(map(tuple, ratings.join(users, "user_id", how).collect()), key=repr)
         split = sorted(map(tuple, split_hot_join(ratings, users, "user_id", how, min_share=0.005).collect()), key=repr)
         assert split == plain, how
+
+
+def test_sampled_hot_keys_keep_the_join_exact(spark, data_root, monkeypatch):
+    from ratelens.operators import joins
+
+    tables = f"{data_root}/odd"
+    ratings = spark.read.parquet(f"{tables}/ratings.parquet").select("user_id", "movie_id", "rating")
+    users = spark.read.parquet(f"{tables}/users.parquet").select("user_id", "gender")
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE_ROWS", 20_000)
+    assert {1, 2} <= set(hot_keys(ratings, "user_id", 0.005))
+    plain = sorted(map(tuple, ratings.join(users, "user_id").collect()), key=repr)
+    split = sorted(map(tuple, split_hot_join(ratings, users, "user_id", min_share=0.005).collect()), key=repr)
+    assert split == plain
