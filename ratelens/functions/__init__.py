@@ -14,6 +14,7 @@ from ratelens.functions.text import (
     drop_trailing_cr,
     is_blank,
     is_word,
+    split_pieces,
     strip_low,
     tokenize,
     word_tokens,
@@ -34,6 +35,7 @@ __all__ = [
     "parse_int",
     "parse_long",
     "split_genres",
+    "split_pieces",
     "strip_low",
     "stripped_gender",
     "tokenize",

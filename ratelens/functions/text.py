@@ -48,13 +48,17 @@ def delimiter_class(delimiters: str = TOKEN_DELIMITERS) -> str:
     return f"[{escaped}]+"
 
 
+def split_pieces(c: Column | str, delimiters: str = TOKEN_DELIMITERS) -> Column:
+    """Lower-case a text and split it at the delimiters; empty pieces are kept."""
+    return F.split(F.lower(_col(c)), delimiter_class(delimiters))
+
+
 def tokenize(c: Column | str, delimiters: str = TOKEN_DELIMITERS) -> Column:
     """Lower-case a text and split it into tokens, dropping empty pieces.
 
     A null text gives a null array, which ``explode`` turns into no rows.
     """
-    pieces = F.split(F.lower(_col(c)), delimiter_class(delimiters))
-    return F.filter(pieces, lambda w: w != F.lit(""))
+    return F.filter(split_pieces(c, delimiters), lambda w: w != F.lit(""))
 
 
 def is_word(c: Column | str) -> Column:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.functions.text import word_tokens
+from ratelens.functions.text import is_word, split_pieces
 from ratelens.operators.aggregates import count_ids
 from ratelens.operators.joins import bounded_broadcast
 from ratelens.operators.ranking import rows_at_max, top_k_per_group
@@ -35,10 +35,13 @@ TOP_K = 5
 
 
 def word_occurrences(reviews: DataFrame) -> DataFrame:
-    """One row per kept token occurrence, before any stopword handling."""
-    return reviews.select(
-        "id", "category", "aspect", "sentiment", F.explode(word_tokens("comment")).alias("word")
-    )
+    """One row per kept token occurrence, before any stopword handling.
+
+    The comment's pieces are exploded first and filtered as rows, so the
+    split, the explode and the word test all run in generated code.
+    """
+    pieces = reviews.select("id", "category", "aspect", "sentiment", F.explode(split_pieces("comment")).alias("word"))
+    return pieces.where((F.col("word") != F.lit("")) & is_word("word"))
 
 
 def review_tokens(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
