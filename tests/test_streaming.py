@@ -69,3 +69,31 @@ def test_ingest_stream_appends_each_line_once(spark, scratch):
         ("r/ratings_1.txt", 1), ("r/ratings_2.txt", 1)
     ]
     assert [r["reason"] for r in S.read_batches(spark, quarantine).collect()] == ["too_few_fields"]
+
+
+def test_running_aggregates_resume_from_state(spark, scratch):
+    from ratelens.plans import ratings as R
+
+    landing = os.path.join(scratch, "ratings-in")
+    schema = spark.createDataFrame([], RATINGS).schema
+    movies = spark.createDataFrame([(7, "Seven", "Drama"), (8, "Eight", None)], "movie_id bigint, title string, genres string")
+    result, checkpoint = os.path.join(scratch, "result"), os.path.join(scratch, "state")
+    yearly, yearly_checkpoint = os.path.join(scratch, "yearly"), os.path.join(scratch, "yearly-state")
+
+    def run():
+        S.run_until_drained(S.movie_ratings_stream(S.file_stream(spark, landing, "*.parquet", schema), movies, result, checkpoint))
+        S.run_until_drained(S.yearly_ratings_stream(S.file_stream(spark, landing, "*.parquet", schema), yearly, yearly_checkpoint))
+
+    # Made-up ratings in two deliveries, the second holding a row from an earlier year.
+    first = [(1, 7, 4.0, 1600000000, "f"), (2, 8, None, 1600000000, "f"), (3, 9, 2.0, 1600000000, "f")]
+    second = [(4, 7, 3.0, 1500000000, "f"), (5, 8, 5.0, None, "f")]
+    _drop_file(spark, landing, "a", first)
+    run()
+    _drop_file(spark, landing, "b", second)
+    run()
+    run()
+    everything = spark.createDataFrame(first + second, RATINGS)
+    expected = sorted(tuple(r) for r in R.movie_ratings(everything, movies).collect())
+    assert sorted(tuple(r) for r in spark.read.parquet(result).select("movie_id", "title", "avg_rating", "n_ratings").collect()) == expected
+    expected_years = sorted(tuple(r) for r in R.yearly_ratings(everything).collect())
+    assert sorted(tuple(r) for r in spark.read.parquet(yearly).collect()) == expected_years
