@@ -182,3 +182,8 @@ def review_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinctive_category_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top five words per category by tf-idf over category documents."""
     return V.distinctive_category_words(_tokens(spark, tables_dir))
+
+
+def review_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept tokens per review row by category and sentiment: rows, mean, quartiles, maximum."""
+    return V.review_length_stats(_reviews(spark, tables_dir), _stopwords(spark, tables_dir))

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.functions.text import is_word, split_pieces
+from ratelens.functions.text import is_word, split_pieces, word_tokens
 from ratelens.operators.aggregates import count_ids
 from ratelens.operators.joins import bounded_broadcast
 from ratelens.operators.ranking import rows_at_max, top_k_per_group
@@ -310,3 +310,50 @@ def distinctive_category_words(tokens: DataFrame, k: int = TOP_K) -> DataFrame:
     )
     top = top_k_per_group(scored, ["category"], [F.desc("tf_idf"), F.asc("word")], k)
     return top.select("category", "word", "freq", "tf_idf")
+
+
+# Upper bound on stopword entries used as an in-memory list.
+MAX_STOPWORDS = 10_000
+
+
+def stopword_list(stopwords: DataFrame) -> list[str]:
+    """The distinct stopword entries as a list, after checking the list is bounded."""
+    entries = stopwords.select("sw").distinct().limit(MAX_STOPWORDS + 1).collect()
+    if len(entries) > MAX_STOPWORDS:
+        raise ValueError(f"more than {MAX_STOPWORDS} stopword entries")
+    return [r["sw"] for r in entries]
+
+
+def review_length_stats(reviews: DataFrame, stopwords: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per (category, sentiment), how many kept tokens a review row has: rows, mean and quartiles.
+
+    Shows whether a few long reviews dominate the word counts. Tokens are
+    those of :func:`review_tokens`, counted per row with array functions in a
+    single pass; rows without an id are left out, rows with no kept token
+    count as 0. Quartiles come from ``percentile_approx`` (rank error at most
+    ``1 / accuracy``), a mergeable sketch aggregated on each map task, so a
+    large group never gathers in one task.
+    Columns: ``category, sentiment, n_rows, mean_tokens, q1_tokens, median_tokens, q3_tokens, max_tokens``.
+    """
+    listed = F.lit(stopword_list(stopwords)).cast("array<string>")
+    kept = F.filter(word_tokens("comment"), lambda w: ~F.array_contains(listed, w))
+    lengths = reviews.where(F.col("id").isNotNull()).select(
+        "category", "sentiment", F.coalesce(F.size(kept), F.lit(0)).alias("n_tokens")
+    )
+    quartiles = F.percentile_approx("n_tokens", [0.25, 0.5, 0.75], accuracy)
+    stats = lengths.groupBy("category", "sentiment").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg("n_tokens").alias("mean_tokens"),
+        quartiles.alias("_q"),
+        F.max("n_tokens").alias("max_tokens"),
+    )
+    return stats.select(
+        "category",
+        "sentiment",
+        "n_rows",
+        "mean_tokens",
+        F.col("_q")[0].alias("q1_tokens"),
+        F.col("_q")[1].alias("median_tokens"),
+        F.col("_q")[2].alias("q3_tokens"),
+        "max_tokens",
+    )

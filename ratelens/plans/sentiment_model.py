@@ -21,19 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.functions.text import word_tokens
+from ratelens.plans.reviews import stopword_list
 
 LABELS = ("positive", "negative", "neutral")
-# Upper bound on stopword entries handed to the model as a list.
-MAX_STOPWORDS = 100_000
-
-
-def _stopword_list(stopwords: DataFrame) -> list[str]:
-    entries = stopwords.select("sw").distinct().limit(MAX_STOPWORDS + 1).collect()
-    if len(entries) > MAX_STOPWORDS:
-        raise ValueError(f"more than {MAX_STOPWORDS} stopword entries")
-    return [r["sw"] for r in entries]
-
-
 def review_features(reviews: DataFrame, holdout_percent: int = 20) -> DataFrame:
     """Review rows with their token array and a stable train / hold-out flag."""
     row_hash = F.xxhash64("id", "comment", "category", "aspect", "sentiment")
@@ -57,7 +47,7 @@ def train_sentiment_model(
         stages=[
             StringIndexer(inputCol="sentiment", outputCol="label", stringOrderType="alphabetAsc"),
             StopWordsRemover(
-                inputCol="tokens", outputCol="words", stopWords=_stopword_list(stopwords), caseSensitive=True
+                inputCol="tokens", outputCol="words", stopWords=stopword_list(stopwords), caseSensitive=True
             ),
             HashingTF(inputCol="words", outputCol="features", numFeatures=num_features),
             NaiveBayes(modelType="multinomial", smoothing=smoothing),

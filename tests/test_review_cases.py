@@ -177,3 +177,25 @@ def test_distinctive_words_against_brute_force(spark, data_root):
     expected = {(c, w) for c, items in scores.items() for _, w in sorted(items)[:5]}
     got = {(r["category"], r["word"]) for r in V.distinctive_category_words(tokens).collect()}
     assert got == expected
+
+
+def test_review_length_stats_against_brute_force(spark, data_root):
+    tables = f"{data_root}/odd"
+    reviews = spark.read.parquet(f"{tables}/reviews.parquet")
+    stopwords = spark.read.parquet(f"{tables}/stopwords.parquet")
+    listed = {r["sw"] for r in stopwords.collect()}
+    import regex
+
+    lengths = {}
+    for r in reviews.where("id is not null").collect():
+        pieces = regex.split(r'[ ",()*]+', (r["comment"] or "").lower()) if r["comment"] is not None else []
+        n = sum(1 for w in pieces if w and regex.search(r"\p{L}", w) and not regex.search(r"\p{N}", w) and w not in listed)
+        lengths.setdefault((r["category"], r["sentiment"]), []).append(n)
+    got = {(r["category"], r["sentiment"]): r for r in V.review_length_stats(reviews, stopwords).collect()}
+    assert set(got) == set(lengths)
+    for key, values in lengths.items():
+        row, ordered = got[key], sorted(values)
+        assert row["n_rows"] == len(values) and row["max_tokens"] == ordered[-1]
+        assert abs(row["mean_tokens"] - sum(values) / len(values)) < 1e-9
+        assert row["q1_tokens"] <= row["median_tokens"] <= row["q3_tokens"]
+        assert row["median_tokens"] in ordered[max(0, len(ordered) // 2 - 1): len(ordered) // 2 + 2]
