@@ -205,3 +205,11 @@ def test_row_level_joins_agree_when_split_by_hot_keys(tables, monkeypatch):
         "orphans": rows(Q.orphan_ratings(ratings, users, movies), "user_id", "movie_id"),
     }
     assert split == broadcast
+
+
+def test_genre_mean_is_over_ratings_not_movies(spark):
+    movies = spark.createDataFrame([(1, "A", "Noir"), (2, "B", "Noir")], MOVIES)
+    ratings = spark.createDataFrame(
+        [(1, 1, 5.0, 0, "f"), (2, 2, 1.0, 0, "f"), (3, 2, 1.0, 0, "f"), (4, 2, 1.0, 0, "f")], RATINGS
+    )
+    assert [tuple(r) for r in R.genre_ratings(ratings, movies).collect()] == [("Noir", 2.0, 4)]
