@@ -176,7 +176,9 @@ def late_rating_windows(
 
     The event time is ``ts`` as a UTC timestamp. Rows arriving after the
     watermark (the latest event time seen minus ``delay``) has passed their
-    window are dropped; each window is emitted once, when it closes.
+    window are dropped; each window is emitted once, when it closes. The
+    watermark follows the largest event time seen, so a single row stamped
+    far ahead of the others moves it forward for every later micro-batch.
     Output columns: ``movie_id, window_start, window_end, n_ratings, avg_rating``.
     """
     timed = counted(ratings).where(F.col("ts").isNotNull()).withColumn("event_time", F.timestamp_seconds("ts"))
