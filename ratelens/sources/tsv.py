@@ -20,11 +20,15 @@ _ESCAPES = (("\t", "t"), ("\n", "n"), ("\r", "r"))
 
 
 def encode_field(c: Column) -> Column:
-    """Escape one string field for tab-separated text; null becomes ``\\N``."""
+    """Escape one string field for tab-separated text; null becomes ``\\N``.
+
+    Fields without a character to escape (nearly all) are written as they are.
+    """
     out = F.replace(c, F.lit("\\"), F.lit("\\\\"))
     for raw, letter in _ESCAPES:
         out = F.replace(out, F.lit(raw), F.lit("\\" + letter))
-    return F.coalesce(out, F.lit(NULL_MARK))
+    plain = ~c.rlike(r"[\\\t\n\r]")
+    return F.when(c.isNull(), F.lit(NULL_MARK)).when(plain, c).otherwise(out)
 
 
 def decode_field(c: Column) -> Column:
@@ -43,7 +47,7 @@ def decode_field(c: Column) -> Column:
 
     pieces = F.split(c, r"\\\\")
     decoded = F.array_join(F.transform(pieces, unescape), "\\")
-    return F.when(c != F.lit(NULL_MARK), decoded)
+    return F.when(c == F.lit(NULL_MARK), F.lit(None)).when(~c.contains("\\"), c).otherwise(decoded)
 
 
 def to_tsv_lines(df: DataFrame) -> DataFrame:
