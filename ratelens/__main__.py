@@ -7,6 +7,11 @@
 ``top_category_words`` or ``stream_movie_ratings``); ``python -m ratelens
 --list`` prints them. The result is written as Parquet to ``--out`` (which
 must not exist) or its first rows are printed.
+
+    python -m ratelens build-tables <tables_dir> <file or folder> [...]
+
+turns delivered text files (``movies.txt``, ``ratings_1.txt``, ``users.txt``,
+``hotel-review.csv`` ...) into a table folder the jobs can read.
 """
 
 from __future__ import annotations
@@ -31,7 +36,27 @@ def available_jobs() -> dict:
     return jobs
 
 
+def _session(name: str):
+    from pyspark.sql import SparkSession
+
+    from ratelens.session import apply_recommended
+
+    return apply_recommended(SparkSession.builder.appName(f"ratelens-{name}").getOrCreate())
+
+
+def build_tables(argv: list[str]) -> int:
+    parser = argparse.ArgumentParser(prog="ratelens build-tables", description="Build a table folder from text files.")
+    parser.add_argument("tables_dir")
+    parser.add_argument("paths", nargs="+")
+    args = parser.parse_args(argv)
+    ingest.build_tables_from_files(_session("build-tables"), args.paths, args.tables_dir)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["build-tables"]:
+        return build_tables(argv[1:])
     parser = argparse.ArgumentParser(prog="ratelens", description="Run one ratelens job.")
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
@@ -46,11 +71,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs or not args.tables_dir:
         parser.error(f"give a job ({', '.join(sorted(jobs))}) and a tables folder")
 
-    from pyspark.sql import SparkSession
-
-    from ratelens.session import apply_recommended
-
-    spark = apply_recommended(SparkSession.builder.appName(f"ratelens-{args.job}").getOrCreate())
+    spark = _session(args.job)
     result = jobs[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ratelens.jobs._io import stored_table
 from ratelens.session import work_path
 from ratelens.sources import landed as L
-from ratelens.tables import LANDED_TABLE, read_table
+from ratelens.sources.text_files import read_landed_files
+from ratelens.tables import LANDED_TABLE, read_table, table_path
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,3 +106,20 @@ def ingest_landed(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     L.ingest_reviews(landed).write.mode("errorifexists").parquet(f"{base}/reviews")
     L.ingest_stopwords(landed).write.mode("errorifexists").parquet(f"{base}/stopwords")
     L.ingest_audit(landed).write.mode("errorifexists").parquet(f"{base}/ingest_audit")
+
+
+def build_tables_from_files(spark: SparkSession, paths: str | list[str], out_dir: str) -> None:
+    """Turn delivered text files into a table folder that every job can read.
+
+    Writes ``landed_lines.parquet`` (every line with its path and line number)
+    and ``movies``, ``ratings``, ``users``, ``occupations``, ``reviews`` and
+    ``stopwords`` (``<name>.parquet``) under ``out_dir``; files are recognised
+    by their names (``movies.txt``, ``ratings_1.txt``, ``ratings_2.txt``,
+    ``users.txt``, ``occupation.txt``, ``hotel-review.csv``, ``stopwords.txt``).
+    Fails if any output exists.
+    """
+    base = out_dir.rstrip("/")
+    read_landed_files(spark, paths).write.mode("errorifexists").parquet(table_path(base, LANDED_TABLE))
+    landed = read_table(spark, base, LANDED_TABLE)
+    for name, table in L.analysis_tables(landed).items():
+        table.write.mode("errorifexists").parquet(table_path(base, name))

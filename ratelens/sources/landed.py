@@ -55,6 +55,7 @@ def _movie_columns(f: list[Column]) -> dict[str, Column]:
         "movie_id": parse_long(strip_low(f[0])),
         "title": strip_low(f[1]),
         "genres": split_genres(strip_low(f[2]), clean=True),
+        "_genres_text": strip_low(f[2]),
     }
 
 
@@ -143,7 +144,8 @@ def _status(fmt: LineFormat, text: Column, parts: Column, typed: dict[str, Colum
 
 
 def typed_names(fmt: LineFormat) -> list[str]:
-    return list(fmt.columns(_fields(fmt, F.array())).keys())
+    """The typed columns a format yields (helper columns starting with ``_`` excluded)."""
+    return [n for n in fmt.columns(_fields(fmt, F.array())) if not n.startswith("_")]
 
 
 def _staged(lines: DataFrame, fmt: LineFormat, prefix: str = "", guard: Column | None = None) -> DataFrame:
@@ -227,7 +229,7 @@ def line_status(landed: DataFrame, formats: tuple[LineFormat, ...] = ALL_FORMATS
         prefix = f"_f{i}"
         cond = F.col("_kind") == fmt.kind
         lines = _staged(lines, fmt, prefix, guard=cond)
-        lines = lines.drop(*[f"{prefix}{n}" for n in typed_names(fmt)])
+        lines = lines.drop(*[f"{prefix}{n}" for n in fmt.columns(_fields(fmt, F.array()))])
         branch = F.col(f"{prefix}status")
         status = F.when(cond, branch) if status is None else status.when(cond, branch)
     return lines.select(*LANDED_COLUMNS, status.alias("status"))
@@ -259,3 +261,23 @@ def ingest_audit(landed: DataFrame) -> DataFrame:
         n(status == LOADED).alias("n_loaded"),
         n(status.isin(TOO_FEW_FIELDS, BAD_NUMBER)).alias("n_rejected"),
     )
+
+
+def analysis_tables(landed: DataFrame) -> dict[str, DataFrame]:
+    """The six tables the analyses read, built from landed lines.
+
+    ``movies`` keeps the stripped genre field as text (the analyses split it),
+    ``ratings`` carries the name of the rating file it came from as
+    ``source_file``; malformed and blank lines are left out.
+    """
+    movies = classify(landed, MOVIES).where(F.col("status") == LOADED)
+    ratings = parse(landed, RATINGS)
+    file_name = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
+    return {
+        "movies": movies.select("movie_id", "title", F.col("_genres_text").alias("genres")),
+        "ratings": ratings.select("user_id", "movie_id", "rating", "ts", file_name.alias("source_file")),
+        "users": parse(landed, USERS).drop("path", "line_no"),
+        "occupations": parse(landed, OCCUPATIONS).drop("path", "line_no"),
+        "reviews": parse(landed, REVIEWS).drop("path", "line_no"),
+        "stopwords": parse(landed, STOPWORDS).drop("path", "line_no"),
+    }
