@@ -9,8 +9,6 @@ a proven size bound are broadcast by hint, and only after the bound is checked.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,11 +103,6 @@ def split_hot_join(
     return hot_part.unionByName(cold_part)
 
 
-def semi(fact: DataFrame, dim: DataFrame, keys: Sequence[str] | str) -> DataFrame:
-    """Fact rows whose key exists in ``dim``."""
-    return fact.join(dim, keys, "left_semi")
-
-
 # Rows up to which a narrow dimension projection is broadcast for a row-level join.
 DIMENSION_BROADCAST_MAX_ROWS = 500_000
 

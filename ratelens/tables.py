@@ -8,8 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-RATINGS_TABLES = ("ratings", "movies", "users", "occupations")
-REVIEW_TABLES = ("reviews", "stopwords")
 LANDED_TABLE = "landed_lines"
 
 
@@ -20,8 +18,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder as a DataFrame."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def read_tables(spark: SparkSession, folder: str, *names: str) -> tuple[DataFrame, ...]:
-    """Several tables of the folder, in the order named."""
-    return tuple(read_table(spark, folder, n) for n in names)
