@@ -143,6 +143,18 @@ def _status(fmt: LineFormat, text: Column, parts: Column, typed: dict[str, Colum
     )
 
 
+def _after_parse(status: Column) -> Column:
+    """The status as a one-element ``explode``, so filters on it stay after the parse.
+
+    A filter on a plain column would be pushed below the projections that
+    parse the line, with every parsed field written out again inside the
+    filter; the line would then be split and parsed several times over. The
+    optimizer does not push a filter on a generator's output below the
+    generator, so the line is parsed once and then filtered.
+    """
+    return F.explode(F.array(status))
+
+
 def typed_names(fmt: LineFormat) -> list[str]:
     """The typed columns a format yields (helper columns starting with ``_`` excluded)."""
     return [n for n in fmt.columns(_fields(fmt, F.array())) if not n.startswith("_")]
@@ -164,7 +176,7 @@ def _staged(lines: DataFrame, fmt: LineFormat, prefix: str = "", guard: Column |
     names = {n: f"{prefix}{n}" for n in typed}
     staged = staged.select("*", *[c.alias(names[n]) for n, c in typed.items()])
     status = _status(fmt, F.col(text), F.col(parts), {n: F.col(names[n]) for n in typed})
-    return staged.withColumn(f"{prefix}status", status).drop(text, parts)
+    return staged.select("*", _after_parse(status).alias(f"{prefix}status")).drop(text, parts)
 
 
 def classify(landed: DataFrame, fmt: LineFormat, match_path: bool = True) -> DataFrame:
