@@ -63,12 +63,12 @@ def write_tsv(df: DataFrame, path: str) -> None:
 
 def from_tsv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Parse ``value`` lines written by :func:`to_tsv_lines` into ``schema``."""
-    parts = F.split(F.col("value"), "\t")
+    split = lines.select(F.split(F.col("value"), "\t").alias("_fields"))
     cols = [
-        decode_field(F.get(parts, i)).cast(field.dataType).alias(field.name)
+        decode_field(F.get(F.col("_fields"), i)).cast(field.dataType).alias(field.name)
         for i, field in enumerate(schema.fields)
     ]
-    return lines.select(*cols)
+    return split.select(*cols)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
