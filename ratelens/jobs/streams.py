@@ -18,8 +18,7 @@ from ratelens.tables import LANDED_TABLE, read_table, table_path
 
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    return S.file_stream(spark, folder, f"{name}.parquet", schema)
+    return S.table_stream(spark, table_path(folder, name))
 
 
 def _drain_twice(start: Callable[[], StreamingQuery]) -> None:

@@ -45,6 +45,24 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over a Parquet table: a folder of part files, or a single file.
+
+    A folder is streamed as it is, so files added to it later arrive as new
+    input. A single file is streamed from its parent folder with a name filter.
+    """
+    static = spark.read.parquet(path)
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    files = static.inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        folder = path.rstrip("/").rsplit("/", 1)[0]
+        return file_stream(spark, folder, name, static.schema, max_files_per_trigger)
+    reader = spark.readStream.schema(static.schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
 def run_until_drained(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish and surface its error, if any."""
     query.awaitTermination()

@@ -97,3 +97,14 @@ def test_running_aggregates_resume_from_state(spark, scratch):
     assert sorted(tuple(r) for r in spark.read.parquet(result).select("movie_id", "title", "avg_rating", "n_ratings").collect()) == expected
     expected_years = sorted(tuple(r) for r in R.yearly_ratings(everything).collect())
     assert sorted(tuple(r) for r in spark.read.parquet(yearly).collect()) == expected_years
+
+
+def test_table_stream_reads_files_and_folders(spark, data_root, scratch):
+    single = f"{data_root}/sf0.001/reviews.parquet"
+    folder = os.path.join(scratch, "reviews.parquet")
+    spark.read.parquet(single).repartition(3).write.parquet(folder)
+    for path in (single, folder):
+        out, checkpoint = os.path.join(scratch, f"out{len(path)}"), os.path.join(scratch, f"ck{len(path)}")
+        query = S.table_stream(spark, path).writeStream.format("parquet").option("checkpointLocation", checkpoint)
+        S.run_until_drained(query.trigger(availableNow=True).start(out))
+        assert spark.read.parquet(out).count() == spark.read.parquet(single).count(), path
