@@ -335,8 +335,9 @@ def review_length_stats(reviews: DataFrame, stopwords: DataFrame, accuracy: int
     large group never gathers in one task.
     Columns: ``category, sentiment, n_rows, mean_tokens, q1_tokens, median_tokens, q3_tokens, max_tokens``.
     """
-    listed = F.lit(stopword_list(stopwords)).cast("array<string>")
-    kept = F.filter(word_tokens("comment"), lambda w: ~F.array_contains(listed, w))
+    listed = stopword_list(stopwords)
+    # isin over a literal list becomes a hash-set lookup per token.
+    kept = F.filter(word_tokens("comment"), lambda w: ~w.isin(*listed))
     lengths = reviews.where(F.col("id").isNotNull()).select(
         "category", "sentiment", F.coalesce(F.size(kept), F.lit(0)).alias("n_tokens")
     )
