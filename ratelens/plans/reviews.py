@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ratelens.functions.text import is_word, split_pieces, word_tokens
 from ratelens.operators.aggregates import count_ids
 from ratelens.operators.joins import bounded_broadcast
+from ratelens.operators.partitioning import spread
 from ratelens.operators.ranking import rows_at_max, top_k_per_group
 from ratelens.operators.reuse import materialize
 
@@ -40,7 +41,8 @@ def word_occurrences(reviews: DataFrame) -> DataFrame:
     The comment's pieces are exploded first and filtered as rows, so the
     split, the explode and the word test all run in generated code.
     """
-    pieces = reviews.select("id", "category", "aspect", "sentiment", F.explode(split_pieces("comment")).alias("word"))
+    rows = spread(reviews.select("id", "comment", "category", "aspect", "sentiment"))
+    pieces = rows.select("id", "category", "aspect", "sentiment", F.explode(split_pieces("comment")).alias("word"))
     return pieces.where((F.col("word") != F.lit("")) & is_word("word"))
 
 
@@ -338,7 +340,7 @@ def review_length_stats(reviews: DataFrame, stopwords: DataFrame, accuracy: int
     listed = stopword_list(stopwords)
     # isin over a literal list becomes a hash-set lookup per token.
     kept = F.filter(word_tokens("comment"), lambda w: ~w.isin(*listed))
-    lengths = reviews.where(F.col("id").isNotNull()).select(
+    lengths = spread(reviews.where(F.col("id").isNotNull())).select(
         "category", "sentiment", F.coalesce(F.size(kept), F.lit(0)).alias("n_tokens")
     )
     quartiles = F.percentile_approx("n_tokens", [0.25, 0.5, 0.75], accuracy)

@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.functions.text import word_tokens
+from ratelens.operators.partitioning import spread
 from ratelens.plans.reviews import stopword_list
 
 LABELS = ("positive", "negative", "neutral")
 def review_features(reviews: DataFrame, holdout_percent: int = 20) -> DataFrame:
     """Review rows with their token array and a stable train / hold-out flag."""
     row_hash = F.xxhash64("id", "comment", "category", "aspect", "sentiment")
-    return reviews.select(
+    return spread(reviews).select(
         "id",
         "comment",
         "category",

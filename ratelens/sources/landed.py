@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ratelens.functions.genres import split_genres
 from ratelens.functions.numbers import parse_double, parse_int, parse_long
 from ratelens.functions.text import drop_bom, drop_trailing_cr, is_blank, strip_low
+from ratelens.operators.partitioning import spread
 
 BLANK, LOADED, TOO_FEW_FIELDS, BAD_NUMBER = "blank", "loaded", "too_few_fields", "bad_number"
 LANDED_COLUMNS = ("line_id", "path", "line_no", "line")
@@ -186,7 +187,7 @@ def classify(landed: DataFrame, fmt: LineFormat, match_path: bool = True) -> Dat
     taken; otherwise every line is parsed with ``fmt``.
     """
     lines = landed.where(fmt.matches(F.col("path"))) if match_path else landed
-    return _staged(lines.select(*LANDED_COLUMNS), fmt)
+    return _staged(spread(lines.select(*LANDED_COLUMNS)), fmt)
 
 
 def parse(landed: DataFrame, fmt: LineFormat, match_path: bool = True) -> DataFrame:
@@ -235,7 +236,7 @@ def line_status(landed: DataFrame, formats: tuple[LineFormat, ...] = ALL_FORMATS
     for fmt in formats:
         cond = fmt.matches(F.col("path"))
         kind = F.when(cond, fmt.kind) if kind is None else kind.when(cond, fmt.kind)
-    lines = landed.select(*LANDED_COLUMNS, kind.alias("_kind")).where(F.col("_kind").isNotNull())
+    lines = spread(landed.select(*LANDED_COLUMNS, kind.alias("_kind")).where(F.col("_kind").isNotNull()))
     status = None
     for i, fmt in enumerate(formats):
         prefix = f"_f{i}"
