@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.operators.joins import bounded_broadcast, dimension_join
+from ratelens.operators.partitioning import spread
 
 # Review labels the project expects, exactly as written.
 CATEGORIES = (
@@ -41,7 +42,7 @@ def orphan_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> D
     """
     known_users = users.select("user_id", F.lit(True).alias("_user"))
     known_movies = movies.select("movie_id", F.lit(True).alias("_movie"))
-    flagged = dimension_join(ratings.select(*RATING_COLUMNS), known_users, "user_id", "left")
+    flagged = dimension_join(spread(ratings.select(*RATING_COLUMNS)), known_users, "user_id", "left")
     flagged = dimension_join(flagged, known_movies, "movie_id", "left")
     return flagged.select(
         *RATING_COLUMNS,
