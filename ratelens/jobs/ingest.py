@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ratelens.jobs._io import stored_table
 from ratelens.session import work_path
+from ratelens.operators.partitioning import spread
 from ratelens.sources import landed as L
 from ratelens.sources.text_files import read_landed_files
 from ratelens.tables import LANDED_TABLE, read_table, table_path
@@ -38,8 +39,15 @@ def split_by_status(spark: SparkSession, landed: DataFrame, fmt: L.LineFormat, p
     return loaded, rejected
 
 
+def _lines_of(spark: SparkSession, tables_dir: str, fmt: L.LineFormat) -> DataFrame:
+    """The landed lines of one file kind, spread over all cores if they sit in few partitions."""
+    landed = _landed(spark, tables_dir)
+    return spread(landed.where(fmt.matches(F.col("path"))))
+
+
 def _with_quarantine(spark: SparkSession, tables_dir: str, fmt: L.LineFormat) -> DataFrame:
-    loaded, _ = split_by_status(spark, _landed(spark, tables_dir), fmt, work_path(spark, f"ingest-{fmt.kind}"))
+    lines = _lines_of(spark, tables_dir, fmt)
+    loaded, _ = split_by_status(spark, lines, fmt, work_path(spark, f"ingest-{fmt.kind}"))
     return loaded
 
 
@@ -75,12 +83,12 @@ def ingest_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected landed lines with reasons, written to a quarantine folder and read back."""
-    return stored_table(spark, L.malformed_lines(_landed(spark, tables_dir)), "malformed_lines")
+    return stored_table(spark, L.malformed_lines(spread(_landed(spark, tables_dir))), "malformed_lines")
 
 
 def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: blank, loaded and rejected line counts."""
-    return L.ingest_audit(_landed(spark, tables_dir))
+    return L.ingest_audit(spread(_landed(spark, tables_dir)))
 
 
 def ingest_landed(spark: SparkSession, tables_dir: str, out_dir: str) -> None:

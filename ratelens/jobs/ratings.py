@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelens.jobs._io import stored_report, stored_table
+from ratelens.operators.partitioning import spread
 from ratelens.plans import quality as Q
 from ratelens.plans import ratings as R
 from ratelens.plans import reports as P
@@ -109,13 +110,14 @@ def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enriched_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Star-joined ratings, stored as a Parquet table and read back."""
     ratings, users, movies = _rum(spark, tables_dir)
-    enriched = R.enriched_ratings(ratings, users, movies, _t(spark, tables_dir, "occupations"))
+    enriched = R.enriched_ratings(spread(ratings), users, movies, _t(spark, tables_dir, "occupations"))
     return stored_table(spark, enriched, "enriched_ratings")
 
 
 def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings of unlisted users or movies, stored as a quarantine table and read back."""
-    return stored_table(spark, Q.orphan_ratings(*_rum(spark, tables_dir)), "orphan_ratings")
+    ratings, users, movies = _rum(spark, tables_dir)
+    return stored_table(spark, Q.orphan_ratings(spread(ratings), users, movies), "orphan_ratings")
 
 
 def rating_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.jobs._io import stored_report, stored_tsv
+from ratelens.operators.partitioning import spread
 from ratelens.plans import quality as Q
 from ratelens.plans import reports as P
 from ratelens.plans import reviews as V
@@ -23,6 +24,11 @@ def _reviews(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "reviews")
 
 
+def _text_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews for text work (tokenizing), spread over all cores if the table has few partitions."""
+    return spread(_reviews(spark, folder))
+
+
 def _stopwords(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stopwords")
 
@@ -30,7 +36,7 @@ def _stopwords(spark: SparkSession, folder: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, tables_dir: str, compat: bool = False) -> DataFrame:
     """Tokenize all reviews, store the token table as TSV and read it back."""
     make = V.review_tokens_compat if compat else V.review_tokens
-    tokens = make(_reviews(spark, tables_dir), _stopwords(spark, tables_dir))
+    tokens = make(_text_reviews(spark, tables_dir), _stopwords(spark, tables_dir))
     return stored_tsv(spark, tokens, "review_tokens_compat" if compat else "review_tokens")
 
 
@@ -80,7 +86,7 @@ def top_negative_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.review_tokens(_reviews(spark, tables_dir), _stopwords(spark, tables_dir))
+    return V.review_tokens(_text_reviews(spark, tables_dir), _stopwords(spark, tables_dir))
 
 
 def top_aspect_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +111,7 @@ def category_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stopword_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of kept tokens that are stopwords, per category."""
-    return V.stopword_share(_reviews(spark, tables_dir), _stopwords(spark, tables_dir))
+    return V.stopword_share(_text_reviews(spark, tables_dir), _stopwords(spark, tables_dir))
 
 
 def reviews_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,7 +179,7 @@ def approx_top_category_words(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def review_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a sentiment classifier on the reviews, save it, and return every review row scored."""
-    features = M.review_features(_reviews(spark, tables_dir))
+    features = M.review_features(_text_reviews(spark, tables_dir))
     model = M.train_sentiment_model(features, _stopwords(spark, tables_dir))
     model.write().save(work_path(spark, "review_sentiment_model"))
     return M.score_reviews(model, features)
@@ -186,4 +192,4 @@ def distinctive_category_words(spark: SparkSession, tables_dir: str) -> DataFram
 
 def review_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept tokens per review row by category and sentiment: rows, mean, quartiles, maximum."""
-    return V.review_length_stats(_reviews(spark, tables_dir), _stopwords(spark, tables_dir))
+    return V.review_length_stats(_text_reviews(spark, tables_dir), _stopwords(spark, tables_dir))

@@ -6,6 +6,9 @@ per row (tokenizing long texts, parsing lines) would then run on a few cores.
 :func:`spread` deals the rows round-robin over the session's default
 parallelism in that case only; a large input, already split into many
 partitions, is left as it is and not shuffled.
+
+Call it on a table as read (the jobs do): counting the partitions of a frame
+that already contains a shuffle would run that shuffle first.
 """
 
 from __future__ import annotations

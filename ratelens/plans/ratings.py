@@ -37,7 +37,6 @@ from ratelens.functions.time import utc_year
 from ratelens.operators.aggregates import counted, mean, merge_totals, rating_totals, segment_totals
 from ratelens.operators import joins
 from ratelens.operators.joins import bounded_broadcast
-from ratelens.operators.partitioning import spread
 from ratelens.operators.ranking import best_row
 
 SUM, N = "rating_sum", "n_ratings"
@@ -305,7 +304,7 @@ def enriched_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame, oc
     the join; both joins are row-level and guard against hot users and movies. Columns: ``user_id, movie_id, rating, ts, title, gender, age_band, occupation``.
     """
     profiles = user_profiles(users, occupations)
-    rows = spread(ratings.select("user_id", "movie_id", "rating", "ts"))
+    rows = ratings.select("user_id", "movie_id", "rating", "ts")
     with_rater = joins.dimension_join(rows, profiles, "user_id")
     joined = joins.dimension_join(with_rater, movies.select("movie_id", "title"), "movie_id")
     return joined.select("user_id", "movie_id", "rating", "ts", "title", "gender", "age_band", "occupation")
