@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from ratelens.functions.time import utc_year
 from ratelens.operators.aggregates import counted, mean
+from ratelens.operators.partitioning import spread
 from ratelens.plans import reviews as V
 from ratelens.sources import landed as L
 
@@ -90,7 +91,8 @@ def ingest_ratings_stream(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = L.classify(batch, L.RATINGS).persist()
+        # A micro-batch of a few files is parsed on all cores.
+        classified = L.classify(spread(batch), L.RATINGS).persist()
         typed = ["path", "line_no", "user_id", "movie_id", "rating", "ts"]
         loaded = classified.where(F.col("status") == L.LOADED).select(*typed)
         rejected = classified.where(F.col("status").isin(L.TOO_FEW_FIELDS, L.BAD_NUMBER)).select(
