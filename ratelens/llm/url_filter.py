@@ -10,11 +10,10 @@ hash join of the rest with the list removes the false positives.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelens.llm.bloom import MAX_BLOCKS, block_count, with_membership
 from ratelens.operators.joins import bounded_broadcast
 from ratelens.tables import read_table
 
@@ -26,10 +25,6 @@ RULES = [
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 ]
-LONGS_PER_BLOCK = 4
-KEYS_PER_BLOCK = 16
-# The filter is broadcast, so its size is bounded (2^17 blocks are 4 MB); a longer list only passes more keys on to the exact join.
-MAX_BLOCKS = 1 << 17
 
 
 def url_host(url: Column) -> Column:
@@ -48,29 +43,6 @@ def _after_scheme(url: Column) -> Column:
     return F.when(at > 0, F.substr(url, at + 3)).otherwise(F.lit(""))
 
 
-def _bits(key: Column) -> list[Column]:
-    """Two bits in each long of the key's block."""
-    h = F.xxhash64(key, F.lit(1))
-
-    def bit(i: int) -> Column:
-        place = F.shiftrightunsigned(h, 6 * i).bitwiseAND(F.lit(63)).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
-
-    return [bit(2 * i).bitwiseOR(bit(2 * i + 1)) for i in range(LONGS_PER_BLOCK)]
-
-
-def _block(key: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks))
-
-
-def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
-    """The non-empty blocks of a filter over the column ``key``: ``_block`` and its longs ``_w0`` .. ``_w3``."""
-    bits = _bits(F.col("key"))
-    return keys.groupBy(_block(F.col("key"), blocks).alias("_block")).agg(
-        *[F.bit_or(b).alias(f"_w{i}") for i, b in enumerate(bits)]
-    )
-
-
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_blocks: int = MAX_BLOCKS) -> DataFrame:
     """``page`` (the columns of ``pages`` as a struct), ``host``, ``path``, ``rule`` and ``verdict`` for each row.
 
@@ -83,8 +55,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_b
     listed = listed.groupBy("key").agg(F.min("verdict").alias("_verdict"), F.min("_length").alias("_length"))
     n_keys = listed.count()
     lengths = [r[0] for r in listed.select("_length").distinct().collect()]  # at most as many as a URL has characters
-    blocks = min(max_blocks, 1 << max(0, (n_keys // KEYS_PER_BLOCK).bit_length()))
-
     judged = pages.select(
         F.struct(*[pages[c] for c in pages.columns]).alias("page"),
         url_host(pages["url"]).alias("host"),
@@ -95,13 +65,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_b
     suffixes = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
     prefixes = [F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths]
     keys = F.flatten(F.transform(suffixes, lambda s: F.array_compact(F.array(*[F.concat(s, p) for p in prefixes])))) if lengths else F.array(F.lit(""))
-    probes = judged.withColumn("key", F.explode_outer(keys)).withColumn("_block", _block(F.col("key"), blocks))
-    probes = probes.join(F.broadcast(bloom_filter(listed, blocks)), "_block", "left")
-    hit = reduce(
-        lambda a, b: a & b, [F.col(f"_w{i}").bitwiseAND(b) == b for i, b in enumerate(_bits(F.col("key")))]
-    )
+    probes = judged.withColumn("key", F.explode_outer(keys))
+    probes = with_membership(probes, "key", listed.select("key"), block_count(n_keys, max_blocks), "_maybe")
     # A key that the filter drops gets a value that no entry has, and its own for each row, so no join task collects them.
-    passed = probes.withColumn("key", F.when(hit, F.col("key")).otherwise(F.concat(F.lit("\0"), F.col("_row"))))
+    passed = probes.withColumn("key", F.when(F.col("_maybe"), F.col("key")).otherwise(F.concat(F.lit("\0"), F.col("_row"))))
     found = passed.join(bounded_broadcast(listed.select("key", "_verdict")), "key", "left")
     best = F.max(F.when(F.col("_verdict").isNotNull(), F.struct(F.length("key").alias("n"), F.col("key"), F.col("_verdict"))))
     return (
