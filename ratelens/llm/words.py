@@ -71,10 +71,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def hashed_words(texts: pa.Array, separators: np.ndarray, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: pa.Array, separators: np.ndarray, prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
     """``(hashes, offsets)``: text ``i`` has the words ``hashes[offsets[i]:offsets[i + 1]]``, in order.
 
-    A null text has no words. ``prefix`` hashes only the first bytes of each word.
+    A null text has no words. With ``prefixes``, ``hashes`` has a row for the whole words and one for each
+    number of leading bytes.
     """
     data, at = text_bytes(texts)
     found, starts_at = [], []
@@ -95,19 +96,18 @@ def hashed_words(texts: pa.Array, separators: np.ndarray, prefix: int | None = N
         first[borders] = inside[borders]
         last = inside.copy()
         last[:-1] &= ~inside[1:]
-        ends = borders[borders > 0] - 1
-        last[ends] = inside[ends]
+        before = borders[borders > 0] - 1
+        last[before] = inside[before]
         start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-        if prefix:
-            end = np.minimum(end, start + prefix)
         sums = np.zeros(len(piece) + 1, dtype=U64)
         np.cumsum(_BYTE_VALUES[piece] * _power_table(_BASE, len(piece)), out=sums[1:])
-        found.append(mix((sums[end] - sums[start]) * _power_table(_BASE_INVERSE, len(piece) + 1)[start]))
+        ends = np.stack([end, *[np.minimum(end, start + n) for n in prefixes]]) if prefixes else end
+        found.append(mix((sums[ends] - sums[start]) * _power_table(_BASE_INVERSE, len(piece) + 1)[start]))
         starts_at.append(start + low)
         low = high
     if not found:
-        return np.zeros(0, U64), np.zeros(len(at), np.int64)
-    return np.concatenate(found), np.searchsorted(np.concatenate(starts_at), at, "left")
+        return np.zeros((1 + len(prefixes), 0) if prefixes else 0, U64), np.zeros(len(at), np.int64)
+    return np.concatenate(found, axis=-1), np.searchsorted(np.concatenate(starts_at), at, "left")
 
 
 def hashed_runs(words: np.ndarray, n: int) -> np.ndarray:
