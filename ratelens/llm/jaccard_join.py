@@ -126,17 +126,18 @@ def _compare_block(table: pa.Table) -> pa.Table:
     return pa.table({"a": nodes[links[:, 0]], "b": nodes[links[:, 1]]})
 
 
-def hub_blocks(signed: DataFrame) -> DataFrame:
-    """``hub``, ``block``, ``node`` and ``is_anchor``: which texts to compare, from rows of ``node``, ``n_shingles``, ``signature``."""
+def hub_blocks(signed: DataFrame, node_sizes: DataFrame) -> DataFrame:
+    """``hub``, ``block``, ``node`` and ``is_anchor``: which texts to compare, from rows of ``node``, ``signature`` and of ``node``, ``n_shingles``."""
     shared = signed.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(signed.join(shared, "signature"), "signature-members")
     centrality = members.groupBy("node").agg(F.sum("n").alias("centrality"))
     central = members.join(centrality, "node")
     hubs = central.groupBy("signature").agg(F.max(F.struct("centrality", "node")).alias("hub"))
     votes = members.join(hubs, "signature").groupBy("node", F.col("hub.node").alias("hub")).agg(
-        F.count(F.lit(1)).alias("votes"), F.first("n_shingles").alias("n_shingles")
+        F.count(F.lit(1)).alias("votes")
     )
-    chosen = stored(top_k_per_group(votes, ["node"], [F.desc("votes"), F.asc("hub")], HUBS_PER_TEXT), "hubs")
+    chosen = top_k_per_group(votes, ["node"], [F.desc("votes"), F.asc("hub")], HUBS_PER_TEXT)
+    chosen = stored(chosen.join(node_sizes, "node"), "hubs")
     sizes = chosen.groupBy("hub").agg(F.sum("n_shingles").alias("total"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
     blocks = F.ceil(F.col("total") / BLOCK_SHINGLES)
     placed = chosen.join(sizes, "hub").select("hub", "node", "votes", blocks.alias("blocks"))
@@ -162,8 +163,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Equal sets are one node, named by their smallest id.
     classes = stored(with_words.groupBy("content").agg(F.min("doc_id").alias("node")), "equal-sets")
     nodes = with_words.join(classes.withColumnRenamed("node", "doc_id"), ["content", "doc_id"])
-    signed = nodes.select(F.col("doc_id").alias("node"), "n_shingles", F.explode("signatures").alias("signature"))
-    blocks = stored(hub_blocks(signed), "hub-blocks")
+    sizes = nodes.select(F.col("doc_id").alias("node"), "n_shingles")
+    signed = nodes.select(F.col("doc_id").alias("node"), F.explode("signatures").alias("signature"))
+    blocks = stored(hub_blocks(signed, sizes), "hub-blocks")
 
     wanted = blocks.select("node").distinct()
     maybe = with_membership(docs, "doc_id", wanted, block_count(wanted.count()), "_wanted").where("_wanted")
@@ -179,6 +181,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is the smallest of their component; of rows that share it, one stays.
+
+    Rows without an id stay, but for equal texts.
+    """
+    found = near_duplicates(docs)
+    dropped = found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_dropped")).distinct()
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs["doc_id"].alias("_id"))
+    rows = rows.join(dropped, F.col("_id") == F.col("_dropped"), "left_anti")
+    text = F.when(F.col("_id").isNull(), F.coalesce(F.col("doc.text"), F.lit("")))
+    return rows.withColumn("_text", F.xxhash64(text)).dropDuplicates(["_id", "_text"]).select("doc.*")
+
+
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate components of all ``documents``."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))

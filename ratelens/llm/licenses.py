@@ -62,17 +62,13 @@ def notice_bands(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
     return table.withColumn("smallest", F.array(*[F.array_min(_reordered(F.col("pairs"), o)) for o in ORDERS]))
 
 
-def _candidates(sought: list[Row], top: int) -> Column:
-    """Windows that share a band with a notice of ``top / 2`` to ``top`` words: place and width, in word pairs."""
+def _windows_around(place: Column, top: int) -> Column:
+    """The windows for notices of up to ``top`` words that hold a word pair: ``at``, ``width`` in word pairs, ``top``."""
     stride = max(1, top // 4)
-    width = top + stride - 2  # holds any such notice, wherever it starts
-
-    def agrees(place: Column) -> Column:
-        smallest = [F.array_min(F.slice(F.col(f"s.o{o}"), place, F.lit(width))) for o in range(len(ORDERS))]
-        return reduce(lambda a, b: a | b, [x.isin([r.smallest[o] for r in sought]) for o, x in enumerate(smallest)])
-
-    places = F.filter(F.sequence(F.lit(1), F.size("pairs"), F.lit(stride)), agrees)
-    return F.transform(places, lambda place: F.struct(place.alias("at"), F.lit(width).alias("width")))
+    width = max(1, top + stride - 2)  # holds any such notice, wherever it starts
+    first = F.greatest(F.ceil((place - width) / stride), F.lit(0)) * stride + 1
+    starts = F.sequence(first.cast("int"), place, F.lit(stride))
+    return F.transform(starts, lambda at: F.struct(at.alias("at"), F.lit(width).alias("width"), F.lit(top).alias("top")))
 
 
 def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
@@ -92,13 +88,23 @@ def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, min_cont
     segments = rows.select("doc", "w", F.explode(starts).alias("segment"))
     segments = segments.select("doc", "segment", _once(words=F.slice("w.words", F.col("segment") + 1, F.lit(SEGMENT_WORDS + overlap))).alias("s"))
     segments = segments.select("doc", "segment", _once(pairs=_pairs(F.col("s.words"))).alias("s"))
-    ordered = {f"o{i}": _reordered(F.col("s.pairs"), o) for i, o in enumerate(ORDERS)}
-    segments = segments.select("doc", "segment", "s.pairs", _once(**ordered).alias("s"))
 
+    # A window can only share a band with a notice where one of the notices' smallest pairs occurs; no other window needs its bands.
+    smallest_pairs = sorted({value ^ order for r in table for value, order in zip(r.smallest, ORDERS)})
+    places = F.filter(F.sequence(F.lit(1), F.size("s.pairs")), lambda i: F.get("s.pairs", i - 1).isin(smallest_pairs))
     tops = sorted({1 << (r.n_words - 1).bit_length() for r in table})
-    windows = F.concat(*[_candidates([r for r in table if top // 2 < r.n_words <= top], top) for top in tops])
-    held = segments.select("doc", "segment", "pairs", F.explode(windows).alias("window"))
-    content = F.slice("pairs", F.col("window.at"), F.col("window.width"))
+    near = segments.select("doc", "segment", "s.pairs", F.explode(places).alias("place"))
+    windows = near.select("doc", "segment", "pairs", F.explode(F.concat(*[_windows_around(F.col("place"), t) for t in tops])).alias("window"))
+    windows = windows.select("doc", "segment", "window", _once(pairs=F.slice("pairs", F.col("window.at"), F.col("window.width"))).alias("of"))
+    bands = F.array(*[F.array_min(_reordered(F.col("of.pairs"), o)) for o in ORDERS])
+    windows = windows.select("doc", "segment", "window", "of", _once(bands=bands).alias("b"))
+    agrees = [
+        (F.col("window.top") == t) & F.get("b.bands", F.lit(o)).isin([r.smallest[o] for r in table if t // 2 < r.n_words <= t])
+        for t in tops
+        for o in range(len(ORDERS))
+    ]
+    held = windows.where(reduce(lambda a, b: a | b, agrees))
+    content = F.col("of.pairs")
     known = F.array(*[
         F.struct(F.lit(r.license).alias("license"), F.array(*[F.lit(p) for p in r.pairs]).alias("pairs")) for r in table
     ])
