@@ -27,9 +27,9 @@ from ratelens.llm.stored import stored
 from ratelens.llm.words import U64, WHITE_SPACE, hashed_words, mix
 from ratelens.tables import read_table
 
-BLOCK_BYTES = 8 << 20
-# One range of keys for so many tokens of the corpus.
-RANGE_TOKENS = 4_000_000
+BLOCK_BYTES = 4 << 20
+# One range of keys for so many bytes of text.
+RANGE_BYTES = 16 << 20
 # One in so many training documents also serves to find the mixture.
 MIXTURE_FOLDS = 16
 START, END = U64(0xA5A5A5A5A5A5A5A5), U64(0x5A5A5A5A5A5A5A5A)
@@ -54,14 +54,22 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
                     writer.write_batch(part)
-                _, at = hashed_words(part.column("text"), WHITE_SPACE)
                 yield pa.record_batch(
-                    [pa.array([mixture]), pa.array([int(at[-1]) + len(part)]), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
-                    names=["mixture", "n_tokens", "content"],
+                    [pa.array([mixture]), pa.array([int(sizes[high - 1] - before)]), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                    names=["mixture", "n_bytes", "content"],
                 )
                 low = high
 
 
+def _to_bytes(values: np.ndarray) -> bytes:
+    """Numbers as bytes, all their first bytes before all second ones, so that leading zeros compress well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _from_bytes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
 class Block:
     """The tokens of a block: every text's words and one end, each with the token before it."""
 
@@ -94,7 +102,7 @@ def _ask(ranges: int):
             for number, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 block = Block(content.as_py())
                 for kind, keys, which in ((1, block.words, block.word), (2, block.pairs, block.pair)):
-                    counts = block.counts(which, len(keys)).astype(np.int32)
+                    counts = block.counts(which, len(keys))
                     borders = np.searchsorted((keys >> U64(32)) * U64(ranges) >> U64(32), np.arange(ranges + 1))
                     some = [(r, a, b) for r, (a, b) in enumerate(zip(borders[:-1], borders[1:])) if b > a]
                     yield pa.record_batch(
@@ -102,8 +110,8 @@ def _ask(ranges: int):
                             pa.array([number] * len(some), pa.int64()),
                             pa.array([kind] * len(some), pa.int32()),
                             pa.array([r for r, _, _ in some], pa.int32()),
-                            pa.array([keys[a:b].tobytes() for _, a, b in some], pa.binary()),
-                            pa.array([counts[a:b].tobytes() for _, a, b in some], pa.binary()),
+                            pa.array([_to_bytes(np.diff(keys[a:b], prepend=U64(0))) for _, a, b in some], pa.binary()),
+                            pa.array([_to_bytes(counts[a:b]) for _, a, b in some], pa.binary()),
                         ],
                         names=["block", "kind", "range", "keys", "counts"],
                     )
@@ -113,20 +121,18 @@ def _ask(ranges: int):
 
 def _answer(messages: pa.Table) -> pa.Table:
     """Totals for the keys of each message, in its order; a last row has how many keys occur and how often."""
-    keys = [np.frombuffer(k.as_py(), U64) for k in messages.column("keys")]
-    counts = np.concatenate([np.frombuffer(c.as_py(), np.int32) for c in messages.column("counts")])
+    keys = [np.cumsum(_from_bytes(k.as_py(), U64), dtype=U64) for k in messages.column("keys")]
+    counts = np.concatenate([_from_bytes(c.as_py(), np.int64) for c in messages.column("counts")])
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(place, counts, len(distinct)).astype(np.int64)
     answers = np.split(totals[place], np.cumsum([len(k) for k in keys])[:-1])
     n = len(keys)
-    small = [np.minimum(a, 2**31 - 1).astype(np.int32).tobytes() if totals.max() < 2**31 else a.tobytes() for a in answers]
     return pa.table(
         {
             "block": pa.array([*messages.column("block").to_pylist(), None], pa.int64()),
             "kind": pa.array([messages.column("kind")[0].as_py()] * (n + 1), pa.int32()),
             "range": pa.array([messages.column("range")[0].as_py()] * (n + 1), pa.int32()),
-            "wide": pa.array([bool(totals.max() >= 2**31)] * (n + 1)),
-            "totals": pa.array([*small, None], pa.binary()),
+            "totals": pa.array([*map(_to_bytes, answers), None], pa.binary()),
             "distinct": pa.array([0] * n + [int((totals > 0).sum())], pa.int64()),
             "occurring": pa.array([0] * n + [int(totals.sum())], pa.int64()),
         }
@@ -135,9 +141,7 @@ def _answer(messages: pa.Table) -> pa.Table:
 
 def _looked_up(answers: pa.Table, kind: int) -> np.ndarray:
     rows = answers.filter(pa.compute.equal(answers.column("kind"), kind)).sort_by("range")
-    return np.concatenate(
-        [np.frombuffer(t.as_py(), np.int64 if w.as_py() else np.int32).astype(np.int64) for t, w in zip(rows.column("totals"), rows.column("wide"))]
-    )
+    return np.concatenate([_from_bytes(t.as_py(), np.int64) for t in rows.column("totals")])
 
 
 def estimates(pair: np.ndarray, before: np.ndarray, word: np.ndarray, total: float, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
@@ -230,18 +234,18 @@ def language_model_scores(docs: DataFrame, is_training: Column) -> DataFrame:
     drawn = F.pmod(F.xxhash64("text", *kept), F.lit(MIXTURE_FOLDS)) == 0
     rows = docs.select(F.struct(*[docs[c] for c in kept]).alias("doc"), "text", F.coalesce(is_training, F.lit(False)).alias("training"), drawn.alias("mixture"))
     rows = rows.withColumn("mixture", F.col("training") & F.col("mixture"))
-    packed = rows.mapInArrow(_pack, "mixture boolean, n_tokens long, content binary")
+    packed = rows.mapInArrow(_pack, "mixture boolean, n_bytes long, content binary")
     blocks = stored(packed.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
-    ranges = int((blocks.agg(F.sum("n_tokens")).first()[0] or 0) // RANGE_TOKENS + 1)
+    ranges = int((blocks.agg(F.sum("n_bytes")).first()[0] or 0) // RANGE_BYTES + 1)
     asked = blocks.select("block", "content").mapInArrow(_ask(ranges), "block long, kind int, range int, keys binary, counts binary")
     answers = asked.groupBy("kind", "range").applyInArrow(
-        _answer, "block long, kind int, range int, wide boolean, totals binary, distinct long, occurring long"
+        _answer, "block long, kind int, range int, totals binary, distinct long, occurring long"
     )
     answers = stored(answers, "token-counts")
     sums = answers.where("block is null and kind = 1").agg(F.sum("distinct").alias("distinct"), F.sum("occurring").alias("occurring")).first()
     total, vocabulary = sums.occurring or 0, sums.distinct or 0
 
-    answers = answers.where("block is not null").select("block", "kind", "range", "wide", "totals")
+    answers = answers.where("block is not null").select("block", "kind", "range", "totals")
     held = blocks.where("mixture").select("block", "content")
     asked_by_held = answers.join(held.select("block"), "block", "left_semi")
     cells = held.groupBy("block").cogroup(asked_by_held.groupBy("block")).applyInArrow(

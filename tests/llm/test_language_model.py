@@ -37,9 +37,9 @@ def rows():
     return [*out, (400, None, True), (401, "", False), (402, "É\u00a0é \n W1", None), (5, "w1 w1", True), (5, "w1 w1", True)]
 
 
-@pytest.mark.parametrize("range_tokens", [4_000_000, 500])
-def test_counts_and_base_scores_are_exact(spark, rows, monkeypatch, range_tokens):
-    monkeypatch.setattr(language_model, "RANGE_TOKENS", range_tokens)
+@pytest.mark.parametrize("range_bytes", [16 << 20, 500])
+def test_counts_and_base_scores_are_exact(spark, rows, monkeypatch, range_bytes):
+    monkeypatch.setattr(language_model, "RANGE_BYTES", range_bytes)
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 3000)
     count = Counter(t for _, text, learn in rows if learn for t in tokens(text))
     total, size = sum(count.values()), len(count)
