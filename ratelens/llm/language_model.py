@@ -29,7 +29,7 @@ from ratelens.tables import read_table
 
 BLOCK_BYTES = 4 << 20
 # One range of keys for so many bytes of text.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 6 << 20
 # One in so many training documents also serves to find the mixture.
 MIXTURE_FOLDS = 16
 START, END = U64(0xA5A5A5A5A5A5A5A5), U64(0x5A5A5A5A5A5A5A5A)
