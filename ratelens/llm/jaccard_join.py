@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ratelens.llm.bloom import block_count, with_membership
 from ratelens.llm.components import connected_components
 from ratelens.llm.stored import stored
-from ratelens.llm.words import U64, WHITE_SPACE, hashed_words, mix, word_sets
+from ratelens.llm.words import U64, WHITE_SPACE, hashed_words, in_parts, mix, word_sets
 from ratelens.operators.ranking import top_k_per_group
 from ratelens.tables import read_table
 
@@ -73,7 +73,7 @@ def signatures(sets: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         sets, at = word_sets(*hashed_words(batch.column(1), WHITE_SPACE), SHINGLE_WORDS)
         sizes = np.diff(at)
         sums = np.concatenate([[0], np.cumsum(mix(sets ^ U64(0x5DEECE66D)), dtype=U64)]).astype(U64)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ratelens.llm.annotate import annotated
 from ratelens.llm.folds import is_held_out
-from ratelens.llm.words import PUNCTUATION, U64, hashed_words
+from ratelens.llm.words import PUNCTUATION, U64, hashed_words, in_parts
 from ratelens.tables import read_table
 
 # Words that name groups of people. Within a set, one may stand for another.
@@ -106,7 +106,7 @@ def fit(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, swapped: np.n
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Labelled texts with each feature, summed up within the batch."""
-    for batch in batches:
+    for batch in in_parts(batches):
         hashes, at = _features(batch.column(0))
         owner = np.repeat(np.arange(len(batch)), np.diff(at))
         toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
@@ -139,7 +139,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
     term_words = terms[:, 0]
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             rows, columns = occurring(batch.column(0), features)
             ends = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
             yield pa.record_batch([pa.ListArray.from_arrays(pa.array(ends), pa.array(columns.astype(np.int32))), batch.column(1)], names=["found", "toxic"])

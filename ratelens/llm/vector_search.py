@@ -97,6 +97,11 @@ def _search(k: int):
     return search
 
 
+def _tasks(spark: SparkSession) -> int:
+    """Packed rows are few and small but take long, so they are dealt out by number, not by size."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def top_k_search(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` best rows for each query.
 
@@ -113,7 +118,8 @@ def top_k_search(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
         "dims", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")
     )
     # Every shard meets every block of the stated queries: packed rows, so few of them, joined on the vectors' length.
-    found = shards.join(blocks, "dims").mapInArrow(_search(k), "query_id long, vec_id long, score long")
+    met = shards.join(blocks, "dims").repartition(_tasks(vectors.sparkSession), "shard", "query_ids")
+    found = met.mapInArrow(_search(k), "query_id long, vec_id long, score long")
     ranked = top_k_per_group(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 

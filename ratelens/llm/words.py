@@ -8,6 +8,8 @@ working memory does not grow with a text's length.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -71,6 +73,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0] : at[-1]], at - at[0]
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], text_of=lambda batch: batch.column("text"), limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches cut into rows with about ``limit`` bytes of text, so that long texts don't add up in memory."""
+    for batch in batches:
+        at = text_bytes(text_of(batch))[1]
+        low = 0
+        while low < len(batch):
+            high = max(low + 1, int(np.searchsorted(at, at[low] + limit, "right")) - 1)
+            yield batch.slice(low, high - low)
+            low = high
+
+
 def hashed_words(texts: pa.Array, separators: np.ndarray, prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
     """``(hashes, offsets)``: text ``i`` has the words ``hashes[offsets[i]:offsets[i + 1]]``, in order.
 
