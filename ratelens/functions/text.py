@@ -49,8 +49,11 @@ def delimiter_class(delimiters: str = TOKEN_DELIMITERS) -> str:
 
 
 def split_pieces(c: Column | str, delimiters: str = TOKEN_DELIMITERS) -> Column:
-    """Lower-case a text and split it at the delimiters; empty pieces are kept."""
-    return F.split(F.lower(_col(c)), delimiter_class(delimiters))
+    """Lower-case a text character by character and split it at the delimiters; empty pieces are kept.
+
+    Lower-casing whole strings turns a capital sigma at a word's end into another letter, and a dotted capital I into two.
+    """
+    return F.split(F.lower(F.translate(_col(c), "\u0130\u03a3", "i\u03c3")), delimiter_class(delimiters))
 
 
 def tokenize(c: Column | str, delimiters: str = TOKEN_DELIMITERS) -> Column:

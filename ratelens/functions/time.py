@@ -13,9 +13,9 @@ def _col(c: Column | str) -> Column:
 
 
 def utc_date(c: Column | str) -> Column:
-    """The UTC calendar date of an epoch-second value, by exact integer arithmetic."""
+    """The UTC calendar date of an epoch-second value, by exact integer arithmetic; null outside the range of dates."""
     ts = _col(c)
-    days = (ts - F.pmod(ts, F.lit(SECONDS_PER_DAY))) / F.lit(SECONDS_PER_DAY)
+    days = F.try_subtract(ts, F.pmod(ts, F.lit(SECONDS_PER_DAY))) / F.lit(SECONDS_PER_DAY)
     return F.date_from_unix_date(days.try_cast("int"))
 
 

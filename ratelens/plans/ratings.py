@@ -168,7 +168,7 @@ def genre_yearly_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     Columns: ``genre, year, avg_rating, n_ratings``.
     """
-    totals = rating_totals(ratings.where(F.col("ts").isNotNull()), ["movie_id", utc_year("ts").alias("year")])
+    totals = rating_totals(ratings.where(utc_year("ts").isNotNull()), ["movie_id", utc_year("ts").alias("year")])
     genres = movies.select("movie_id", F.explode(split_genres("genres", True)).alias("genre"))
     merged = merge_totals(totals.join(genres, "movie_id"), ["genre", "year"])
     return merged.select("genre", "year", mean(SUM, N).alias("avg_rating"), F.col(N).alias("n_ratings"))
@@ -274,7 +274,7 @@ def yearly_ratings(ratings: DataFrame) -> DataFrame:
 
     Columns: ``year, avg_rating, n_ratings``.
     """
-    totals = rating_totals(ratings.where(F.col("ts").isNotNull()), [utc_year("ts").alias("year")])
+    totals = rating_totals(ratings.where(utc_year("ts").isNotNull()), [utc_year("ts").alias("year")])
     return totals.select("year", mean(SUM, N).alias("avg_rating"), F.col(N).alias("n_ratings"))
 
 

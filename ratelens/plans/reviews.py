@@ -258,10 +258,10 @@ def word_polarity_lexicon(
     )
     columns = ["category", "polarity", "rank", "word", "z_score", "n_positive", "n_negative"]
     top = top_k_per_group(
-        scored.withColumn("polarity", F.lit(POSITIVE)), ["category"], [F.desc("z_score"), F.asc("word")], k, "rank"
+        scored.where("z_score > 0").withColumn("polarity", F.lit(POSITIVE)), ["category"], [F.desc("z_score"), F.asc("word")], k, "rank"
     )
     bottom = top_k_per_group(
-        scored.withColumn("polarity", F.lit(NEGATIVE)), ["category"], [F.asc("z_score"), F.asc("word")], k, "rank"
+        scored.where("z_score < 0").withColumn("polarity", F.lit(NEGATIVE)), ["category"], [F.asc("z_score"), F.asc("word")], k, "rank"
     )
     return top.select(*columns).unionByName(bottom.select(*columns))
 
@@ -312,35 +312,32 @@ def distinctive_category_words(tokens: DataFrame, k: int = TOP_K) -> DataFrame:
     return top.select("category", "word", "freq", "tf_idf")
 
 
-# Upper bound on stopword entries used as an in-memory list.
-MAX_STOPWORDS = 10_000
+def with_kept_tokens(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Every review row with ``tokens``, its words that are no stopwords, in no particular order.
 
-
-def stopword_list(stopwords: DataFrame) -> list[str]:
-    """The distinct stopword entries as a list, after checking the list is bounded."""
-    entries = stopwords.select("sw").distinct().limit(MAX_STOPWORDS + 1).collect()
-    if len(entries) > MAX_STOPWORDS:
-        raise ValueError(f"more than {MAX_STOPWORDS} stopword entries")
-    return [r["sw"] for r in entries]
+    The list may have any length: it is joined to the words, as in :func:`review_tokens`, and each row's words are
+    then collected again.
+    """
+    rows = reviews.select(F.struct(*reviews.columns).alias("_review"), F.monotonically_increasing_id().alias("_row"))
+    words = rows.select("_row", "_review", F.explode_outer(word_tokens("_review.comment")).alias("word"))
+    listed = bounded_broadcast(stopwords.select(F.col("sw").alias("word")).distinct().withColumn("_listed", F.lit(True)))
+    kept = F.collect_list(F.when(F.col("_listed").isNull(), F.col("word")))
+    grouped = words.join(listed, "word", "left").groupBy("_row").agg(F.first("_review").alias("_review"), kept.alias("tokens"))
+    return grouped.select("_review.*", "tokens")
 
 
 def review_length_stats(reviews: DataFrame, stopwords: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per (category, sentiment), how many kept tokens a review row has: rows, mean and quartiles.
 
     Shows whether a few long reviews dominate the word counts. Tokens are
-    those of :func:`review_tokens`, counted per row with array functions in a
-    single pass; rows without an id are left out, rows with no kept token
+    those of :func:`review_tokens`, counted per row; rows without an id are left out, rows with no kept token
     count as 0. Quartiles come from ``percentile_approx`` (rank error at most
     ``1 / accuracy``), a mergeable sketch aggregated on each map task, so a
     large group never gathers in one task.
     Columns: ``category, sentiment, n_rows, mean_tokens, q1_tokens, median_tokens, q3_tokens, max_tokens``.
     """
-    listed = stopword_list(stopwords)
-    # isin over a literal list becomes a hash-set lookup per token.
-    kept = F.filter(word_tokens("comment"), lambda w: ~w.isin(*listed))
-    lengths = reviews.where(F.col("id").isNotNull()).select(
-        "category", "sentiment", F.coalesce(F.size(kept), F.lit(0)).alias("n_tokens")
-    )
+    kept = with_kept_tokens(reviews.where(F.col("id").isNotNull()), stopwords)
+    lengths = kept.select("category", "sentiment", F.size("tokens").alias("n_tokens"))
     quartiles = F.percentile_approx("n_tokens", [0.25, 0.5, 0.75], accuracy)
     stats = lengths.groupBy("category", "sentiment").agg(
         F.count(F.lit(1)).alias("n_rows"),

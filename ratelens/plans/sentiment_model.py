@@ -15,41 +15,36 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.functions.text import word_tokens
-from ratelens.plans.reviews import stopword_list
+from ratelens.plans.reviews import with_kept_tokens
 
 LABELS = ("positive", "negative", "neutral")
-def review_features(reviews: DataFrame, holdout_percent: int = 20) -> DataFrame:
-    """Review rows with their token array and a stable train / hold-out flag."""
-    row_hash = F.xxhash64("id", "comment", "category", "aspect", "sentiment")
-    return reviews.select(
+def review_features(reviews: DataFrame, stopwords: DataFrame, holdout_percent: int = 20) -> DataFrame:
+    """Review rows with their words, stopwords removed, and a hold-out flag that all rows of one comment share."""
+    return with_kept_tokens(reviews, stopwords).select(
         "id",
         "comment",
         "category",
         "aspect",
         "sentiment",
-        F.coalesce(word_tokens("comment"), F.array().cast("array<string>")).alias("tokens"),
-        (F.pmod(row_hash, F.lit(100)) < holdout_percent).alias("holdout"),
+        "tokens",
+        (F.pmod(F.xxhash64("comment"), F.lit(100)) < holdout_percent).alias("holdout"),
     )
 
 
 def train_sentiment_model(
-    features: DataFrame, stopwords: DataFrame, num_features: int = 1 << 16, smoothing: float = 1.0
+    features: DataFrame, num_features: int = 1 << 16, smoothing: float = 1.0
 ) -> PipelineModel:
     """Fit the pipeline on labelled, non-held-out rows."""
     training = features.where(F.col("sentiment").isin(*LABELS) & ~F.col("holdout"))
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="sentiment", outputCol="label", stringOrderType="alphabetAsc"),
-            StopWordsRemover(
-                inputCol="tokens", outputCol="words", stopWords=stopword_list(stopwords), caseSensitive=True
-            ),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=num_features),
+            HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
             NaiveBayes(modelType="multinomial", smoothing=smoothing),
         ]
     )
@@ -63,7 +58,7 @@ def score_reviews(model: PipelineModel, features: DataFrame) -> DataFrame:
     """
     labels = model.stages[0].labels
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_sentiment", labels=labels)
-    # The label indexer is only needed for training; scoring starts at the stopword stage.
+    # The label indexer is only needed for training; scoring starts at the hashing stage.
     scored = PipelineModel(stages=model.stages[1:] + [to_label]).transform(features)
     return scored.select(
         "id",
@@ -78,8 +73,8 @@ def score_reviews(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def review_sentiment_model(reviews: DataFrame, stopwords: DataFrame, holdout_percent: int = 20) -> DataFrame:
     """Train on labelled reviews and score every review row (see :func:`score_reviews`)."""
-    features = review_features(reviews, holdout_percent)
-    model = train_sentiment_model(features, stopwords)
+    features = review_features(reviews, stopwords, holdout_percent)
+    model = train_sentiment_model(features)
     return score_reviews(model, features)
 
 

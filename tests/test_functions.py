@@ -21,6 +21,8 @@ from ratelens.functions import (
     word_tokens,
 )
 
+from ratelens.functions.text import split_pieces
+
 
 def _one(spark, expr, value, schema):
     return spark.createDataFrame([(value,)], schema).select(expr.alias("v")).first()["v"]
@@ -113,3 +115,14 @@ def plan_text(df) -> str:
 def test_no_python_in_expression_plans(spark):
     df = spark.createDataFrame([("a b",)], "s string").select(word_tokens("s"), F.lit(1))
     assert "Python" not in plan_text(df)
+
+
+def test_edge_values_of_functions(spark):
+    row = spark.range(1).select(
+        split_pieces(F.lit("\u039f\u03a3 \u0130A")).alias("pieces"),
+        parse_long(F.lit("12\r")).alias("cr"),
+        parse_long(F.lit("12\n")).alias("lf"),
+        utc_year(F.lit(-(2**63)).cast("long")).alias("year"),
+    ).first()
+    assert row.pieces == ["\u03bf\u03c3", "ia"]
+    assert (row.cr, row.lf, row.year) == (None, None, None)

@@ -110,7 +110,16 @@ def test_polarity_lexicon_orders_by_direction(spark):
     tokens = V.review_tokens(reviews, spark.createDataFrame([("x",)], "sw string"))
     lex = {(r["polarity"], r["rank"]): r["word"] for r in V.word_polarity_lexicon(tokens, k=3).collect()}
     assert lex[("positive", 1)] == "great" and lex[("negative", 1)] == "dirty"
-    assert lex[("positive", 2)] == "room" and lex[("negative", 2)] == "room"
+    # A word as common in both kinds of review is in neither list.
+    assert set(lex) == {("positive", 1), ("negative", 1)}
+
+
+def test_long_stopword_lists(spark):
+    stopwords = spark.createDataFrame([(f"x{chr(97 + i % 26)}{'y' * (i // 26)}",) for i in range(20_000 // 26)] + [("the",)], "sw string")
+    stopwords = stopwords.union(spark.range(20_000).selectExpr("concat('s', id)"))
+    reviews = spark.createDataFrame([(1, "the good the room", "C", "A", "positive"), (2, None, "C", "A", "positive")], REVIEWS)
+    row = V.review_length_stats(reviews, stopwords).first()
+    assert (row.n_rows, row.mean_tokens, row.max_tokens) == (2, 1.0, 2)
 
 
 def test_polarity_lexicon_against_brute_force(spark, data_root):
@@ -135,8 +144,8 @@ def test_polarity_lexicon_against_brute_force(spark, data_root):
         scores.setdefault(c, []).append((delta / math.sqrt(1 / (yp + alpha) + 1 / (yn + alpha)), w))
     expected = set()
     for c, items in scores.items():
-        expected |= {(c, "positive", w) for _, w in sorted(items, key=lambda t: (-t[0], t[1]))[:3]}
-        expected |= {(c, "negative", w) for _, w in sorted(items, key=lambda t: (t[0], t[1]))[:3]}
+        expected |= {(c, "positive", w) for z, w in sorted(items, key=lambda t: (-t[0], t[1]))[:3] if z > 0}
+        expected |= {(c, "negative", w) for z, w in sorted(items, key=lambda t: (t[0], t[1]))[:3] if z < 0}
     got = {(r["category"], r["polarity"], r["word"]) for r in V.word_polarity_lexicon(tokens, k=3).collect()}
     assert got == expected
 

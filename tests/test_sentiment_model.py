@@ -24,6 +24,7 @@ def test_split_is_stable(spark):
     # Made-up reviews for the test.
     rows = [(i, f"room {i}", "GENERAL", "HOTEL", "positive") for i in range(200)]
     df = spark.createDataFrame(rows, "id bigint, comment string, category string, aspect string, sentiment string")
-    first = {r["id"] for r in M.review_features(df).where("holdout").collect()}
-    second = {r["id"] for r in M.review_features(df.repartition(7)).where("holdout").collect()}
+    stopwords = spark.createDataFrame([("the",)], "sw string")
+    first = {r["id"] for r in M.review_features(df, stopwords).where("holdout").collect()}
+    second = {r["id"] for r in M.review_features(df.repartition(7), stopwords).where("holdout").collect()}
     assert first == second and 10 < len(first) < 80
