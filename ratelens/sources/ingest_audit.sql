@@ -30,11 +30,12 @@ WITH l AS (
       WHEN kind = 'occupations' THEN
         CASE WHEN NOT regexp_matches(t, ',') THEN 'too_few_fields'
              WHEN NOT (regexp_full_match(regexp_replace(regexp_extract(t, '^([^,]*),(.*)$', 1), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '[+-]?[0-9]+') AND TRY_CAST(regexp_replace(regexp_extract(t, '^([^,]*),(.*)$', 1), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS BIGINT) IS NOT NULL) THEN 'bad_number' ELSE 'loaded' END
+      ELSE 'unknown_file'
     END AS status
-  FROM l WHERE kind IS NOT NULL
+  FROM l
 )
 SELECT path, count(*) AS n_lines,
        count(*) FILTER (WHERE status = 'blank') AS n_blank,
        count(*) FILTER (WHERE status = 'loaded') AS n_loaded,
-       count(*) FILTER (WHERE status IN ('too_few_fields', 'bad_number')) AS n_rejected
+       count(*) FILTER (WHERE status IN ('too_few_fields', 'bad_number', 'unknown_file')) AS n_rejected
 FROM s GROUP BY path

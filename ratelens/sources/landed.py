@@ -28,6 +28,7 @@ from ratelens.functions.numbers import parse_double, parse_int, parse_long
 from ratelens.functions.text import drop_bom, drop_trailing_cr, is_blank, strip_low
 
 BLANK, LOADED, TOO_FEW_FIELDS, BAD_NUMBER = "blank", "loaded", "too_few_fields", "bad_number"
+UNKNOWN_FILE = "unknown_file"
 LANDED_COLUMNS = ("line_id", "path", "line_no", "line")
 
 
@@ -225,17 +226,22 @@ def ingest_stopwords(landed: DataFrame) -> DataFrame:
     return parse(landed, STOPWORDS)
 
 
-def line_status(landed: DataFrame, formats: tuple[LineFormat, ...] = ALL_FORMATS) -> DataFrame:
+def line_status(
+    landed: DataFrame, formats: tuple[LineFormat, ...] = ALL_FORMATS, unknown_files: bool = False
+) -> DataFrame:
     """Every landed line of a known file kind with its ``status``, in one scan.
 
     Each line is parsed only under the format its path names. Lines of files
-    that match no format are left out.
+    that match no format are left out, or with ``unknown_files`` kept as
+    ``blank`` or ``unknown_file``.
     """
     kind = None
     for fmt in formats:
         cond = fmt.matches(F.col("path"))
         kind = F.when(cond, fmt.kind) if kind is None else kind.when(cond, fmt.kind)
-    lines = landed.select(*LANDED_COLUMNS, kind.alias("_kind")).where(F.col("_kind").isNotNull())
+    lines = landed.select(*LANDED_COLUMNS, kind.alias("_kind"))
+    if not unknown_files:
+        lines = lines.where(F.col("_kind").isNotNull())
     status = None
     for i, fmt in enumerate(formats):
         prefix = f"_f{i}"
@@ -244,7 +250,8 @@ def line_status(landed: DataFrame, formats: tuple[LineFormat, ...] = ALL_FORMATS
         lines = lines.drop(*[f"{prefix}{n}" for n in fmt.columns(_fields(fmt, F.array()))])
         branch = F.col(f"{prefix}status")
         status = F.when(cond, branch) if status is None else status.when(cond, branch)
-    return lines.select(*LANDED_COLUMNS, status.alias("status"))
+    unknown = F.when(is_blank(drop_bom(F.col("line"))), BLANK).otherwise(UNKNOWN_FILE)
+    return lines.select(*LANDED_COLUMNS, F.when(F.col("_kind").isNull(), unknown).otherwise(status).alias("status"))
 
 
 def malformed_lines(landed: DataFrame) -> DataFrame:
@@ -261,17 +268,20 @@ def malformed_lines(landed: DataFrame) -> DataFrame:
 
 
 def ingest_audit(landed: DataFrame) -> DataFrame:
-    """Per landed file: lines, blank lines skipped, lines loaded and lines rejected."""
+    """Per landed file: lines, blank lines skipped, lines loaded and lines rejected.
+
+    No reader takes the lines of a file of unknown kind, so they count as rejected.
+    """
     status = F.col("status")
 
     def n(cond: Column) -> Column:
         return F.count(F.when(cond, F.lit(1)))
 
-    return line_status(landed).groupBy("path").agg(
+    return line_status(landed, unknown_files=True).groupBy("path").agg(
         F.count(F.lit(1)).alias("n_lines"),
         n(status == BLANK).alias("n_blank"),
         n(status == LOADED).alias("n_loaded"),
-        n(status.isin(TOO_FEW_FIELDS, BAD_NUMBER)).alias("n_rejected"),
+        n(status.isin(TOO_FEW_FIELDS, BAD_NUMBER, UNKNOWN_FILE)).alias("n_rejected"),
     )
 
 

@@ -7,7 +7,8 @@ restarting with the same folder neither loses nor repeats input:
   micro-batch id, written with ``overwrite``; a batch replayed after a failure
   rewrites its own folder instead of adding a second copy;
 * running aggregates keep (sum, count) per key in the state store and publish
-  the complete result after each micro-batch;
+  the complete result after each micro-batch as a version of its own, so
+  readers always find a whole result;
 * the token table uses the file sink, whose commit log makes appends exactly-once.
 
 Sources are file streams: every new file dropped in a folder (matching a name
@@ -16,9 +17,10 @@ pattern) is picked up once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -30,6 +32,8 @@ from ratelens.plans import reviews as V
 from ratelens.sources import landed as L
 
 BATCH_COLUMN = "batch_id"
+# Seconds since 1970 of the years 1 to 9999; other values of ``ts`` are no dates.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def file_stream(
@@ -116,10 +120,17 @@ def publish_running(
     finish: Callable[[DataFrame], DataFrame],
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep a streaming aggregate in state and overwrite ``result_path`` with ``finish(result)`` per batch."""
+    """Keep a streaming aggregate in state and publish ``finish(result)`` per batch under ``result_path``.
+
+    Each result is written to a new folder and then listed as published;
+    :func:`read_published` reads the latest. Earlier versions stay.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(result_path)
+        version = f"version-{batch_id}-{uuid.uuid4().hex}"
+        finish(batch).write.parquet(f"{result_path}/{version}")
+        listed = batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias(BATCH_COLUMN), F.lit(version).alias("version"))
+        listed.coalesce(1).write.mode("append").parquet(f"{result_path}/published")
 
     writer = (
         aggregated.writeStream.outputMode("complete")
@@ -129,6 +140,12 @@ def publish_running(
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def read_published(spark: SparkSession, result_path: str) -> DataFrame:
+    """The latest complete result of a running aggregate."""
+    latest = spark.read.parquet(f"{result_path}/published").orderBy(F.desc(BATCH_COLUMN), "version").first()
+    return spark.read.parquet(f"{result_path}/{latest.version}")
+
+
 def running_rating_totals(ratings: DataFrame, *keys) -> DataFrame:
     """Streaming (sum, count) of non-null ratings per key."""
     return counted(ratings).groupBy(*keys).agg(F.sum("rating").alias("rating_sum"), F.count("rating").alias("n_ratings"))
@@ -184,6 +201,27 @@ def review_tokens_stream(
 # ---------------------------------------------------------------- late data
 
 
+def _window_columns(window: str, movie_id: str, rating_sum: str, n_ratings: str) -> list[Column]:
+    return [
+        F.col(movie_id).alias("movie_id"),
+        F.col(f"{window}.start").alias("window_start"),
+        F.col(f"{window}.end").alias("window_end"),
+        F.col(n_ratings).alias("n_ratings"),
+        mean(rating_sum, n_ratings).alias("avg_rating"),
+    ]
+
+
+def open_rating_windows(spark: SparkSession, checkpoint_path: str) -> DataFrame:
+    """Windows of a stopped :func:`late_rating_windows` stream that the watermark has not passed, as they stand.
+
+    They are read from the stream's state, which stays as it is: a later start goes on adding to them.
+    """
+    state = spark.read.format("statestore").load(checkpoint_path)
+    state = state.select(F.col("key.*"), F.col("value.sum").alias("rating_sum"), F.col("value.count").alias("n_ratings"))
+    window, movie_id = state.columns[:2]
+    return state.select(*_window_columns(window, movie_id, "rating_sum", "n_ratings"))
+
+
 def late_rating_windows(
     ratings: DataFrame,
     result_path: str,
@@ -199,20 +237,17 @@ def late_rating_windows(
     window are dropped; each window is emitted once, when it closes. The
     watermark follows the largest event time seen, so a single row stamped
     far ahead of the others moves it forward for every later micro-batch.
+    A ``ts`` outside the years 1 to 9999 counts as missing. Windows not yet
+    closed are read with :func:`open_rating_windows`.
     Output columns: ``movie_id, window_start, window_end, n_ratings, avg_rating``.
     """
-    timed = counted(ratings).where(F.col("ts").isNotNull()).withColumn("event_time", F.timestamp_seconds("ts"))
+    dated = F.when(F.col("ts").between(FIRST_SECOND, LAST_SECOND), F.col("ts"))
+    timed = counted(ratings).withColumn("event_time", F.timestamp_seconds(dated)).where(F.col("event_time").isNotNull())
     windows = (
         timed.withWatermark("event_time", delay)
         .groupBy(F.window("event_time", window).alias("w"), "movie_id")
-        .agg(F.count("rating").alias("n_ratings"), F.avg("rating").alias("avg_rating"))
-        .select(
-            "movie_id",
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "n_ratings",
-            "avg_rating",
-        )
+        .agg(F.sum("rating").alias("rating_sum"), F.count("rating").alias("n_ratings"))
+        .select(*_window_columns("w", "movie_id", "rating_sum", "n_ratings"))
     )
     writer = windows.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint_path)
     return (writer.trigger(availableNow=True) if available_now else writer).start(result_path)

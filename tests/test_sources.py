@@ -31,6 +31,11 @@ def test_rating_lines(spark):
     assert (audit["n_lines"], audit["n_blank"], audit["n_loaded"], audit["n_rejected"]) == (10, 2, 3, 5)
 
 
+def test_audit_counts_files_of_unknown_kind_as_rejected(spark):
+    lines = landed(spark, "b/readme.md", ["hello", " ", "1,2,3.0,4"])
+    assert tuple(L.ingest_audit(lines).first()) == ("b/readme.md", 3, 1, 0, 2)
+
+
 def test_movie_user_and_occupation_lines(spark):
     movies = landed(spark, "b/movies.txt", ["1,Tide, The (1990),Drama| |Drama\r", "2,Solo (2000)\r", "3,X (1),\r"])
     got = {r["movie_id"]: (r["title"], r["genres"]) for r in L.ingest_movies(movies).collect()}

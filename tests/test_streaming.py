@@ -47,6 +47,28 @@ def test_late_rows_behind_the_watermark_are_dropped(spark, scratch):
     run()
     got = {(r["window_start"].timestamp() // DAY, r["n_ratings"], r["avg_rating"]) for r in spark.read.parquet(out).collect()}
     assert got == {(10, 2, 3.0), (20, 1, 5.0)}
+    still_open = S.open_rating_windows(spark, checkpoint).collect()
+    assert [(r["movie_id"], r["window_start"].timestamp() // DAY, r["n_ratings"], r["avg_rating"]) for r in still_open] == [(7, 30, 1, 3.0)]
+
+
+def test_jobs_go_on_where_they_stopped(spark, scratch):
+    from ratelens.jobs import streams
+
+    tables = os.path.join(scratch, "tables")
+    ratings, work = os.path.join(tables, "ratings.parquet"), os.path.join(scratch, "work")
+
+    def run():
+        windows = streams.late_rating_windows(spark, tables, f"{work}/windows").collect()
+        years = streams.stream_yearly_ratings(spark, tables, f"{work}/years").collect()
+        return sum(r["n_ratings"] for r in windows), {r["year"]: r["n_ratings"] for r in years}
+
+    # Made-up ratings; two have a time that is no date, one arrives after its day was closed.
+    _drop_file(spark, ratings, "a", [(1, 7, 4.0, 10 * DAY, "f"), (2, 7, 2.0, 20 * DAY, "f"), (3, 7, 1.0, 1_600_000_000_000_000, "f")])
+    assert run()[0] == 2
+    _drop_file(spark, ratings, "b", [(4, 7, 5.0, 20 * DAY + 1, "f"), (5, 7, 5.0, 10 * DAY, "f"), (6, 8, 5.0, -(2**63), "f")])
+    counted, years = run()
+    assert counted == 3 and years[1970] == 4
+    assert run() == (counted, years)
 
 
 def test_ingest_stream_appends_each_line_once(spark, scratch):
@@ -94,9 +116,9 @@ def test_running_aggregates_resume_from_state(spark, scratch):
     run()
     everything = spark.createDataFrame(first + second, RATINGS)
     expected = sorted(tuple(r) for r in R.movie_ratings(everything, movies).collect())
-    assert sorted(tuple(r) for r in spark.read.parquet(result).select("movie_id", "title", "avg_rating", "n_ratings").collect()) == expected
+    assert sorted(tuple(r) for r in S.read_published(spark, result).select("movie_id", "title", "avg_rating", "n_ratings").collect()) == expected
     expected_years = sorted(tuple(r) for r in R.yearly_ratings(everything).collect())
-    assert sorted(tuple(r) for r in spark.read.parquet(yearly).collect()) == expected_years
+    assert sorted(tuple(r) for r in S.read_published(spark, yearly).collect()) == expected_years
 
 
 def test_table_stream_reads_files_and_folders(spark, data_root, scratch):
