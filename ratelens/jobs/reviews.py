@@ -2,7 +2,7 @@
 
 The token table is the hand-over point between jobs, as in a batch pipeline:
 :func:`stored_tokens` writes it as tab-separated text and the word analyses
-read every part file back before counting.
+read every part file back before counting. They take the path of a stored table, or make their own.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from ratelens.plans import reports as P
 from ratelens.plans import reviews as V
 from ratelens.plans import sentiment_model as M
 from ratelens.session import work_path
+from ratelens.sources.text_files import read_tokens
+from ratelens.sources.tsv import write_tsv
 from ratelens.tables import read_table
 
 
@@ -59,30 +61,47 @@ def _ordered_tsv(spark: SparkSession, df: DataFrame, name: str, *order) -> DataF
     return stored_tsv(spark, df, name).orderBy(*order)
 
 
-def frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _token_table(spark: SparkSession, tables_dir: str, tokens_path: str | None, compat: bool = False) -> DataFrame:
+    """The token table stored at ``tokens_path``, or one made now."""
+    return read_tokens(spark, tokens_path) if tokens_path else stored_tokens(spark, tables_dir, compat)
+
+
+def frequent_words(spark: SparkSession, tables_dir: str, tokens_path: str | None = None) -> DataFrame:
     """Words with more than 500 stored token rows, stored as TSV."""
-    counts = V.frequent_words(stored_tokens(spark, tables_dir))
+    counts = V.frequent_words(_token_table(spark, tables_dir, tokens_path))
     return _ordered_tsv(spark, counts, "frequent_words", F.desc("cnt"), F.asc("word"))
 
 
-def frequent_words_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+def frequent_words_compat(spark: SparkSession, tables_dir: str, tokens_path: str | None = None) -> DataFrame:
     """Words with more than 500 rows of the stopword-keeping token table."""
-    return V.frequent_words(stored_tokens(spark, tables_dir, compat=True))
+    return V.frequent_words(_token_table(spark, tables_dir, tokens_path, compat=True))
 
 
-def top_category_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_category_words(spark: SparkSession, tables_dir: str, tokens_path: str | None = None) -> DataFrame:
     """Top five words per category from the stored token table, stored as TSV."""
-    return stored_tsv(spark, V.top_category_words(stored_tokens(spark, tables_dir)), "top_category_words")
+    return stored_tsv(spark, V.top_category_words(_token_table(spark, tables_dir, tokens_path)), "top_category_words")
 
 
-def top_positive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_positive_words(spark: SparkSession, tables_dir: str, tokens_path: str | None = None) -> DataFrame:
     """Top five words per category in positive reviews, stored as TSV."""
-    return stored_tsv(spark, V.top_positive_words(stored_tokens(spark, tables_dir)), "top_positive_words")
+    return stored_tsv(spark, V.top_positive_words(_token_table(spark, tables_dir, tokens_path)), "top_positive_words")
 
 
-def top_negative_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_negative_words(spark: SparkSession, tables_dir: str, tokens_path: str | None = None) -> DataFrame:
     """Top five words per category in negative reviews, stored as TSV."""
-    return stored_tsv(spark, V.top_negative_words(stored_tokens(spark, tables_dir)), "top_negative_words")
+    return stored_tsv(spark, V.top_negative_words(_token_table(spark, tables_dir, tokens_path)), "top_negative_words")
+
+
+def write_word_results(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Tokenize all reviews once and write the token table and every word result made from it, as TSV under ``out_dir``.
+
+    Fails if an output exists.
+    """
+    base = out_dir.rstrip("/")
+    write_tsv(V.review_tokens(_text_reviews(spark, tables_dir), _stopwords(spark, tables_dir)), f"{base}/tokens")
+    tokens = read_tokens(spark, f"{base}/tokens")
+    for make in (V.frequent_words, V.top_category_words, V.top_positive_words, V.top_negative_words):
+        write_tsv(make(tokens), f"{base}/{make.__name__}")
 
 
 def _tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

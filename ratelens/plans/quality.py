@@ -81,13 +81,14 @@ def rating_quality_summary(ratings: DataFrame) -> DataFrame:
 def repeated_rating_pairs(ratings: DataFrame) -> DataFrame:
     """(user_id, movie_id) pairs with two or more rows, with how often and over what time.
 
+    The distinct ratings of a pair are few and collected as a set, which takes one shuffle; a distinct count takes two.
     Columns: ``user_id, movie_id, n_rows, n_distinct_ratings, first_ts, last_ts``.
     """
     return (
         ratings.groupBy("user_id", "movie_id")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("rating").alias("n_distinct_ratings"),
+            F.size(F.collect_set("rating")).cast("long").alias("n_distinct_ratings"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
         )

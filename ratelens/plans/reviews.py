@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.functions.text import is_word, split_pieces, word_tokens
+from ratelens.functions.text import TOKEN_DELIMITERS, is_word, split_pieces, word_tokens
 from ratelens.operators.aggregates import count_ids
 from ratelens.operators.joins import bounded_broadcast
 from ratelens.operators.ranking import rows_at_max, top_k_per_group
@@ -34,33 +34,35 @@ TOP_K = 5
 # ---------------------------------------------------------------- tokens
 
 
-def word_occurrences(reviews: DataFrame) -> DataFrame:
+def word_occurrences(reviews: DataFrame, delimiters: str = TOKEN_DELIMITERS) -> DataFrame:
     """One row per kept token occurrence, before any stopword handling.
 
+    Comments are split at the characters of ``delimiters``.
     The comment's pieces are exploded first and filtered as rows, so the
     split, the explode and the word test all run in generated code.
     """
-    pieces = reviews.select("id", "category", "aspect", "sentiment", F.explode(split_pieces("comment")).alias("word"))
+    words = F.explode(split_pieces("comment", delimiters)).alias("word")
+    pieces = reviews.select("id", "category", "aspect", "sentiment", words)
     return pieces.where((F.col("word") != F.lit("")) & is_word("word"))
 
 
-def review_tokens(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
+def review_tokens(reviews: DataFrame, stopwords: DataFrame, delimiters: str = TOKEN_DELIMITERS) -> DataFrame:
     """Token table with stopwords removed (exact, case-sensitive comparison).
 
     Duplicate list entries change nothing. Columns: ``id, category, aspect, sentiment, word``.
     """
     listed = bounded_broadcast(stopwords.select(F.col("sw").alias("word")).distinct())
-    return word_occurrences(reviews).join(listed, "word", "left_anti").select(*TOKEN_COLUMNS)
+    return word_occurrences(reviews, delimiters).join(listed, "word", "left_anti").select(*TOKEN_COLUMNS)
 
 
-def review_tokens_compat(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
+def review_tokens_compat(reviews: DataFrame, stopwords: DataFrame, delimiters: str = TOKEN_DELIMITERS) -> DataFrame:
     """Token table with stopwords kept: a token equal to k list entries appears k times.
 
     This reproduces a left outer join of tokens to the stopword list whose
     result was never filtered. Columns: ``id, category, aspect, sentiment, word``.
     """
     entries = bounded_broadcast(stopwords.select(F.col("sw").alias("word"), F.lit(1).alias("_entry")))
-    return word_occurrences(reviews).join(entries, "word", "left").select(*TOKEN_COLUMNS)
+    return word_occurrences(reviews, delimiters).join(entries, "word", "left").select(*TOKEN_COLUMNS)
 
 
 def _counted_tokens(tokens: DataFrame) -> DataFrame:

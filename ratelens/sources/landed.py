@@ -43,6 +43,7 @@ class LineFormat:
     columns: Callable[[list[Column]], dict[str, Column]]
     required: tuple[str, ...] = ()  # typed columns that must parse
     strict: bool = True  # False: no line is ever rejected
+    min_fields: int | None = None  # fields a line must have, if fewer than ``n_fields``; the rest are null
 
     def matches(self, path: Column) -> Column:
         cond = F.lit(False)
@@ -138,7 +139,7 @@ def _status(fmt: LineFormat, text: Column, parts: Column, typed: dict[str, Colum
         bad = bad | typed[name].isNull()
     return (
         F.when(is_blank(text), BLANK)
-        .when(F.size(parts) < fmt.n_fields, TOO_FEW_FIELDS)
+        .when(F.size(parts) < (fmt.min_fields or fmt.n_fields), TOO_FEW_FIELDS)
         .when(bad, BAD_NUMBER)
         .otherwise(LOADED)
     )

@@ -16,6 +16,7 @@ counts and the rows come from two scans of the same files.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -77,9 +78,17 @@ def read_movies(spark: SparkSession, paths: str | Sequence[str], on_malformed: s
     return _read_kind(spark, paths, L.MOVIES, on_malformed)
 
 
-def read_ratings(spark: SparkSession, paths: str | Sequence[str], on_malformed: str = "drop") -> DataFrame:
-    """One or more rating files (``user,movie,rating,ts``) as one table; malformed lines skipped."""
-    return _read_kind(spark, paths, L.RATINGS, on_malformed)
+def read_ratings(
+    spark: SparkSession, paths: str | Sequence[str], on_malformed: str = "drop", min_fields: int = 4
+) -> DataFrame:
+    """One or more rating files (``user,movie,rating,ts``) as one table; malformed lines skipped.
+
+    With ``min_fields=3`` a line needs no time: ``ts`` is null where it is missing or no integer.
+    """
+    if min_fields not in (3, 4):
+        raise ValueError("min_fields must be 3 or 4")
+    fmt = L.RATINGS if min_fields == 4 else replace(L.RATINGS, min_fields=3, required=("user_id", "movie_id", "rating"))
+    return _read_kind(spark, paths, fmt, on_malformed)
 
 
 def read_users(spark: SparkSession, paths: str | Sequence[str], on_malformed: str = "drop") -> DataFrame:

@@ -208,3 +208,25 @@ def test_review_length_stats_against_brute_force(spark, data_root):
         assert abs(row["mean_tokens"] - sum(values) / len(values)) < 1e-9
         assert row["q1_tokens"] <= row["median_tokens"] <= row["q3_tokens"]
         assert row["median_tokens"] in ordered[max(0, len(ordered) // 2 - 1): len(ordered) // 2 + 2]
+
+
+def test_word_results_share_one_token_table(spark, data_root, scratch):
+    import os
+
+    from ratelens.jobs import reviews as J
+
+    tables, out = f"{data_root}/sf0.001", os.path.join(scratch, "words")
+    J.write_word_results(spark, tables, out)
+    for name in ("frequent_words", "top_category_words", "top_positive_words", "top_negative_words"):
+        job = getattr(J, name)
+        alone = sorted(map(tuple, job(spark, tables).collect()), key=repr)
+        assert sorted(map(tuple, job(spark, tables, f"{out}/tokens").collect()), key=repr) == alone, name
+        assert spark.read.text(f"{out}/{name}").count() == len(alone), name
+
+
+def test_token_delimiters_can_be_chosen(spark):
+    from ratelens.plans import reviews as V
+
+    reviews = spark.createDataFrame([(1, "Good,clean\troom", "C", "A", "S")], "id long, comment string, category string, aspect string, sentiment string")
+    stopwords = spark.createDataFrame([("room",)], "sw string")
+    assert [r["word"] for r in V.review_tokens(reviews, stopwords, delimiters=" \t").collect()] == ["good,clean"]

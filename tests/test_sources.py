@@ -187,3 +187,13 @@ def test_readers_can_fail_on_malformed_lines(spark, scratch):
     assert read_ratings(spark, path).count() == 1
     with pytest.raises(MalformedLineError, match=":3: bad_number"):
         read_ratings(spark, path, on_malformed="fail")
+
+
+def test_ratings_without_a_time_can_be_read(spark, scratch):
+    from ratelens.sources.text_files import read_ratings
+
+    path = os.path.join(scratch, "untimed.txt")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("1,2,3.0\n1,3,4.0,soon\n1,4,5.0,6\n1,5\n")
+    assert [r["movie_id"] for r in read_ratings(spark, path).collect()] == [4]
+    assert [(r["movie_id"], r["ts"]) for r in read_ratings(spark, path, min_fields=3).collect()] == [(2, None), (3, None), (4, 6)]
