@@ -156,6 +156,12 @@ def genre_report_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_report(spark, P.genre_report_by_name(r, m), "genre_report_by_name")
 
 
+def genre_report_by_name_top(spark: SparkSession, tables_dir: str, min_ratings: int = 5) -> DataFrame:
+    """The per-genre report by name without genres of fewer than ``min_ratings`` ratings, written as text."""
+    r, _, m = _rum(spark, tables_dir)
+    return stored_report(spark, P.genre_report_by_name(r, m, min_ratings), "genre_report_by_name_top")
+
+
 def genre_report_by_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headed per-genre report by mean (half-even), written as text."""
     r, _, m = _rum(spark, tables_dir)

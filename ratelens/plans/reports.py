@@ -143,9 +143,9 @@ def movie_summary_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- per genre
 
 
-def genre_report_by_name(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """``{genre}\\tAverage rating: {avg} (Total ratings: {n})`` per stripped genre, by name; half-up."""
-    stats = R.genre_ratings(ratings, movies, clean=True)
+def genre_report_by_name(ratings: DataFrame, movies: DataFrame, min_ratings: int = 1) -> DataFrame:
+    """``{genre}\\tAverage rating: {avg} (Total ratings: {n})`` per stripped genre with ``min_ratings``, by name; half-up."""
+    stats = R.genre_ratings(ratings, movies, clean=True).where(F.col("n_ratings") >= min_ratings)
     body = _body(
         stats,
         F.concat(

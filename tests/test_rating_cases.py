@@ -213,3 +213,15 @@ def test_genre_mean_is_over_ratings_not_movies(spark):
         [(1, 1, 5.0, 0, "f"), (2, 2, 1.0, 0, "f"), (3, 2, 1.0, 0, "f"), (4, 2, 1.0, 0, "f")], RATINGS
     )
     assert [tuple(r) for r in R.genre_ratings(ratings, movies).collect()] == [("Noir", 2.0, 4)]
+
+
+def test_genre_report_leaves_out_genres_with_few_ratings(spark):
+    from ratelens.plans import reports as P
+
+    ratings = spark.createDataFrame([(1, 4.0), (1, 5.0), (2, 3.0), (2, None)], "movie_id long, rating double")
+    movies = spark.createDataFrame([(1, "One", "Drama|War"), (2, "Two", "War|Comedy")], "movie_id long, title string, genres string")
+    got = P.genre_report_by_name(ratings, movies, min_ratings=2).orderBy("line_no").collect()
+    assert [tuple(r)[:2] for r in got] == [
+        (1, "Drama\tAverage rating: 4.50 (Total ratings: 2)"),
+        (2, "War\tAverage rating: 4.00 (Total ratings: 3)"),
+    ]
