@@ -29,6 +29,8 @@ BATCH = 4096
 # Labelled documents of each language that the network is trained on, at most, and how much of each.
 TRAINING_DOCUMENTS = 400
 TRAINING_CHARS = 480
+# Documents drawn for each one wanted, since texts without a letter fall away.
+SPARE_DRAWS = 4
 STEPS = 500
 
 
@@ -147,12 +149,18 @@ def train(languages: list[str], texts: list[str], labels: list[int], steps: int
 def training_texts(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> DataFrame:
     """``lang`` and an excerpt of ``text`` for at most ``limit`` labelled documents of each language.
 
-    The excerpts start at changing places, so headers and endings don't stand for whole texts.
+    The excerpts start at changing places, so headers and endings don't stand for whole texts. Documents are drawn by a hash of
+    their id. A language's count tells up to which hash its sample can reach, so the rows to rank don't grow with the corpus.
     """
+    docs = docs.select("doc_id", "lang", "text").where("lang is not null and text is not null")
+    # One row per language, as many as the network has outputs.
+    counts = docs.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    drawn = F.xxhash64("doc_id")
+    reach = F.lit(2.0**64 * SPARE_DRAWS * limit) / F.col("n") - F.lit(2.0**63)
+    docs = docs.join(F.broadcast(counts), "lang").where(drawn.cast("double") <= reach)
     room = F.greatest(F.length("text") - TRAINING_CHARS, F.lit(0)) + 1
     excerpt = F.substr("text", (F.pmod(F.xxhash64("doc_id", F.lit(1)), room) + 1).cast("int"), F.lit(TRAINING_CHARS))
-    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    usable = usable.select("lang", excerpt.alias("text"), F.xxhash64("doc_id").alias("drawn"))
+    usable = docs.where(F.col("text").rlike(r"\p{L}")).select("lang", excerpt.alias("text"), drawn.alias("drawn"))
     return top_k_per_group(usable, ["lang"], [F.col("drawn"), F.col("text")], limit).select("lang", "text")
 
 
