@@ -26,12 +26,13 @@ JOB_MODULES = (ingest, ratings, reviews, streams)
 
 
 def available_jobs() -> dict:
-    """Public job functions of ``(spark, tables_dir)`` by name."""
+    """Public job functions that need only ``(spark, tables_dir)``, by name."""
     jobs = {}
     for module in JOB_MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params == ["spark", "tables_dir"]:
+            params = inspect.signature(fn).parameters
+            needed = [p for p, given in params.items() if given.default is inspect.Parameter.empty]
+            if fn.__module__ == module.__name__ and not name.startswith("_") and needed == ["spark", "tables_dir"]:
                 jobs[name] = fn
     return jobs
 

@@ -16,6 +16,8 @@ _LOW_CHARS = r"[\x00-\x20]"
 # Characters that separate review tokens: space, double quote, comma,
 # parentheses and asterisk. Tabs and other punctuation stay inside tokens.
 TOKEN_DELIMITERS = ' ",()*'
+# For words separated by white space alone.
+WHITE_SPACE = " \t\n\v\f\r"
 
 
 def _col(c: Column | str) -> Column:

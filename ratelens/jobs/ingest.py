@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ratelens.jobs._io import stored_table
 from ratelens.session import work_path
 from ratelens.operators.partitioning import spread
+from ratelens.plans import ratings as R
 from ratelens.sources import landed as L
 from ratelens.sources.text_files import read_landed_files
 from ratelens.tables import LANDED_TABLE, read_table, table_path
@@ -131,3 +132,14 @@ def build_tables_from_files(spark: SparkSession, paths: str | list[str], out_dir
     landed = read_table(spark, base, LANDED_TABLE)
     for name, table in L.analysis_tables(landed).items():
         table.write.mode("errorifexists").parquet(table_path(base, name))
+
+
+def landed_movie_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and count per movie straight from the landed movie and rating lines, with or without a rating time.
+
+    Of several lines for one movie the last by path and line number gives the title.
+    """
+    landed = spread(_landed(spark, tables_dir))
+    latest = F.max_by("title", F.struct("path", "line_no")).alias("title")
+    movies = L.ingest_movies(landed).groupBy("movie_id").agg(latest)
+    return R.movie_ratings_all(L.parse(landed, L.MOVIE_RATINGS), movies)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratelens.jobs._io import stored_report, stored_table
 from ratelens.operators.partitioning import spread
+from ratelens.plans import activity as A
 from ratelens.plans import quality as Q
 from ratelens.plans import ratings as R
 from ratelens.plans import reports as P
@@ -46,6 +47,16 @@ def genre_ratings_unstripped(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.genre_ratings(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "movies"), clean=False)
 
 
+def daily_rating_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's count and mean as revised by every delivery of ``rating_arrivals``."""
+    return A.daily_rating_revisions(_t(spark, tables_dir, "rating_arrivals"))
+
+
+def rater_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each month's new raters who rate in later months."""
+    return A.rater_retention(_t(spark, tables_dir, "ratings"))
+
+
 def movie_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movie-to-genre bridge table."""
     return R.movie_genres(_t(spark, tables_dir, "movies"))

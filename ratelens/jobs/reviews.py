@@ -1,7 +1,7 @@
 """Review analysis jobs over a folder holding reviews and stopwords.
 
 The token table is the hand-over point between jobs, as in a batch pipeline:
-:func:`stored_tokens` writes it as tab-separated text and the word analyses
+each run writes it as tab-separated text and the word analyses
 read every part file back before counting. They take the path of a stored table, or make their own.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelens.functions.text import WHITE_SPACE
 from ratelens.jobs._io import stored_report, stored_tsv
 from ratelens.operators.partitioning import spread
 from ratelens.plans import quality as Q
@@ -35,7 +36,7 @@ def _stopwords(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stopwords")
 
 
-def stored_tokens(spark: SparkSession, tables_dir: str, compat: bool = False) -> DataFrame:
+def _stored_tokens(spark: SparkSession, tables_dir: str, compat: bool = False) -> DataFrame:
     """Tokenize all reviews, store the token table as TSV and read it back."""
     make = V.review_tokens_compat if compat else V.review_tokens
     tokens = make(_text_reviews(spark, tables_dir), _stopwords(spark, tables_dir))
@@ -44,17 +45,28 @@ def stored_tokens(spark: SparkSession, tables_dir: str, compat: bool = False) ->
 
 def review_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token table with stopwords removed, stored as TSV."""
-    return stored_tokens(spark, tables_dir)
+    return _stored_tokens(spark, tables_dir)
 
 
 def review_tokens_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token table with stopwords kept and multiplied, stored as TSV."""
-    return stored_tokens(spark, tables_dir, compat=True)
+    return _stored_tokens(spark, tables_dir, compat=True)
+
+
+def review_tokens_by_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token table of words separated by white space alone, stopwords removed, stored as TSV."""
+    tokens = V.review_tokens(_text_reviews(spark, tables_dir), _stopwords(spark, tables_dir), WHITE_SPACE)
+    return stored_tsv(spark, tokens, "review_tokens_by_whitespace")
+
+
+def category_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top five two-word phrases per category."""
+    return V.category_phrases(_text_reviews(spark, tables_dir), _stopwords(spark, tables_dir))
 
 
 def token_table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stopword-free token table after a write to TSV and a read of the whole folder."""
-    return stored_tokens(spark, tables_dir)
+    return _stored_tokens(spark, tables_dir)
 
 
 def _ordered_tsv(spark: SparkSession, df: DataFrame, name: str, *order) -> DataFrame:
@@ -63,7 +75,7 @@ def _ordered_tsv(spark: SparkSession, df: DataFrame, name: str, *order) -> DataF
 
 def _token_table(spark: SparkSession, tables_dir: str, tokens_path: str | None, compat: bool = False) -> DataFrame:
     """The token table stored at ``tokens_path``, or one made now."""
-    return read_tokens(spark, tokens_path) if tokens_path else stored_tokens(spark, tables_dir, compat)
+    return read_tokens(spark, tokens_path) if tokens_path else _stored_tokens(spark, tables_dir, compat)
 
 
 def frequent_words(spark: SparkSession, tables_dir: str, tokens_path: str | None = None) -> DataFrame:

@@ -37,6 +37,14 @@ def stream_movie_ratings(spark: SparkSession, tables_dir: str, work_dir: str | N
     return S.read_published(spark, f"{base}/result")
 
 
+def stream_current_ratings(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each user's current rating per movie over the stream of rating arrivals."""
+    base = work_dir or work_path(spark, "stream_current_ratings")
+    arrivals = _stream(spark, tables_dir, "rating_arrivals")
+    S.run_until_drained(S.current_ratings_stream(arrivals, f"{base}/result", f"{base}/checkpoint"))
+    return S.read_published(spark, f"{base}/result")
+
+
 def stream_yearly_ratings(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running mean and count per UTC year over the ratings stream."""
     base = work_dir or work_path(spark, "stream_yearly_ratings")

@@ -127,6 +127,27 @@ def top_words_by_category_sentiment(tokens: DataFrame, k: int = TOP_K) -> DataFr
     return _top_words(_word_freq(tokens, ["category", "sentiment"]), ["category", "sentiment"], k)
 
 
+def category_phrases(reviews: DataFrame, stopwords: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The k most frequent two-word phrases per category (ties by phrase).
+
+    Both words are tokens with only spaces between them; phrases may overlap. A phrase goes if it or one of its words is a
+    stopword entry. Phrases are counted first, so the stopword joins see each one once per category.
+    Columns: ``category, phrase, freq``.
+    """
+    stretches = F.explode(split_pieces("comment", TOKEN_DELIMITERS.replace(" ", ""))).alias("stretch")
+    words = F.filter(F.split("stretch", " +"), lambda w: w != F.lit(""))
+    rows = reviews.where(F.col("id").isNotNull()).select("category", stretches).select("category", words.alias("words"))
+    following = F.slice("words", F.lit(2), F.size("words")).alias("second")
+    pairs = rows.select("category", F.col("words").alias("first"), following)
+    pairs = pairs.select("category", F.inline(F.arrays_zip("first", "second"))).where(is_word("first") & is_word("second"))
+    freq = pairs.groupBy("category", "first", "second").agg(F.count(F.lit(1)).alias("freq"))
+    freq = freq.withColumn("phrase", F.concat_ws(" ", "first", "second"))
+    listed = bounded_broadcast(stopwords.select("sw").distinct())
+    for column in ("first", "second", "phrase"):
+        freq = freq.join(listed, F.col(column) == F.col("sw"), "left_anti")
+    return top_k_per_group(freq.select("category", "phrase", "freq"), ["category"], [F.desc("freq"), F.asc("phrase")], k)
+
+
 def sentiment_word_counts(tokens: DataFrame) -> DataFrame:
     """Frequency of every word under each sentiment value. Columns: ``sentiment, word, freq``."""
     return _word_freq(tokens, ["sentiment"])

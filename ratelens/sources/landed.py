@@ -18,7 +18,7 @@ all filters or aggregates over that status, so each is a single scan.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,6 +105,8 @@ MOVIES = LineFormat("movies", ("movies.txt",), ",", 3, _movie_columns, ("movie_i
 RATINGS = LineFormat(
     "ratings", ("ratings_1.txt", "ratings_2.txt"), ",", 4, _rating_columns, ("user_id", "movie_id", "rating", "ts")
 )
+# For means per movie: the user and the time don't matter and may be missing or malformed.
+MOVIE_RATINGS = replace(RATINGS, required=("movie_id", "rating"), min_fields=3)
 USERS = LineFormat("users", ("users.txt",), ",", 5, _user_columns, ("user_id", "age", "occupation_id"))
 OCCUPATIONS = LineFormat("occupations", ("occupation.txt",), ",", 2, _occupation_columns, ("occupation_id",))
 REVIEWS = LineFormat("reviews", ("hotel-review.csv",), ";", 5, _review_columns, strict=False)

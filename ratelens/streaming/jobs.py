@@ -151,6 +151,22 @@ def running_rating_totals(ratings: DataFrame, *keys) -> DataFrame:
     return counted(ratings).groupBy(*keys).agg(F.sum("rating").alias("rating_sum"), F.count("rating").alias("n_ratings"))
 
 
+def current_ratings_stream(
+    arrivals: DataFrame, result_path: str, checkpoint_path: str, available_now: bool = True
+) -> StreamingQuery:
+    """Each user's current rating per movie: the one with the latest time, whatever order they arrive in.
+
+    A missing time is earlier than any other. At equal times the later delivery counts, then the higher arrival id.
+    """
+    newest = F.max(F.struct("ts", "delivery_no", "arrival_id", "rating")).alias("newest")
+    current = arrivals.where(F.col("rating").isNotNull()).groupBy("user_id", "movie_id").agg(newest)
+
+    def finish(rows: DataFrame) -> DataFrame:
+        return rows.select("user_id", "movie_id", "newest.rating", "newest.ts")
+
+    return publish_running(current, result_path, checkpoint_path, finish, available_now)
+
+
 def movie_ratings_stream(
     ratings: DataFrame, movies: DataFrame, result_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:

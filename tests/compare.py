@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("ratings", "movies", "users", "occupations", "reviews", "stopwords", "landed_lines")
+TABLES = ("ratings", "movies", "users", "occupations", "reviews", "stopwords", "landed_lines", "rating_arrivals")
 
 
 def _norm(v):
