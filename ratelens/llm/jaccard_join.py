@@ -140,7 +140,8 @@ def hub_blocks(signed: DataFrame, node_sizes: DataFrame) -> DataFrame:
     chosen = stored(chosen.join(node_sizes, "node"), "hubs")
     sizes = chosen.groupBy("hub").agg(F.sum("n_shingles").alias("total"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
     blocks = F.ceil(F.col("total") / BLOCK_SHINGLES)
-    placed = chosen.join(sizes, "hub").select("hub", "node", "votes", blocks.alias("blocks"))
+    # Dealt anew by text, so that the join can be split at a hot hub and each task sends on only its own best anchors.
+    placed = chosen.join(sizes, "hub").select("hub", "node", "votes", blocks.alias("blocks")).repartition("hub", "node")
     by_node = F.pmod(F.xxhash64("node"), F.col("blocks"))
     anchors = top_k_per_group(placed.where("blocks > 1"), ["hub"], [F.desc("votes"), F.asc("node")], ANCHORS)
     everywhere = anchors.select("hub", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "node", F.lit(True).alias("is_anchor"))
