@@ -8,7 +8,10 @@ for the next band, where larger partners look for it.
 
 Texts that share signatures gather around hubs: each signature belongs to the text whose
 signatures are most widely shared, and each text goes to the hubs that own most of
-its own. Texts of one hub are compared exactly, in blocks of bounded size.
+its own. Texts of one hub are compared exactly, in blocks of bounded size. That joins large groups early.
+
+Links between texts that never met in a block are found by their rarest shingles: with all shingles in one fixed order, the first one
+that two similar sets share stands near the start of both.
 """
 
 from __future__ import annotations
@@ -38,6 +41,10 @@ HUBS_PER_TEXT = 2
 # Shingles compared in one task, and how many of a hub's most central texts every one of its blocks holds.
 BLOCK_SHINGLES = 1_000_000
 ANCHORS = 32
+# Texts that tell which shingles are common, about, and how many of those come last in the order, at most. Every order finds all
+# links; common shingles at the end keep the number of pairs to compare low.
+SAMPLED_TEXTS = 20_000
+COMMON_SHINGLES = 200_000
 
 
 def linked(shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -126,10 +133,14 @@ def _compare_block(table: pa.Table) -> pa.Table:
     return pa.table({"a": nodes[links[:, 0]], "b": nodes[links[:, 1]]})
 
 
-def hub_blocks(signed: DataFrame, node_sizes: DataFrame) -> DataFrame:
-    """``hub``, ``block``, ``node`` and ``is_anchor``: which texts to compare, from rows of ``node``, ``signature`` and of ``node``, ``n_shingles``."""
+def shared_signatures(signed: DataFrame) -> DataFrame:
+    """The rows of ``node``, ``signature`` whose signature has more than one node, with their number ``n``."""
     shared = signed.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = stored(signed.join(shared, "signature"), "signature-members")
+    return stored(signed.join(shared, "signature"), "signature-members")
+
+
+def hub_blocks(members: DataFrame, node_sizes: DataFrame) -> DataFrame:
+    """``hub``, ``block``, ``node`` and ``is_anchor``: which texts to compare first, from :func:`shared_signatures` and rows of ``node``, ``n_shingles``."""
     centrality = members.groupBy("node").agg(F.sum("n").alias("centrality"))
     central = members.join(centrality, "node")
     hubs = central.groupBy("signature").agg(F.max(F.struct("centrality", "node")).alias("hub"))
@@ -149,6 +160,73 @@ def hub_blocks(signed: DataFrame, node_sizes: DataFrame) -> DataFrame:
     return own.union(everywhere).groupBy("hub", "block", "node").agg(F.max("is_anchor").alias("is_anchor"))
 
 
+def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_parts(batches):
+        sets, _ = word_sets(*hashed_words(batch.column("text"), WHITE_SPACE), SHINGLE_WORDS)
+        values, counts = np.unique(sets, return_counts=True)
+        yield pa.record_batch([pa.array(values.view(np.int64)), pa.array(counts)], names=["shingle", "n"])
+
+
+def common_shingles(texts: DataFrame, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that occur again and again in a sample of the ``n_texts`` texts, ascending, and how often they do."""
+    sample = texts.where(F.pmod(F.xxhash64("node", F.lit(2)), F.lit(max(1, n_texts // SAMPLED_TEXTS))) == 0).select("text")
+    counts = sample.mapInArrow(_shingle_counts, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    table = counts.where("n > 2").orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow()
+    values = table.column("shingle").to_numpy().view(U64)
+    order = np.argsort(values)
+    return values[order], table.column("n").to_numpy()[order]
+
+
+def rarest_first(sets: np.ndarray, offsets: np.ndarray, common: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first shingles of each set, as many as can hold the first one shared with a similar set, with their offsets."""
+    sizes = np.diff(offsets)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    often = np.zeros(len(sets), np.int64)
+    if len(common):
+        place = np.minimum(np.searchsorted(common, sets), len(common) - 1)
+        often = np.where(common[place] == sets, counts[place], 0)
+    ordered = sets[np.lexsort((sets, often, owner))]
+    # What follows the first shared shingle must be enough for a link with a set of the smallest size possible.
+    left = offsets[1:][owner] - np.arange(len(sets))
+    keep = SHARED * left >= UNION * sizes[owner]
+    return ordered[keep], np.concatenate([[0], np.cumsum(keep)])[offsets]
+
+
+def _linked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_parts(batches, lambda b: b.column("text_a")):
+        (x, x_at), (y, y_at) = (word_sets(*hashed_words(batch.column(c), WHITE_SPACE), SHINGLE_WORDS) for c in ("text_a", "text_b"))
+        shared = [len(np.intersect1d(x[i:j], y[k:m], assume_unique=True)) for i, j, k, m in zip(x_at[:-1], x_at[1:], y_at[:-1], y_at[1:])]
+        similar = linked(np.array(shared, np.int64), np.diff(x_at), np.diff(y_at))
+        yield batch.select(["a", "b"]).filter(pa.array(similar))
+
+
+def remaining_links(texts: DataFrame, components: DataFrame, n_texts: int) -> DataFrame:
+    """Every link ``a``, ``b`` between texts (``node``, ``text``) of different components (``node``, ``component``)."""
+    sent = texts.sparkSession.sparkContext.broadcast(common_shingles(texts, n_texts))
+
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_parts(batches):
+            sets, at = word_sets(*hashed_words(batch.column("text"), WHITE_SPACE), SHINGLE_WORDS)
+            first, ends = rarest_first(sets, at, *sent.value)
+            shingles = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(first.view(np.int64)))
+            yield pa.record_batch([batch.column("node"), pa.array(np.diff(at)), shingles], names=["node", "size", "first"])
+
+    first = texts.select("node", "text").mapInArrow(first_shingles, "node long, size long, first array<long>")
+    first = stored(first.join(components, "node"), "first-shingles")
+    rows = first.select("node", "component", "size", F.posexplode("first").alias("place", "shingle"))
+    rows = rows.select("shingle", "node", "component", F.col("size").cast("int").alias("size"), (F.col("size") - F.col("place")).cast("int").alias("left"))
+    larger = rows.select("shingle", *[F.col(c).alias(f"{c}_a") for c in rows.columns[1:]])
+    # The smaller set of a pair shares more of its own shingles, so fewer of them can come first.
+    smaller = rows.where((SHARED + UNION) * F.col("left") >= 2 * UNION * F.col("size"))
+    smaller = smaller.select("shingle", *[F.col(c).alias(f"{c}_b") for c in rows.columns[1:]])
+    similar = (SHARED + UNION) * F.least("left_a", "left_b") >= UNION * (F.col("size_a") + F.col("size_b"))
+    met = larger.join(smaller, "shingle").where((F.col("size_a") >= F.col("size_b")) & (F.col("component_a") != F.col("component_b")) & similar)
+    pairs = stored(met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct(), "pairs")
+    pairs = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+    pairs = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_linked_pairs, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs`` (columns ``doc_id`` and ``text``).
 
@@ -166,17 +244,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = with_words.join(classes.withColumnRenamed("node", "doc_id"), ["content", "doc_id"])
     sizes = nodes.select(F.col("doc_id").alias("node"), "n_shingles")
     signed = nodes.select(F.col("doc_id").alias("node"), F.explode("signatures").alias("signature"))
-    blocks = stored(hub_blocks(signed, sizes), "hub-blocks")
+    members = shared_signatures(signed)
+    blocks = stored(hub_blocks(members, sizes), "hub-blocks")
 
-    wanted = blocks.select("node").distinct()
-    maybe = with_membership(docs, "doc_id", wanted, block_count(wanted.count()), "_wanted").where("_wanted")
-    texts = blocks.join(maybe.select(F.col("doc_id").alias("node"), "text"), "node")
-    links = texts.groupBy("hub", "block").applyInArrow(_compare_block, "a long, b long")
+    wanted = stored(members.select("node").distinct(), "signature-nodes")
+    n_wanted = wanted.count()
+    maybe = with_membership(docs, "doc_id", wanted, block_count(n_wanted), "_wanted").where("_wanted")
+    maybe = maybe.select(F.col("doc_id").alias("node"), "text")
+    links = blocks.join(maybe, "node").groupBy("hub", "block").applyInArrow(_compare_block, "a long, b long")
     # Rows of one id with different texts belong together too.
     same_id = with_words.join(classes, "content").select(F.col("doc_id").alias("a"), F.col("node").alias("b")).where("a <> b")
     repeated = with_words.groupBy("doc_id").agg(F.count_distinct("content").alias("n")).where("n > 1").select(F.col("doc_id").alias("a"))
     components = connected_components(links.union(same_id.join(repeated, "a")))
+    joined = stored(wanted.join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "joined")
+    missed = remaining_links(maybe, joined, n_wanted)
+    component_of = lambda end: joined.select(F.col("node").alias(end), F.col("component").alias(f"component_{end}"))
+    missed = missed.join(component_of("a"), "a").join(component_of("b"), "b")
+    merged = connected_components(missed.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
+    merged = merged.select(F.col("node").alias("component_id"), F.col("component").alias("merged"))
     found = classes.join(components, "node", "left").select("content", F.coalesce("component", "node").alias("component_id"))
+    found = found.join(merged, "component_id", "left").select("content", F.coalesce("merged", "component_id").alias("component_id"))
     return profiles.join(found, "content", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))).alias("component_id")
     )

@@ -60,6 +60,22 @@ def test_edited_copies_match_brute_force(spark, monkeypatch, block_shingles):
     assert found(spark, rows) == brute_force(rows)
 
 
+def test_pairs_within_shared_templates(spark, monkeypatch):
+    """Two templates make up most of every text, so that the texts of a pair fall into different blocks."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 1_000)
+    monkeypatch.setattr(jaccard_join, "ANCHORS", 2)
+    rng = random.Random(8)
+    site, sections = rng.choices(VOCABULARY, k=66), [rng.choices(VOCABULARY, k=38) for _ in range(2)]
+    texts = []
+    for i in range(80):
+        own = rng.choices(VOCABULARY, k=20)
+        texts += [" ".join(site + sections[i % 2] + own), " ".join(site + sections[i % 2] + own[:5] + rng.choices(VOCABULARY, k=1) + own[6:12] + rng.choices(VOCABULARY, k=1) + own[13:])]
+    rows = list(enumerate(texts))
+    expected = brute_force(rows)
+    assert len({c for _, _, c in expected}) == 80
+    assert found(spark, rows) == expected
+
+
 def test_odd_rows(spark):
     rows = [(5, None), (4, ""), (3, " \n"), (9, "One two"), (2, "one  TWO\n"), (7, "É"), (6, "é"), (9, "One two"), (8, "a b c d e"), (1, "a b c d e f")]
     assert found(spark, rows) == sorted([(5, 0, 5), (4, 0, 4), (3, 0, 3), (9, 1, 2), (2, 1, 2), (7, 1, 7), (6, 1, 6), (9, 1, 2), (8, 1, 8), (1, 2, 1)])
