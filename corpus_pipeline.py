@@ -17,15 +17,23 @@ from ratelens.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose text is in a language that can be told; null texts and texts without letters go."""
+    """Documents whose text is in a language that can be told; null texts and texts without letters go.
+
+    If no document names its language, there is none to learn, and every text with a letter stays.
+    """
     labelled = docs.where(~is_held_out(F.col("doc_id"), 4) & F.col("doc_id").isNotNull())
-    found = language_id.document_languages(docs, language_id.learned_languages(labelled))
+    model = language_id.learned_languages(labelled)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.document_languages(docs, model)
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("doc.*")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject; a model that found no sign of toxicity in the labels rejects none."""
     model = toxicity.train(toxicity.labelled_sample(docs, read_table(spark, tables_dir, "labels")))
+    if not model.learned:
+        return docs
     return toxicity.toxicity_scores(docs, model).where(F.col("score") < toxicity.TOXIC_FROM).select("doc.*")
 
 

@@ -47,11 +47,15 @@ TOXIC_FROM = 0.3
 
 @dataclass
 class ToxicityModel:
-    """``score = sigmoid(bias + sum of the weights of the features that occur)``; features ascend."""
+    """``score = sigmoid(bias + sum of the weights of the features that occur)``; features ascend.
+
+    ``learned`` tells whether any feature separated the labels. If none did, scores only repeat how many labels were toxic.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    learned: bool
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -155,7 +159,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
             np.add.at(row, np.searchsorted(features, terms[b]), 1.0)
         np.add.at(row, np.searchsorted(features, terms[a]), -1.0)
     swapped = (change * np.sqrt(named[pairs[:, 0]])[:, None])[named[pairs[:, 0]] > 0]
-    return ToxicityModel(features, *fit(rows, columns, labels, swapped, len(features)))
+    return ToxicityModel(features, *fit(rows, columns, labels, swapped, len(features)), learned=bool(best))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, keep: list[str] | None = None) -> DataFrame:

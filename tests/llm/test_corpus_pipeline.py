@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -40,3 +42,14 @@ def test_no_documents(spark, scratch):
     ):
         spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
     assert corpus_pipeline.run(spark, scratch).collect() == []
+
+
+@pytest.mark.parametrize("labels", [[], [(99, 1, 1)], [(i, 1, i % 2) for i in range(4)]])
+def test_filters_with_nothing_to_learn_from_keep_clean_documents(spark, scratch, labels):
+    rows = [(i, f"plain text number {i}", None, "s0", 1) for i in range(8)] + [(8, "12 34", None, "s0", 1), (9, None, None, "s0", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    told = corpus_pipeline.identify_languages(spark, docs, scratch)
+    assert told.columns == docs.columns
+    assert sorted(r.doc_id for r in told.collect()) == list(range(8))
+    assert sorted(r.doc_id for r in corpus_pipeline.remove_toxic(spark, told, scratch).collect()) == list(range(8))
