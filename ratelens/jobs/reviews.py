@@ -210,8 +210,8 @@ def approx_top_category_words(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def review_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a sentiment classifier on the reviews, save it, and return every review row scored."""
-    features = M.review_features(_text_reviews(spark, tables_dir))
-    model = M.train_sentiment_model(features, _stopwords(spark, tables_dir))
+    features = M.review_features(_text_reviews(spark, tables_dir), _stopwords(spark, tables_dir))
+    model = M.train_sentiment_model(features)
     model.write().save(work_path(spark, "review_sentiment_model"))
     return M.score_reviews(model, features)
 
