@@ -9,6 +9,7 @@ from ratelens.operators.partitioning import spread
 from ratelens.plans import activity as A
 from ratelens.plans import quality as Q
 from ratelens.plans import ratings as R
+from ratelens.plans import recommendations
 from ratelens.plans import reports as P
 from ratelens.tables import read_table
 
@@ -210,3 +211,9 @@ def occupation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def yearly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headed per-year report (half-even), written as text."""
     return stored_report(spark, P.yearly_report(_t(spark, tables_dir, "ratings")), "yearly_report")
+
+
+def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten listed movies that each user hasn't rated and would probably rate highest."""
+    picks = recommendations.movie_recommendations(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "movies"))
+    return stored_table(spark, picks, "movie_recommendations")
