@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratelens.jobs._io import stored_report, stored_table
 from ratelens.operators.partitioning import spread
 from ratelens.plans import activity as A
+from ratelens.plans import movie_history as H
 from ratelens.plans import quality as Q
 from ratelens.plans import ratings as R
 from ratelens.plans import recommendations
@@ -217,3 +218,34 @@ def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten listed movies that each user hasn't rated and would probably rate highest."""
     picks = recommendations.movie_recommendations(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "movies"))
     return stored_table(spark, picks, "movie_recommendations")
+
+
+def ratings_with_prior_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each rating with its movie's count and mean just before it."""
+    return H.ratings_with_prior_mean(_t(spark, tables_dir, "ratings"))
+
+
+def ratings_in_busy_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings given while their movie was rated far more often than usual."""
+    return H.ratings_in_busy_periods(_t(spark, tables_dir, "ratings"))
+
+
+def movie_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each movie's mean over the last 30 days, for every day with a rating."""
+    return H.movie_rating_trend(_t(spark, tables_dir, "ratings"))
+
+
+def rating_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and count by gender, age band and occupation, with all subtotals."""
+    return R.rating_cube(*(_t(spark, tables_dir, t) for t in ("ratings", "users", "occupations")))
+
+
+def delivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that neighbouring deliveries share or that only one of them holds."""
+    return A.delivery_changes(_t(spark, tables_dir, "rating_arrivals"))
+
+
+def monthly_rater_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated raters per month, from a stored table of daily sketches alone."""
+    sketches = stored_table(spark, A.daily_rater_sketches(_t(spark, tables_dir, "ratings")), "daily_rater_sketches")
+    return A.monthly_rater_estimates(sketches)

@@ -1,4 +1,4 @@
-"""How ratings come in over time: revisions by late deliveries, and raters who stay."""
+"""How ratings come in over time: revisions by late deliveries, rows sent again, raters who stay and how many they are."""
 
 from __future__ import annotations
 
@@ -46,3 +46,41 @@ def rater_retention(ratings: DataFrame) -> DataFrame:
     # Everyone is active in the first month, so its count is the largest.
     cohort = F.max("n_users").over(Window.partitionBy("first"))
     return counts.select(_first_day(F.col("first")).alias("cohort_month"), "months_later", "n_users", (F.col("n_users") / cohort).alias("share"))
+
+
+def delivery_changes(arrivals: DataFrame) -> DataFrame:
+    """What each delivery shares with the one before it and what only one of them holds, repeats counted.
+
+    Every row counts for its own delivery and for the comparison with the next, so one grouping finds common rows and both differences.
+    Deliveries without one numbered just before them are not compared. Nulls equal each other.
+    Columns: ``delivery_no, user_id, movie_id, rating, ts, n_both, n_only_before, n_only_now``.
+    """
+    values = ["user_id", "movie_id", "rating", "ts"]
+    sides = arrivals.select(*values, F.explode(F.array(F.lit(0), F.lit(1))).alias("before"), "delivery_no")
+    sides = sides.withColumn("delivery_no", F.col("delivery_no") + F.col("before"))
+    counts = sides.groupBy("delivery_no", *values).agg(F.sum("before").alias("before"), F.sum(1 - F.col("before")).alias("now"))
+    numbers = arrivals.select("delivery_no").distinct()
+    compared = numbers.join(numbers.select((F.col("delivery_no") + 1).alias("delivery_no")), "delivery_no", "left_semi")
+    both = F.least("before", "now")
+    return counts.join(compared, "delivery_no", "left_semi").select(
+        "delivery_no", *values, both.alias("n_both"), (F.col("before") - both).alias("n_only_before"), (F.col("now") - both).alias("n_only_now")
+    )
+
+
+def daily_rater_sketches(ratings: DataFrame, log_size: int = 14) -> DataFrame:
+    """A small summary of who rated on each UTC day: ``day`` and ``raters``, a HyperLogLog sketch of up to ``2 ** log_size`` bytes.
+
+    Sketches of several days merge into one for all of them, in which a user counts once. A time of 0 means missing.
+    """
+    rated = _dated(ratings).where("ts <> 0")
+    return rated.groupBy(utc_date("ts").alias("day")).agg(F.hll_sketch_agg("user_id", log_size).alias("raters"))
+
+
+def estimated_raters(sketches: DataFrame, period: Column) -> DataFrame:
+    """About how many different users rated in each ``period``, an expression over the ``day`` of the sketches."""
+    return sketches.groupBy(period).agg(F.hll_sketch_estimate(F.hll_union_agg("raters")).cast("double").alias("est_raters"))
+
+
+def monthly_rater_estimates(sketches: DataFrame) -> DataFrame:
+    """Estimated raters of each calendar month. Columns: ``month`` (its first day), ``est_raters``."""
+    return estimated_raters(sketches, F.trunc("day", "month").alias("month"))

@@ -269,6 +269,25 @@ def occupation_ratings(ratings: DataFrame, users: DataFrame, occupations: DataFr
     return merged.select("occupation", mean(SUM, N).alias("avg_rating"), F.col(N).alias("n_ratings"))
 
 
+def rating_cube(ratings: DataFrame, users: DataFrame, occupations: DataFrame) -> DataFrame:
+    """Mean and count by the rater's gender, age band and occupation, with all subtotals and the grand total.
+
+    ``by_gender``, ``by_age_band`` and ``by_occupation`` tell which of the three a row is broken down by, so a missing gender differs from a
+    subtotal over all genders. Only the totals of the full breakdown are summed up again for the others.
+    Columns: the three flags, ``gender, age_band, occupation, avg_rating, n_ratings``.
+    """
+    names = bounded_broadcast(occupations.select("occupation_id", "occupation"))
+    raters = users.select("user_id", "gender", age_band("age").alias("age_band"), "occupation_id").join(names, "occupation_id", "left")
+    raters = raters.withColumn("occupation", occupation_name("occupation", "occupation_id", "None")).drop("occupation_id")
+    parts = ["gender", "age_band", "occupation"]
+    finest = merge_totals(rating_totals(ratings, ["user_id"]).join(raters, "user_id"), parts)
+    flags = [(F.grouping(p) == 0).alias(f"by_{p}") for p in parts]
+    cube = finest.cube(*parts).agg(*flags, F.sum(SUM).alias("_sum"), F.sum(N).alias("_n"))
+    # Without any rating there is nothing to sum up, not even a grand total.
+    cube = cube.where(F.col("_n") > 0)
+    return cube.select(*[f"by_{p}" for p in parts], *parts, mean("_sum", "_n").alias("avg_rating"), F.col("_n").alias(N))
+
+
 def yearly_ratings(ratings: DataFrame) -> DataFrame:
     """Mean and count per UTC calendar year of ``ts``; rows without ts drop.
 

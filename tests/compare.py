@@ -14,7 +14,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.10g}")
+        # Means of half steps often lie exactly between two roundings; the small shift puts them on one side.
+        return float(f"{v * (1 + 1.234e-12):.10g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
