@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratelens.session import work_path
 from ratelens.streaming import jobs as S
+from ratelens.streaming import sittings
 from ratelens.tables import LANDED_TABLE, read_table, table_path
 
 # A backlog is taken in by micro-batches of at most so many files.
@@ -78,3 +79,21 @@ def late_rating_windows(spark: SparkSession, tables_dir: str, work_dir: str | No
     ratings = _stream(spark, tables_dir, "ratings")
     S.run_until_drained(S.late_rating_windows(ratings, f"{base}/result", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/result").unionByName(S.open_rating_windows(spark, f"{base}/checkpoint"))
+
+
+def stream_rating_sessions(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Sittings in which a user rates one movie after another, over the stream of rating arrivals."""
+    base = work_dir or work_path(spark, "stream_rating_sessions")
+    arrivals = _stream(spark, tables_dir, "rating_arrivals")
+    S.run_until_drained(sittings.rating_sessions_stream(arrivals, f"{base}/result", f"{base}/checkpoint"))
+    return sittings.read_rating_sessions(spark, f"{base}/result")
+
+
+def stream_rating_bursts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Users who rated three movies within ten minutes, each reported once, over the stream of rating arrivals."""
+    base = work_dir or work_path(spark, "stream_rating_bursts")
+    arrivals = _stream(spark, tables_dir, "rating_arrivals")
+    S.run_until_drained(sittings.timely_arrivals_stream(arrivals, f"{base}/timely", f"{base}/deliveries", f"{base}/timely-checkpoint"))
+    timely = S.table_stream(spark, f"{base}/timely", FILES_PER_BATCH)
+    S.run_until_drained(sittings.rating_bursts_stream(timely, f"{base}/result", f"{base}/checkpoint"))
+    return spark.read.schema("user_id long, burst_ts long").parquet(f"{base}/result")
