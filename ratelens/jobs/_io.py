@@ -26,6 +26,6 @@ def stored_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def stored_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
-    """Write a ``(line_no, line)`` report as an ordered text folder; return the report."""
-    write_report(report, work_path(spark, name))
+    """Write an assembled ``(line_no, line)`` report as an ordered text folder; return the report."""
+    write_report(report, work_path(spark, name), sorted_already=True)
     return report

@@ -53,6 +53,30 @@ def mean(sum_col: str | Column, count_col: str | Column) -> Column:
     return F.when(n > 0, s / n)
 
 
+def exact_totals(ratings: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    """Sum and count of non-null ratings per key, and ``exact_sum``, their sum in decimals.
+
+    The order of rows changes the last digits of a sum of doubles, but not this one. Equal ratings are counted first, so few decimals are added. It is
+    null where a rating has over ten decimals or is no ordinary number.
+    """
+    values = counted(ratings).groupBy(*keys, F.col("rating").alias("_value")).agg(F.count(F.lit(1)).alias("n_ratings"))
+    decimal = F.col("_value").try_cast("decimal(20,10)")
+    exact = F.when(decimal.cast("double") == F.col("_value"), decimal * F.col("n_ratings").try_cast("decimal(12,0)"))
+    return merge_exact_totals(values.select("*", (F.col("_value") * F.col("n_ratings")).alias("rating_sum"), exact.alias("exact_sum")), values.columns[:-2])
+
+
+def merge_exact_totals(totals: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    """Re-aggregate :func:`exact_totals` to a coarser key."""
+    exact = F.when(F.count("exact_sum") == F.count(F.lit(1)), F.try_sum("exact_sum"))
+    return totals.groupBy(*keys).agg(F.sum("rating_sum").alias("rating_sum"), F.sum("n_ratings").alias("n_ratings"), exact.alias("exact_sum"))
+
+
+def exact_mean() -> Column:
+    """Mean of :func:`exact_totals`: equal means are the same double, however many ratings there are and in whatever order they came."""
+    exact = F.col("exact_sum").try_cast("decimal(24,10)") / F.col("n_ratings").try_cast("decimal(14,0)")
+    return F.when(F.col("n_ratings") > 0, F.coalesce(exact.cast("double"), F.col("rating_sum") / F.col("n_ratings")))
+
+
 def segment_totals(
     ratings: DataFrame,
     keys: Sequence[str | Column],

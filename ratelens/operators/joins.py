@@ -81,6 +81,7 @@ def split_hot_join(
     key: str,
     how: str = "inner",
     min_share: float | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join a fact table to a dimension unique on ``key``, routing hot keys around the shuffle.
 
@@ -88,11 +89,12 @@ def split_hot_join(
     those keys' dimension rows; the remaining rows take the ordinary shuffled
     join, in which no key holds more than a partition's worth of rows. The
     result is the same as ``fact.join(dim, key, how)`` for ``how`` in inner /
-    left / left_semi / left_anti.
+    left / left_semi / left_anti. Hot keys are looked for in ``keys_from``, if given: where ``fact`` is itself the
+    result of a join, that is the table it came from, so that the first join doesn't run twice.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for a hot-key split: {how}")
-    hot = hot_key_table(fact, key, hot_share(fact.sparkSession, min_share))
+    hot = hot_key_table(fact if keys_from is None else keys_from, key, hot_share(fact.sparkSession, min_share))
     if hot.isEmpty():
         return fact.join(dim, key, how)
     hot_b = F.broadcast(hot)
@@ -114,15 +116,16 @@ def dimension_join(
     how: str = "inner",
     max_broadcast_rows: int | None = None,
     min_share: float | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Row-level join of a fact table to a dimension unique on ``key``.
 
     A dimension of at most ``max_broadcast_rows`` rows (checked by a bounded
     count) is broadcast, so no fact row is shuffled. A larger one is joined
     with :func:`split_hot_join`: keys holding more than a partition's worth
-    of fact rows bypass the shuffle, so no key can overload a task.
+    of fact rows (or of rows of ``keys_from``) bypass the shuffle, so no key can overload a task.
     """
     limit = DIMENSION_BROADCAST_MAX_ROWS if max_broadcast_rows is None else max_broadcast_rows
     if dim.limit(limit + 1).count() <= limit:
         return fact.join(F.broadcast(dim), key, how)
-    return split_hot_join(fact, dim, key, how, min_share)
+    return split_hot_join(fact, dim, key, how, min_share, keys_from)

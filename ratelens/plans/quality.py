@@ -42,7 +42,7 @@ def orphan_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> D
     known_users = users.select("user_id", F.lit(True).alias("_user"))
     known_movies = movies.select("movie_id", F.lit(True).alias("_movie"))
     flagged = dimension_join(ratings.select(*RATING_COLUMNS), known_users, "user_id", "left")
-    flagged = dimension_join(flagged, known_movies, "movie_id", "left")
+    flagged = dimension_join(flagged, known_movies, "movie_id", "left", keys_from=ratings)
     return flagged.select(
         *RATING_COLUMNS,
         F.col("_user").isNull().alias("unknown_user"),

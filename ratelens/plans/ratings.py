@@ -34,7 +34,16 @@ from ratelens.functions.demographics import (
 from ratelens.functions.genres import split_genres
 from ratelens.functions.text import strip_low
 from ratelens.functions.time import utc_year
-from ratelens.operators.aggregates import counted, mean, merge_totals, rating_totals, segment_totals
+from ratelens.operators.aggregates import (
+    counted,
+    exact_mean,
+    exact_totals,
+    mean,
+    merge_exact_totals,
+    merge_totals,
+    rating_totals,
+    segment_totals,
+)
 from ratelens.operators import joins
 from ratelens.operators.joins import bounded_broadcast
 from ratelens.operators.ranking import best_row
@@ -48,8 +57,8 @@ UNKNOWN_TITLE = "N/A"
 
 
 def movie_totals(ratings: DataFrame) -> DataFrame:
-    """(sum, count) of counted ratings per movie_id."""
-    return rating_totals(ratings, ["movie_id"])
+    """Totals of counted ratings per movie_id, with exact sums so that movies are ranked alike on every run."""
+    return exact_totals(ratings, ["movie_id"])
 
 
 def _listed_titles(movies: DataFrame) -> DataFrame:
@@ -109,7 +118,7 @@ def movie_ratings_all(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return joined.select(
         "movie_id",
         _clean_title().alias("title"),
-        F.coalesce(mean(SUM, N), F.lit(0.0)).alias("avg_rating"),
+        F.coalesce(exact_mean(), F.lit(0.0)).alias("avg_rating"),
         F.coalesce(F.col(N), F.lit(0)).cast("bigint").alias("n_ratings"),
     )
 
@@ -120,7 +129,7 @@ def movie_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     Columns: ``movie_id, title, avg_rating, n_ratings``.
     """
     joined = movie_totals(ratings).join(movies.select("movie_id", "title"), "movie_id")
-    return joined.select("movie_id", "title", mean(SUM, N).alias("avg_rating"), F.col(N).alias("n_ratings"))
+    return joined.select("movie_id", "title", exact_mean().alias("avg_rating"), F.col(N).alias("n_ratings"))
 
 
 def top_rated_movie(summary: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
@@ -149,8 +158,8 @@ def genre_ratings(ratings: DataFrame, movies: DataFrame, clean: bool = True) ->
     number of movies, not ratings. Columns: ``genre, avg_rating, n_ratings``.
     """
     genres = movies.select("movie_id", F.explode(split_genres("genres", clean)).alias("genre"))
-    per_genre = merge_totals(movie_totals(ratings).join(genres, "movie_id"), ["genre"])
-    return per_genre.select("genre", mean(SUM, N).alias("avg_rating"), F.col(N).alias("n_ratings"))
+    per_genre = merge_exact_totals(movie_totals(ratings).join(genres, "movie_id"), ["genre"])
+    return per_genre.select("genre", exact_mean().alias("avg_rating"), F.col(N).alias("n_ratings"))
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:
@@ -325,5 +334,5 @@ def enriched_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame, oc
     profiles = user_profiles(users, occupations)
     rows = ratings.select("user_id", "movie_id", "rating", "ts")
     with_rater = joins.dimension_join(rows, profiles, "user_id")
-    joined = joins.dimension_join(with_rater, movies.select("movie_id", "title"), "movie_id")
+    joined = joins.dimension_join(with_rater, movies.select("movie_id", "title"), "movie_id", keys_from=rows)
     return joined.select("user_id", "movie_id", "rating", "ts", "title", "gender", "age_band", "occupation")

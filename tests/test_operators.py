@@ -93,3 +93,17 @@ def test_sampled_hot_keys_keep_the_join_exact(spark, data_root, monkeypatch):
     plain = sorted(map(tuple, ratings.join(users, "user_id").collect()), key=repr)
     split = sorted(map(tuple, split_hot_join(ratings, users, "user_id", min_share=0.005).collect()), key=repr)
     assert split == plain
+
+
+def test_chained_joins_look_for_hot_keys_in_the_first_table(spark, monkeypatch):
+    from ratelens.operators import joins
+
+    fact = spark.range(3000).select((F.col("id") % 7).alias("a"), F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 50).alias("b"))
+    a, b = spark.range(7).select(F.col("id").alias("a"), (F.col("id") * 2).alias("x")), spark.range(50).select(F.col("id").alias("b"), (F.col("id") * 3).alias("y"))
+    searched = []
+    table = joins.hot_key_table
+    monkeypatch.setattr(joins, "hot_key_table", lambda df, *rest: searched.append(df) or table(df, *rest))
+    options = {"max_broadcast_rows": 0, "min_share": 0.05, "keys_from": fact}
+    joined = joins.dimension_join(joins.dimension_join(fact, a, "a", **options), b, "b", **options)
+    assert searched == [fact, fact]
+    assert sorted(map(tuple, joined.select("a", "b", "x", "y").collect())) == sorted((r.a, r.b, r.a * 2, r.b * 3) for r in fact.collect())

@@ -225,3 +225,20 @@ def test_genre_report_leaves_out_genres_with_few_ratings(spark):
         (1, "Drama\tAverage rating: 4.50 (Total ratings: 2)"),
         (2, "War\tAverage rating: 4.00 (Total ratings: 3)"),
     ]
+
+
+def test_equal_means_tie_in_any_order_of_rows(spark):
+    """Ratings such as 3.7 have no exact double, so plain sums of them depend on their order and number."""
+    from ratelens.plans import ratings as R
+
+    values = {5: [3.7] * 5, 6: [3.7] * 3000, 4: [3.6, 3.8, 3.7] * 7, 9: [3.7 - 0.1, 3.7] * 9, 8: [3.7] * 4}
+    movies = spark.createDataFrame([(m, f"M{m}") for m in values], "movie_id bigint, title string")
+    ratings = spark.createDataFrame([(m, float(f"{v:.1f}")) for m, vs in values.items() for v in vs], "movie_id bigint, rating double")
+    for parts in (1, 3, 8):
+        dealt = ratings.repartition(parts)
+        assert R.top_rated_movie(R.movie_ratings(dealt, movies)).first().movie_id == 4
+        means = {r.movie_id: r.avg_rating for r in R.movie_ratings_all(dealt, movies).collect()}
+        assert means[4] == means[5] == means[6] == means[8] == 3.7
+    odd = spark.createDataFrame([(1, float("nan")), (2, 1e300), (2, 1.0), (3, 0.1234567890123), (3, 0.0)], ratings.schema)
+    means = {r.movie_id: r.avg_rating for r in R.movie_ratings_all(odd, movies).where("n_ratings > 0").collect()}
+    assert means[1] != means[1] and means[2] == 5e299 and means[3] == 0.1234567890123 / 2

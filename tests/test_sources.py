@@ -88,6 +88,17 @@ def test_report_files_keep_line_order(spark, scratch):
         write_report(report, path)
 
 
+def test_assembled_reports_are_written_in_order_as_they_come(spark, scratch):
+    from ratelens.sources.reports import assemble
+
+    lines = spark.range(3000, numPartitions=5).select(F.lit(1).alias("_section"), F.xxhash64("id").alias("_k0"), F.col("id").cast("string").alias("line"))
+    report = assemble([lines])
+    path = os.path.join(scratch, "assembled")
+    write_report(report, path, sorted_already=True)
+    text = "".join(open(os.path.join(path, p), encoding="utf-8").read() for p in sorted(f for f in os.listdir(path) if f.startswith("part-")))
+    assert text.splitlines() == [r.line for r in report.orderBy("line_no").collect()]
+
+
 def test_landed_files_keep_line_numbers_across_splits(spark, scratch):
     from ratelens.sources.text_files import read_landed_files
 
