@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,10 +28,29 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BLOCK = 1024
 
 
+# White space, as the tokenizer sees it, in runs so long that its look-ahead would exhaust the stack.
+LONG_GAP = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
+
 @lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def _token_counter(ranks: bytes):
+    import tiktoken
+
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+    by_words, whole = (
+        tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=merges, special_tokens={}) for pattern in (SPLIT_PATTERN, r"(?s:.+)")
+    )
+
+    def count(text: str) -> int:
+        n, at = 0, 0
+        for gap in LONG_GAP.finditer(text):
+            # All of a gap but its last character is one piece; at the end of the text, all of it.
+            end = gap.end() - (gap.end() < len(text))
+            n += len(by_words.encode_ordinary(text[at : gap.start()])) + len(whole.encode_ordinary(text[gap.start() : end]))
+            at = end
+        return n + len(by_words.encode_ordinary(text[at:]))
+
+    return count
 
 
 def encoded_lengths(texts: DataFrame, rank_file: str) -> DataFrame:
@@ -43,9 +62,9 @@ def encoded_lengths(texts: DataFrame, rank_file: str) -> DataFrame:
         ranks = texts.sparkSession.sparkContext.broadcast(f.read())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks.value)
+        tokens = _token_counter(ranks.value)
         for batch in batches:
-            lengths = [len(encoding.encode_ordinary(t.as_py() or "")) for t in batch.column(0)]
+            lengths = [tokens(t.as_py() or "") for t in batch.column(0)]
             yield pa.record_batch([pa.array(lengths, pa.int64())], names=["n_tokens"])
 
     return texts.select("text").mapInArrow(count, "n_tokens long")

@@ -2,8 +2,8 @@
 
 A listed entry is a canonical URL without its scheme, such as ``example.com/en/``. It
 fits its host, all subdomains of it, and every path that starts with its path.
-A URL therefore has one candidate key for each suffix of its host and each
-length of a listed path. A blocked Bloom filter (each key sets eight bits
+A URL therefore has one candidate key for each number of labels in a listed host and
+each length of a listed path, however long its own host is. A blocked Bloom filter (each key sets eight bits
 inside one 256-bit block) drops nearly all keys that are not listed; an exact
 hash join of the rest with the list removes the false positives.
 """
@@ -51,6 +51,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_b
     is ``default``. Null URLs and URLs without ``://`` have an empty host and path. Repeated rows are judged one by one,
     whatever their ids; empty tables give no rows or defaults only.
     """
+    labels = sorted(r[0] for r in rules.select(F.size(F.split("host", r"\."))).distinct().collect() if r[0] > 0)  # few: a host has at most 127
     listed = rules.select(F.concat("host", "path").alias("key"), "verdict", F.length("path").alias("_length"))
     listed = listed.groupBy("key").agg(F.min("verdict").alias("_verdict"), F.min("_length").alias("_length"))
     n_keys = listed.count()
@@ -62,7 +63,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_b
         F.monotonically_increasing_id().alias("_row"),
     )
     parts = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
+    suffixes = F.array_compact(F.array(*[F.when(F.size(parts) >= n, F.array_join(F.slice(parts, -n, n), ".")) for n in labels]))
     prefixes = [F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths]
     keys = F.flatten(F.transform(suffixes, lambda s: F.array_compact(F.array(*[F.concat(s, p) for p in prefixes])))) if lengths else F.array(F.lit(""))
     probes = judged.withColumn("key", F.explode_outer(keys))

@@ -33,3 +33,19 @@ def test_encoded_lengths_of_odd_texts(spark, scratch):
         f.writelines(f"{base64.b64encode(t).decode()} {i}\n" for i, t in enumerate(tokens))
     out = [r.n_tokens for r in token_counts.encoded_lengths(docs, path).collect()]
     assert out == [0 if t is None else len(t.encode()) - t.count("ll") for t in texts]
+
+
+def test_long_gaps_count_as_when_encoded_with_their_text(monkeypatch):
+    """A made-up vocabulary with tokens of several spaces; texts with gaps of every kind."""
+    import base64
+    import random
+    import re
+
+    tokens = [bytes([b]) for b in range(256)] + [b"  ", b"    ", b" a", b"\n\n", b" \n", b"ab"]
+    ranks = b"".join(base64.b64encode(t) + f" {i}\n".encode() for i, t in enumerate(tokens))
+    rng = random.Random(1)
+    texts = ["".join(rng.choice((" ", " ", "\n", "\t", "a", "b", "'s", "7", "\u3000", "!")) for _ in range(rng.randrange(40))) for _ in range(3000)]
+    whole = [token_counts._token_counter(ranks)(t) for t in texts]
+    monkeypatch.setattr(token_counts, "LONG_GAP", re.compile(token_counts.LONG_GAP.pattern.replace("1000", "3")))
+    assert [token_counts._token_counter(ranks)(t) for t in texts] == whole
+    assert token_counts._token_counter(ranks)(" " * 2_000_000 + "a") == 500_000 - 1 + 2 + 1

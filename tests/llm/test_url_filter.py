@@ -39,3 +39,8 @@ def test_a_full_filter_still_gives_exact_verdicts(spark):
 def test_empty_tables(spark):
     assert judged(spark, [], url_filter.RULES) == []
     assert judged(spark, ["http://a.b/c"], []) == [("http://a.b/c", "a.b", "/c", None, "allow")]
+
+
+def test_hosts_of_very_many_labels(spark):
+    urls = ["http://" + "a." * n + "net/es/x" for n in (0, 1, 20_000, 200_000)]
+    assert sorted(r[3] for r in judged(spark, urls, url_filter.RULES)) == ["net/es/"] * 4
