@@ -1,12 +1,14 @@
 """From raw documents to a training mix, in stages that each read what the last one wrote.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns documents with the columns it was given: language identification
-drops texts without a determinable language, the toxicity model drops toxic ones, one document of each group of near
+drops texts without a determinable language and fills in missing ones, the toxicity model drops toxic ones, one document of each group of near
 duplicates stays, documents with benchmark passages go, and the last stage repeats or leaves out documents to mix the sources.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,17 +18,20 @@ from ratelens.llm.stored import stored
 from ratelens.tables import read_table
 
 
-def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str, wanted: Collection[str] | None = None) -> DataFrame:
     """Documents whose text is in a language that can be told; null texts and texts without letters go.
 
-    If no document names its language, there is none to learn, and every text with a letter stays.
+    A missing ``lang`` is filled with the predicted language. With ``wanted``, only texts predicted to be in one of these languages stay.
+    If no document names its language, there is none to learn, and every text with a letter stays as it is.
     """
     labelled = docs.where(~is_held_out(F.col("doc_id"), 4) & F.col("doc_id").isNotNull())
     model = language_id.learned_languages(labelled)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.document_languages(docs, model)
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("doc.*")
+    found = language_id.document_languages(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    if wanted is not None:
+        found = found.where(F.col("lang_pred").isin(*wanted))
+    return found.select(*[F.coalesce("doc.lang", "lang_pred").alias("lang") if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
