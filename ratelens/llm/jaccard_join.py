@@ -33,9 +33,10 @@ from ratelens.tables import read_table
 SHINGLE_WORDS = 5
 # Links: 100 * shared >= 75 * union.
 SHARED, UNION = 4, 3
-# Parts that sign for a set. Sets of up to 200 shingles have no more parts than these, and then an equal one is certain. Larger
-# sets have more parts; at a similarity of 0.75 each one is equal with a chance of 0.3 or more, so all 64 differ once in 10^10 pairs.
+# Parts that sign for a set. At a similarity of 0.75 each one is equal with a chance of 0.3 or more, so all 64 differ once in 10^10 pairs.
 SIGNED_PARTS = 64
+# A set this small has few parts with any content, so each of its shingles signs for it as well: linked sets always share one.
+SMALL_SET = 16
 SHINGLES_PER_PART = 4
 HUBS_PER_TEXT = 2
 # Shingles compared in one task, and how many of a hub's most central texts every one of its blocks holds.
@@ -74,8 +75,9 @@ def signatures(sets: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
         owner = owner[first]
         owners.append(owner)
         values.append(mix(content + mix(part[first] * U64(64) + (band + up).astype(U64)[owner])))
-    if not owners:
-        return np.zeros(0, np.int64), np.zeros(0, U64)
+    alone = np.repeat(sizes <= SMALL_SET, sizes)
+    owners.append(np.repeat(np.arange(len(sizes)), sizes)[alone])
+    values.append(mix(sets[alone] ^ U64(0x2545F4914F6CDD1D)))
     return np.concatenate(owners), np.concatenate(values)
 
 
@@ -215,12 +217,17 @@ def remaining_links(texts: DataFrame, components: DataFrame, n_texts: int) -> Da
     first = stored(first.join(components, "node"), "first-shingles")
     rows = first.select("node", "component", "size", F.posexplode("first").alias("place", "shingle"))
     rows = rows.select("shingle", "node", "component", F.col("size").cast("int").alias("size"), (F.col("size") - F.col("place")).cast("int").alias("left"))
+    # Most shingles occur in one component only, whose texts need no comparison. Of the others, only members of different components are paired.
+    groups = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rows = stored(rows.join(groups.select("shingle"), "shingle"), "shared-first-shingles")
+    held = rows.select("shingle", F.col("component").alias("component_a")).distinct()
+    apart = held.join(held.withColumnRenamed("component_a", "component_b"), "shingle").where("component_a <> component_b")
     larger = rows.select("shingle", *[F.col(c).alias(f"{c}_a") for c in rows.columns[1:]])
     # The smaller set of a pair shares more of its own shingles, so fewer of them can come first.
     smaller = rows.where((SHARED + UNION) * F.col("left") >= 2 * UNION * F.col("size"))
     smaller = smaller.select("shingle", *[F.col(c).alias(f"{c}_b") for c in rows.columns[1:]])
     similar = (SHARED + UNION) * F.least("left_a", "left_b") >= UNION * (F.col("size_a") + F.col("size_b"))
-    met = larger.join(smaller, "shingle").where((F.col("size_a") >= F.col("size_b")) & (F.col("component_a") != F.col("component_b")) & similar)
+    met = apart.join(larger, ["shingle", "component_a"]).join(smaller, ["shingle", "component_b"]).where((F.col("size_a") >= F.col("size_b")) & similar)
     pairs = stored(met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct(), "pairs")
     pairs = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     pairs = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
@@ -270,16 +277,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their component; of rows that share it, one stays.
+    """The rows of ``docs`` whose id is the smallest of their component.
 
-    Rows without an id stay, but for equal texts.
+    Of rows that share id and text one stays; rows that share an id only all stay. Rows without an id stay, but for equal texts; null and
+    empty texts count as equal.
     """
     found = near_duplicates(docs)
     dropped = found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_dropped")).distinct()
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs["doc_id"].alias("_id"))
     rows = rows.join(dropped, F.col("_id") == F.col("_dropped"), "left_anti")
-    text = F.when(F.col("_id").isNull(), F.coalesce(F.col("doc.text"), F.lit("")))
-    return rows.withColumn("_text", F.xxhash64(text)).dropDuplicates(["_id", "_text"]).select("doc.*")
+    return rows.withColumn("_text", F.xxhash64(F.coalesce("doc.text", F.lit("")))).dropDuplicates(["_id", "_text"]).select("doc.*")
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

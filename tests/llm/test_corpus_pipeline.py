@@ -53,3 +53,14 @@ def test_filters_with_nothing_to_learn_from_keep_clean_documents(spark, scratch,
     assert told.columns == docs.columns
     assert sorted(r.doc_id for r in told.collect()) == list(range(8))
     assert sorted(r.doc_id for r in corpus_pipeline.remove_toxic(spark, told, scratch).collect()) == list(range(8))
+
+
+def test_missing_languages_are_filled_and_unwanted_ones_go(spark, scratch):
+    """Made-up texts in two alphabets."""
+    rng = random.Random(2)
+    text = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))
+    rows = [(i, text("abcde" if i % 2 else "αβγδε"), ("x" if i % 2 else "y") if i < 150 else None, "s0", 1) for i in range(180)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    told = corpus_pipeline.identify_languages(spark, docs, scratch).collect()
+    assert {r.doc_id: r.lang for r in told} == {i: "x" if i % 2 else "y" for i in range(180)}
+    assert {r.doc_id % 2 for r in corpus_pipeline.identify_languages(spark, docs, scratch, wanted=["x"]).collect()} == {1}

@@ -91,7 +91,7 @@ def test_rows_of_one_id_belong_together(spark):
 
 def test_signatures_meet_across_bands():
     rng = np.random.default_rng(5)
-    for size in (4, 9, 33, 64, 130, 257, 700):
+    for size in (4, 9, 16, 20, 33, 64, 130, 257, 700):
         for _ in range(20):
             larger = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64) * np.uint64(2))
             smaller = np.sort(rng.choice(larger, -(-3 * len(larger) // 4), replace=False))
@@ -99,6 +99,38 @@ def test_signatures_meet_across_bands():
             assert mine & theirs
 
 
+def test_small_sets_that_link_always_share_a_signature():
+    """The two larger sets' own shingle falls into the part of all shared ones, so no part has the same content in both."""
+    shared = np.array([1, 2, 3], dtype=np.uint64) << np.uint64(20)
+    larger = np.concatenate([shared, np.array([4 << 20], dtype=np.uint64)])
+    mine, theirs = (set(jaccard_join.signatures(s, np.array([0, len(s)]))[1].tolist()) for s in (larger, shared))
+    assert mine & theirs
+
+
+def test_texts_of_one_component_are_not_paired_again(spark, monkeypatch):
+    rng = random.Random(4)
+    copied = rng.choices(VOCABULARY, k=150)
+    texts = [" ".join(edited(rng, copied, rng.random() * 0.01)) for _ in range(120)] + [" ".join(copied[:40] + rng.choices(VOCABULARY, k=90))]
+    stored, pairs = jaccard_join.stored, []
+
+    def counting(df, name):
+        table = stored(df, name)
+        if name == "pairs":
+            pairs.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard_join, "stored", counting)
+    rows = list(enumerate(texts))
+    assert found(spark, rows) == brute_force(rows)
+    assert pairs and pairs[0] <= len(texts)
+
+
+def test_different_texts_under_one_id_stay(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (1, "x y z"), (2, "p q r"), (3, "p q r"), (None, "p q r"), (None, None), (None, "")]
+    kept = jaccard_join.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, "p q r"), (1, "a b c"), (1, "x y z"), (2, "p q r")]
+
+
 def test_components_of_long_chains_and_stars(spark):
     rows = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 150)]
     out = components.connected_components(spark.createDataFrame(rows, "a long, b long"))
