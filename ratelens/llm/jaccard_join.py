@@ -217,17 +217,15 @@ def remaining_links(texts: DataFrame, components: DataFrame, n_texts: int) -> Da
     first = stored(first.join(components, "node"), "first-shingles")
     rows = first.select("node", "component", "size", F.posexplode("first").alias("place", "shingle"))
     rows = rows.select("shingle", "node", "component", F.col("size").cast("int").alias("size"), (F.col("size") - F.col("place")).cast("int").alias("left"))
-    # Most shingles occur in one component only, whose texts need no comparison. Of the others, only members of different components are paired.
+    # Most shared shingles occur in one component only, whose texts need no comparison.
     groups = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rows = stored(rows.join(groups.select("shingle"), "shingle"), "shared-first-shingles")
-    held = rows.select("shingle", F.col("component").alias("component_a")).distinct()
-    apart = held.join(held.withColumnRenamed("component_a", "component_b"), "shingle").where("component_a <> component_b")
     larger = rows.select("shingle", *[F.col(c).alias(f"{c}_a") for c in rows.columns[1:]])
     # The smaller set of a pair shares more of its own shingles, so fewer of them can come first.
     smaller = rows.where((SHARED + UNION) * F.col("left") >= 2 * UNION * F.col("size"))
     smaller = smaller.select("shingle", *[F.col(c).alias(f"{c}_b") for c in rows.columns[1:]])
     similar = (SHARED + UNION) * F.least("left_a", "left_b") >= UNION * (F.col("size_a") + F.col("size_b"))
-    met = apart.join(larger, ["shingle", "component_a"]).join(smaller, ["shingle", "component_b"]).where((F.col("size_a") >= F.col("size_b")) & similar)
+    met = larger.join(smaller, "shingle").where((F.col("size_a") >= F.col("size_b")) & (F.col("component_a") != F.col("component_b")) & similar)
     pairs = stored(met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct(), "pairs")
     pairs = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     pairs = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
