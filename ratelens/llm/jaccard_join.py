@@ -217,9 +217,6 @@ def remaining_links(texts: DataFrame, components: DataFrame, n_texts: int) -> Da
     first = stored(first.join(components, "node"), "first-shingles")
     rows = first.select("node", "component", "size", F.posexplode("first").alias("place", "shingle"))
     rows = rows.select("shingle", "node", "component", F.col("size").cast("int").alias("size"), (F.col("size") - F.col("place")).cast("int").alias("left"))
-    # Most shared shingles occur in one component only, whose texts need no comparison.
-    groups = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rows = stored(rows.join(groups.select("shingle"), "shingle"), "shared-first-shingles")
     larger = rows.select("shingle", *[F.col(c).alias(f"{c}_a") for c in rows.columns[1:]])
     # The smaller set of a pair shares more of its own shingles, so fewer of them can come first.
     smaller = rows.where((SHARED + UNION) * F.col("left") >= 2 * UNION * F.col("size"))
