@@ -35,8 +35,9 @@ SHINGLE_WORDS = 5
 SHARED, UNION = 4, 3
 # Parts that sign for a set. At a similarity of 0.75 each one is equal with a chance of 0.3 or more, so all 64 differ once in 10^10 pairs.
 SIGNED_PARTS = 64
-# A set this small has few parts with any content, so each of its shingles signs for it as well: linked sets always share one.
-SMALL_SET = 16
+# A set this small has few parts with any content, so each of its shingles signs for it as well. Larger linked sets share at least six
+# shingles, and the chance that none of them has a part to itself is below one in 10^8.
+SMALL_SET = 7
 SHINGLES_PER_PART = 4
 HUBS_PER_TEXT = 2
 # Shingles compared in one task, and how many of a hub's most central texts every one of its blocks holds.
