@@ -28,3 +28,12 @@ def test_split_is_stable(spark):
     first = {r["id"] for r in M.review_features(df, stopwords).where("holdout").collect()}
     second = {r["id"] for r in M.review_features(df.repartition(7), stopwords).where("holdout").collect()}
     assert first == second and 10 < len(first) < 80
+
+
+def test_job_scores_every_review_row(spark, data_root):
+    from ratelens.jobs import reviews
+
+    tables = f"{data_root}/sf0.001"
+    scored = reviews.review_sentiment_model(spark, tables)
+    assert scored.count() == spark.read.parquet(f"{tables}/reviews.parquet").count()
+    assert {r[0] for r in scored.select("predicted_sentiment").distinct().collect()} <= set(M.LABELS)
