@@ -12,6 +12,8 @@ its own. Texts of one hub are compared exactly, in blocks of bounded size. That
 
 Links between texts that never met in a block are found by their rarest shingles: with all shingles in one fixed order, the first one
 that two similar sets share stands near the start of both.
+
+Whole texts are sent only where a link is likely: each set has a small sketch, and sketches that differ too much rule a pair out.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,12 +50,44 @@ ANCHORS = 32
 # links; common shingles at the end keep the number of pairs to compare low.
 SAMPLED_TEXTS = 20_000
 COMMON_SHINGLES = 200_000
+# Bits of the smallest sketch; one of a larger set has a bit for each shingle, or up to twice as many.
+SKETCH_BITS = 512
+# Texts of up to so many shingles are sent without a look at their sketches.
+SHORT_TEXT = 64
 
 
 def linked(shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     return SHARED * shared >= UNION * (size_a + size_b - shared)
 
 
+def sketches(sets: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A sketch of each set: a bit for each part of the shingle domain, set if the part holds an odd number of its shingles.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    sizes = np.diff(offsets)
+    bits = np.left_shift(1, np.ceil(np.log2(np.maximum(sizes, SKETCH_BITS))).astype(np.int64))
+    starts = np.concatenate([[0], np.cumsum(bits)])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    place = starts[owner] + (sets & (bits[owner] - 1).astype(U64)).astype(np.int64)
+    odd = np.packbits(np.bincount(place, minlength=starts[-1]).astype(np.uint8) & 1, bitorder="little")
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((starts // 8).astype(np.int32)), pa.py_buffer(odd)])
+
+
+def _as_rows(some: pa.Array, width: int) -> np.ndarray:
+    """Sketches of one length as rows of ``width`` bytes; longer ones are folded, as if they had been made with fewer parts."""
+    rows = np.frombuffer(b"".join(some.to_pylist()), U64).reshape(len(some), -1)
+    while 8 * rows.shape[1] > width:
+        half = rows.shape[1] // 2
+        rows = rows[:, :half] ^ rows[:, half:]
+    return rows
+
+
+def may_link(differ: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """Similar sets differ in at most a seventh of their summed sizes."""
+    return (SHARED + UNION) * differ.astype(np.int64) <= (SHARED - UNION) * (size_a + size_b)
+
+
 def signatures(sets: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of each set (ascending hashes, as in :func:`word_sets`), with the index of their set."""
     sizes = np.diff(offsets)
@@ -97,8 +132,9 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(sizes.astype(np.int64)),
                 pa.array(content.view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values[order].view(np.int64))),
+                sketches(sets, at),
             ],
-            names=["doc_id", "n_shingles", "content", "signatures"],
+            names=["doc_id", "n_shingles", "content", "signatures", "sketch"],
         )
 
 
@@ -128,6 +164,28 @@ def compare(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return links
 
 
+def _with_partners(table: pa.Table) -> pa.Table:
+    """The texts of a block whose sketches allow a link with another one of them, and all short ones."""
+    nodes, sizes = table.column("node").to_numpy(), table.column("n_shingles").to_numpy()
+    column = table.column("sketch").combine_chunks()
+    widths = pc.binary_length(column).to_numpy()
+    found = sizes <= SHORT_TEXT
+    for width in np.unique(widths):
+        # Similar sets have sketches of the same length, or one twice as long.
+        own, longer = np.flatnonzero(widths == width), np.flatnonzero(widths == 2 * width)
+        near = np.concatenate([own, longer])
+        rows = np.concatenate([_as_rows(column.take(pa.array(some)), width) for some in (own, longer) if len(some)])
+        for i in np.flatnonzero(~found[near]):
+            others = slice(None) if i < len(own) else slice(len(own))
+            differ = np.bitwise_count(rows[others] ^ rows[i]).sum(axis=1)
+            some = near[others]
+            partners = some[may_link(differ, sizes[some], sizes[near[i]]) & (nodes[some] != nodes[near[i]])]
+            if len(partners):
+                found[partners] = found[near[i]] = True
+    _, first = np.unique(nodes[found], return_index=True)
+    return table.select(["hub", "block", "node", "is_anchor"]).take(pa.array(np.flatnonzero(found)[first]))
+
+
 def _compare_block(table: pa.Table) -> pa.Table:
     table = table.sort_by([("is_anchor", "descending"), ("node", "ascending")])
     sets, at = word_sets(*hashed_words(table.column("text").combine_chunks(), WHITE_SPACE), SHINGLE_WORDS)
@@ -195,6 +253,21 @@ def rarest_first(sets: np.ndarray, offsets: np.ndarray, common: np.ndarray, coun
     return ordered[keep], np.concatenate([[0], np.cumsum(keep)])[offsets]
 
 
+def _possible_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = [batch.column(c) for c in ("sketch_a", "sketch_b")]
+        widths = np.stack([pc.binary_length(e).to_numpy(zero_copy_only=False) for e in ends])
+        differ = np.zeros(len(batch), np.int64)
+        for pair in np.unique(widths, axis=1).T:
+            of_widths = np.flatnonzero((widths == pair[:, None]).all(axis=0))
+            for low in range(0, len(of_widths), 1024):
+                some = of_widths[low : low + 1024]
+                a, b = (_as_rows(e.take(pa.array(some)), pair.min()) for e in ends)
+                differ[some] = np.bitwise_count(a ^ b).sum(axis=1)
+        possible = may_link(differ, batch.column("size_a").to_numpy(), batch.column("size_b").to_numpy())
+        yield batch.select(["a", "b"]).filter(pa.array(possible))
+
+
 def _linked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_parts(batches, lambda b: b.column("text_a")):
         (x, x_at), (y, y_at) = (word_sets(*hashed_words(batch.column(c), WHITE_SPACE), SHINGLE_WORDS) for c in ("text_a", "text_b"))
@@ -203,6 +276,11 @@ def _linked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.select(["a", "b"]).filter(pa.array(similar))
 
 
+def among(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``node`` is in ``nodes``, and a few more."""
+    return with_membership(texts, "node", nodes, block_count(nodes.count()), "_wanted").where("_wanted").drop("_wanted")
+
+
 def remaining_links(texts: DataFrame, components: DataFrame, n_texts: int) -> DataFrame:
     """Every link ``a``, ``b`` between texts (``node``, ``text``) of different components (``node``, ``component``)."""
     sent = texts.sparkSession.sparkContext.broadcast(common_shingles(texts, n_texts))
@@ -212,9 +290,9 @@ def remaining_links(texts: DataFrame, components: DataFrame, n_texts: int) -> Da
             sets, at = word_sets(*hashed_words(batch.column("text"), WHITE_SPACE), SHINGLE_WORDS)
             first, ends = rarest_first(sets, at, *sent.value)
             shingles = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(first.view(np.int64)))
-            yield pa.record_batch([batch.column("node"), pa.array(np.diff(at)), shingles], names=["node", "size", "first"])
+            yield pa.record_batch([batch.column("node"), pa.array(np.diff(at)), shingles, sketches(sets, at)], names=["node", "size", "first", "sketch"])
 
-    first = texts.select("node", "text").mapInArrow(first_shingles, "node long, size long, first array<long>")
+    first = texts.select("node", "text").mapInArrow(first_shingles, "node long, size long, first array<long>, sketch binary")
     first = stored(first.join(components, "node"), "first-shingles")
     rows = first.select("node", "component", "size", F.posexplode("first").alias("place", "shingle"))
     rows = rows.select("shingle", "node", "component", F.col("size").cast("int").alias("size"), (F.col("size") - F.col("place")).cast("int").alias("left"))
@@ -225,6 +303,10 @@ def remaining_links(texts: DataFrame, components: DataFrame, n_texts: int) -> Da
     similar = (SHARED + UNION) * F.least("left_a", "left_b") >= UNION * (F.col("size_a") + F.col("size_b"))
     met = larger.join(smaller, "shingle").where((F.col("size_a") >= F.col("size_b")) & (F.col("component_a") != F.col("component_b")) & similar)
     pairs = stored(met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct(), "pairs")
+    for end in ("a", "b"):
+        pairs = pairs.join(first.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"), F.col("sketch").alias(f"sketch_{end}")), end)
+    pairs = stored(pairs.mapInArrow(_possible_pairs, "a long, b long").distinct(), "possible-pairs")
+    texts = among(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")))
     pairs = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     pairs = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_linked_pairs, "a long, b long")
@@ -239,7 +321,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"])
     profiles = stored(
-        docs.mapInArrow(_profiles, "doc_id long, n_shingles long, content long, signatures array<long>"), "shingle-profiles"
+        docs.mapInArrow(_profiles, "doc_id long, n_shingles long, content long, signatures array<long>, sketch binary"), "shingle-profiles"
     )
     with_words = profiles.where("n_shingles > 0 and doc_id is not null")
     # Equal sets are one node, named by their smallest id.
@@ -248,13 +330,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sizes = nodes.select(F.col("doc_id").alias("node"), "n_shingles")
     signed = nodes.select(F.col("doc_id").alias("node"), F.explode("signatures").alias("signature"))
     members = shared_signatures(signed)
-    blocks = stored(hub_blocks(members, sizes), "hub-blocks")
+    sketched = hub_blocks(members, sizes).join(nodes.select(F.col("doc_id").alias("node"), "n_shingles", "sketch"), "node")
+    likely = sketched.groupBy("hub", "block").applyInArrow(_with_partners, "hub long, block long, node long, is_anchor boolean")
+    blocks = stored(likely, "hub-blocks")
 
     wanted = stored(members.select("node").distinct(), "signature-nodes")
     n_wanted = wanted.count()
     maybe = with_membership(docs, "doc_id", wanted, block_count(n_wanted), "_wanted").where("_wanted")
     maybe = maybe.select(F.col("doc_id").alias("node"), "text")
-    links = blocks.join(maybe, "node").groupBy("hub", "block").applyInArrow(_compare_block, "a long, b long")
+    links = blocks.join(among(maybe, blocks.select("node")), "node").groupBy("hub", "block").applyInArrow(_compare_block, "a long, b long")
     # Rows of one id with different texts belong together too.
     same_id = with_words.join(classes, "content").select(F.col("doc_id").alias("a"), F.col("node").alias("b")).where("a <> b")
     repeated = with_words.groupBy("doc_id").agg(F.count_distinct("content").alias("n")).where("n > 1").select(F.col("doc_id").alias("a"))

@@ -136,3 +136,31 @@ def test_components_of_long_chains_and_stars(spark):
     out = components.connected_components(spark.createDataFrame(rows, "a long, b long"))
     assert {r.node: r.component for r in out.collect()} == {**{i: 0 for i in range(61)}, **{i: 100 for i in [*range(100, 160), 200]}}
     assert components.connected_components(spark.createDataFrame([], "a long, b long")).collect() == []
+
+
+def test_sketches_bound_the_difference_of_sets():
+    rng = np.random.default_rng(6)
+    for size in (1, 40, 500, 700, 1100, 5000):
+        a = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        for share in (0.0, 0.1, 0.3, 1.0):
+            b = np.unique(np.where(rng.random(len(a)) < share, rng.integers(0, 2**63, len(a), dtype=np.uint64), a))[: max(1, size * 9 // 10)]
+            ends = [jaccard_join.sketches(s, np.array([0, len(s)])) for s in (a, b)]
+            width = min(len(e[0].as_py()) for e in ends)
+            x, y = (jaccard_join._as_rows(e, width) for e in ends)
+            assert np.bitwise_count(x ^ y).sum() <= len(np.setxor1d(a, b))
+
+
+def test_texts_with_only_a_passage_in_common_are_not_sent(spark, monkeypatch):
+    rng = random.Random(9)
+    passage = rng.choices(VOCABULARY, k=80)
+    texts = [" ".join(passage + rng.choices(VOCABULARY, k=120)) for _ in range(60)]
+    stored, rows = jaccard_join.stored, {}
+
+    def counting(df, name):
+        table = stored(df, name)
+        rows[name] = table.count()
+        return table
+
+    monkeypatch.setattr(jaccard_join, "stored", counting)
+    assert {c for _, _, c in found(spark, list(enumerate(texts)))} == set(range(60))
+    assert rows["signature-members"] > 0 and rows["hub-blocks"] == 0
