@@ -196,7 +196,9 @@ def _compare_block(table: pa.Table) -> pa.Table:
 
 def shared_signatures(signed: DataFrame) -> DataFrame:
     """The rows of ``node``, ``signature`` whose signature has more than one node, with their number ``n``."""
-    shared = signed.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Dealt once, with both columns, for the count and for the join.
+    signed = signed.repartition("signature")
+    shared = signed.groupBy("signature").agg(F.count("node").alias("n")).where("n > 1")
     return stored(signed.join(shared, "signature"), "signature-members")
 
 
