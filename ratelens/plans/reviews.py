@@ -16,6 +16,7 @@ word would send every occurrence of the commonest words to one task).
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ TOKEN_COLUMNS = ("id", "category", "aspect", "sentiment", "word")
 POSITIVE, NEGATIVE = "positive", "negative"
 FREQUENT_MORE_THAN = 500
 TOP_K = 5
+# Stopwords that are sent to every task, at most.
+SENT_STOPWORDS = 100_000
 
 
 # ---------------------------------------------------------------- tokens
@@ -338,9 +341,14 @@ def distinctive_category_words(tokens: DataFrame, k: int = TOP_K) -> DataFrame:
 def with_kept_tokens(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Every review row with ``tokens``, its words that are no stopwords, in no particular order.
 
-    The list may have any length: it is joined to the words, as in :func:`review_tokens`, and each row's words are
-    then collected again.
+    Each row is filtered where it is, so no text is shuffled. The list may have any length: one too long to send to every task is
+    joined to the words, as in :func:`review_tokens`, and each row's words are then collected again.
     """
+    entries = stopwords.where(F.col("sw").isNotNull()).select("sw").distinct().limit(SENT_STOPWORDS + 1).collect()
+    if len(entries) <= SENT_STOPWORDS:
+        words = reviews.withColumn("_words", F.coalesce(word_tokens("comment"), F.array().cast("array<string>")))
+        remover = StopWordsRemover(inputCol="_words", outputCol="tokens", stopWords=[e.sw for e in entries], caseSensitive=True)
+        return remover.transform(words).drop("_words")
     rows = reviews.select(F.struct(*reviews.columns).alias("_review"), F.monotonically_increasing_id().alias("_row"))
     words = rows.select("_row", "_review", F.explode_outer(word_tokens("_review.comment")).alias("word"))
     listed = bounded_broadcast(stopwords.select(F.col("sw").alias("word")).distinct().withColumn("_listed", F.lit(True)))

@@ -230,3 +230,14 @@ def test_token_delimiters_can_be_chosen(spark):
     reviews = spark.createDataFrame([(1, "Good,clean\troom", "C", "A", "S")], "id long, comment string, category string, aspect string, sentiment string")
     stopwords = spark.createDataFrame([("room",)], "sw string")
     assert [r["word"] for r in V.review_tokens(reviews, stopwords, delimiters=" \t").collect()] == ["good,clean"]
+
+
+def test_stopwords_are_removed_without_a_shuffle(spark, monkeypatch):
+    reviews = spark.createDataFrame([(1, "Phòng sạch, phòng đẹp", "a"), (1, None, "a"), (2, "và 3 Và", None)], "id long, comment string, category string")
+    stopwords = spark.createDataFrame([("và",), ("sạch",), ("Phòng",), (None,), ("và",)], "sw string")
+    kept = V.with_kept_tokens(reviews, stopwords)
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    listed = lambda df: sorted((r["id"], r["comment"] or "", r["category"] or "", sorted(r["tokens"])) for r in df.collect())
+    assert [t for *_, t in listed(kept)] == [[], ["phòng", "phòng", "đẹp"], []]
+    monkeypatch.setattr(V, "SENT_STOPWORDS", 1)
+    assert listed(V.with_kept_tokens(reviews, stopwords)) == listed(kept)
