@@ -37,3 +37,10 @@ def test_job_scores_every_review_row(spark, data_root):
     scored = reviews.review_sentiment_model(spark, tables)
     assert scored.count() == spark.read.parquet(f"{tables}/reviews.parquet").count()
     assert {r[0] for r in scored.select("predicted_sentiment").distinct().collect()} <= set(M.LABELS)
+
+
+def test_features_are_made_without_a_shuffle(spark):
+    df = spark.createDataFrame([(1, "phòng sạch", "GENERAL", "HOTEL", "positive")], "id long, comment string, category string, aspect string, sentiment string")
+    features = M.review_features(df, spark.createDataFrame([("phòng",)], "sw string"))
+    assert "Exchange" not in features._jdf.queryExecution().executedPlan().toString()
+    assert [r["tokens"] for r in features.collect()] == [["sạch"]]
