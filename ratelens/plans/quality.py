@@ -31,6 +31,8 @@ SENTIMENTS = ("positive", "negative", "neutral")
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts", "source_file")
 REVIEW_COLUMNS = ("id", "comment", "category", "aspect", "sentiment")
+# Rows among which one task looks for repeats, about.
+ROWS_PER_TASK = 1_000_000
 LOWEST_RATING, HIGHEST_RATING, RATING_STEP = 0.5, 5.0, 0.5
 
 
@@ -55,11 +57,14 @@ def rating_quality_summary(ratings: DataFrame) -> DataFrame:
 
     Rows are first grouped on all five columns (nulls equal); every check is
     a function of those columns, so each count is a weighted sum over the
-    distinct rows and the repeats are ``rows - distinct rows``.
+    distinct rows and the repeats are ``rows - distinct rows``. Hardly any
+    row repeats another, so grouping before the shuffle would only fill
+    memory: rows are dealt first, to more tasks the more there are.
     Columns: ``source_file, n_rows, n_null_rating, n_out_of_range, n_off_step,
     n_null_ts, n_zero_ts, n_repeats``.
     """
-    distinct_rows = ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    tasks = max(int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions")), ratings.count() // ROWS_PER_TASK + 1)
+    distinct_rows = ratings.repartition(tasks, *RATING_COLUMNS).groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     r, ts, copies = F.col("rating"), F.col("ts"), F.col("copies")
     in_range = (r >= LOWEST_RATING) & (r <= HIGHEST_RATING)
     off_step = in_range & (r / RATING_STEP != F.floor(r / RATING_STEP))

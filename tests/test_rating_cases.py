@@ -242,3 +242,11 @@ def test_equal_means_tie_in_any_order_of_rows(spark):
     odd = spark.createDataFrame([(1, float("nan")), (2, 1e300), (2, 1.0), (3, 0.1234567890123), (3, 0.0)], ratings.schema)
     means = {r.movie_id: r.avg_rating for r in R.movie_ratings_all(odd, movies).where("n_ratings > 0").collect()}
     assert means[1] != means[1] and means[2] == 5e299 and means[3] == 0.1234567890123 / 2
+
+
+def test_repeats_are_sought_by_more_tasks_in_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(Q, "ROWS_PER_TASK", 10)
+    ratings = spark.range(400).selectExpr("id % 390 user_id", "1L movie_id", "4D rating", "5L ts", "'a' source_file")
+    summary = Q.rating_quality_summary(ratings)
+    assert "source_file" in summary.columns and ", 41)" in summary._jdf.queryExecution().toString()
+    assert [(r.n_rows, r.n_repeats) for r in summary.collect()] == [(400, 10)]
