@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from ratelens.streaming.jobs import BATCH_COLUMN, FIRST_SECOND, LAST_SECOND
 
 KEEP = 30 * DAY
 GAP = 1800
+# Number of states that all users share when bursts are looked for, and the one for ratings without a user. A stream that goes on needs the same number.
+USER_GROUPS, NO_USER = 4096, -1
 
 
 def _folder(path: str, batch_id: int) -> str:
@@ -142,43 +145,48 @@ def rating_bursts_stream(
 ) -> StreamingQuery:
     """Report each user once who rates ``n_movies`` different movies within ``seconds``: ``user_id, burst_ts``.
 
-    Each user has a state of their own. Until the user is reported it holds the times and movies that a later row could still complete to a burst, and a
-    timer drops it when none can; afterwards only the fact is kept, for good.
+    Users share states, a fixed number of them, so that many users don't take as many calls. Until a user is reported, the state holds the times and movies
+    that a later row could still complete to a burst, and a timer drops them when none can; afterwards only the fact is kept, for good.
     """
 
     def look(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        reported, times, movies = state.get if state.exists else (False, [], [])
-        if reported:
-            for _ in batches:
-                pass
-            return
-        rows = set(zip(times, movies))
-        for batch in batches:
-            rows.update(zip(batch["ts"].tolist(), batch["movie_id"].tolist()))
-        ordered = sorted(rows)
-        found = first_burst([t for t, _ in ordered], [m for _, m in ordered], n_movies, seconds)
-        if found is not None:
-            state.update((True, [], []))
-            yield pd.DataFrame({"user_id": [key[0]], "burst_ts": [found]})
-            return
+        reported, *held = state.get if state.exists else ([], [], [], [])
+        parts = [np.array(held, dtype=np.int64)]
+        if not state.hasTimedOut:
+            parts += [batch[["user_id", "ts", "movie_id"]].to_numpy(dtype=np.int64).T for batch in batches]
+        rows = np.concatenate(parts, axis=1)
+        rows = rows[:, ~np.isin(rows[0], np.array(reported, dtype=np.int64))]
+        users, times, movies = rows = rows[:, np.lexsort(rows[::-1])]
+        # Only users with so many ratings within the time can have a burst.
+        first = slice(0, max(0, len(users) - n_movies + 1))
+        close = (users[n_movies - 1 :] == users[first]) & (times[n_movies - 1 :] - times[first] <= seconds)
+        likely = np.unique(users[first][close])
+        found = {}
+        for user, low, high in zip(likely.tolist(), np.searchsorted(users, likely), np.searchsorted(users, likely, side="right")):
+            end = first_burst(times[low:high].tolist(), movies[low:high].tolist(), n_movies, seconds)
+            if end is not None:
+                found[user] = end
         # Later rows are at most this much older than the latest one of an earlier micro-batch.
         oldest = state.getCurrentWatermarkMs() // 1000 - seconds
-        ordered = [(t, m) for t, m in ordered if t >= oldest]
-        if not ordered:
-            state.update((False, [], []))
-            state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + 1000)
-            return
-        state.update((False, [t for t, _ in ordered], [m for _, m in ordered]))
-        state.setTimeoutTimestamp(max((ordered[-1][0] + seconds + 1) * 1000, state.getCurrentWatermarkMs() + 1000))
+        rows = rows[:, (times >= oldest) & ~np.isin(users, np.array(list(found), dtype=np.int64))]
+        again = np.all(rows[:, 1:] == rows[:, :-1], axis=0)
+        rows = np.delete(rows, np.flatnonzero(again), axis=1)
+        if reported or found or rows.size:
+            state.update(([*reported, *found], *rows.tolist()))
+        elif state.exists:
+            state.remove()
+        if rows.size:
+            newest = min(int(rows[1].max()), LAST_SECOND)
+            state.setTimeoutTimestamp(max((newest + seconds + 1) * 1000, state.getCurrentWatermarkMs() + 1000))
+        if found:
+            yield pd.DataFrame({"user_id": [None] if key[0] == NO_USER else list(found), "burst_ts": list(found.values())})
 
     event_time = F.timestamp_seconds(F.greatest(F.lit(FIRST_SECOND), F.least(F.lit(LAST_SECOND), "ts")))
     # Twice the time for late rows: deliveries may be cut into several micro-batches, and none of their rows may be lost.
-    rows = timely.select("user_id", "movie_id", "ts", event_time.alias("event_time")).withWatermark("event_time", f"{2 * keep} seconds")
-    bursts = rows.groupBy("user_id").applyInPandasWithState(
-        look, "user_id long, burst_ts long", "reported boolean, times array<long>, movies array<long>", "append", GroupStateTimeout.EventTimeTimeout
-    )
+    user = F.coalesce("user_id", F.lit(0)).alias("user_id")
+    group = F.when(F.col("user_id").isNull(), NO_USER).otherwise(F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS))).alias("users")
+    rows = timely.where("movie_id is not null").select(group, user, "movie_id", "ts", event_time.alias("event_time")).withWatermark("event_time", f"{2 * keep} seconds")
+    held = "reported array<long>, users array<long>, times array<long>, movies array<long>"
+    bursts = rows.groupBy("users").applyInPandasWithState(look, "user_id long, burst_ts long", held, "append", GroupStateTimeout.EventTimeTimeout)
     writer = bursts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint_path)
     return (writer.trigger(availableNow=True) if available_now else writer).start(result_path)

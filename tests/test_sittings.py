@@ -8,6 +8,7 @@ import random
 import pytest
 
 from ratelens.jobs import streams
+from ratelens.streaming import jobs, sittings
 
 DAY = 86400
 ARRIVALS = "arrival_id bigint, delivery_no bigint, user_id bigint, movie_id bigint, rating double, ts bigint"
@@ -90,3 +91,20 @@ def test_each_user_is_reported_once(spark, scratch):
         assert found.items() >= reported.items()
         reported = found
     assert 5 < len(reported) < 12
+
+
+def test_users_share_states(spark, scratch, monkeypatch):
+    """However many users there are, the number of states, and of calls for them, stays the same."""
+    monkeypatch.setattr(sittings, "USER_GROUPS", 4)
+    [made_up] = made_up_deliveries(3, n_deliveries=1, n=900, spread=6)
+    delivery = [(*r[:2], None if r[2] == 5 else r[2], *r[3:5], r[5] and r[5] + 100 * DAY) for r in made_up]
+    table, result = os.path.join(scratch, "timely"), os.path.join(scratch, "result")
+    rows = timely([delivery])
+    spark.createDataFrame(rows, ARRIVALS).select("user_id", "movie_id", "ts").write.parquet(table)
+    query = sittings.rating_bursts_stream(jobs.table_stream(spark, table), result, os.path.join(scratch, "checkpoint"))
+    jobs.run_until_drained(query)
+    found = spark.read.parquet(result).collect()
+    possible = bursts(rows)
+    assert sorted((r.user_id is None, r.user_id or 0) for r in found) == sorted((u is None, u or 0) for u in possible)
+    assert all(r.burst_ts in possible[r.user_id] for r in found) and None in possible and 5 < len(possible) < 60
+    assert 0 < query.lastProgress.stateOperators[0].numRowsTotal <= 5
