@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratelens.operators.joins import bounded_broadcast
+from ratelens.operators.reuse import materialize
+
 DAY = 86_400
 
 
@@ -38,10 +41,10 @@ def join_intervals(rows: DataFrame, intervals: DataFrame, key: str, time: str, s
     """Rows joined to the intervals of their key that hold their time, from ``start`` on and before ``end``.
 
     Both sides meet by key and bucket: an interval is repeated for each bucket it touches, a row has one bucket. A row in several intervals is
-    repeated, one in none is dropped.
+    repeated, one in none is dropped. Few intervals are sent to the rows, which then aren't shuffled.
     """
     last = time_bucket(F.col(end) - 1, seconds)
     touched = intervals.where(F.col(start) < F.col(end)).withColumn("_bucket", F.explode(F.sequence(time_bucket(F.col(start), seconds), last)))
     dealt = rows.withColumn("_bucket", time_bucket(F.col(time), seconds))
-    met = dealt.join(touched, [key, "_bucket"]).where((F.col(time) >= F.col(start)) & (F.col(time) < F.col(end)))
+    met = dealt.join(bounded_broadcast(materialize(touched)), [key, "_bucket"]).where((F.col(time) >= F.col(start)) & (F.col(time) < F.col(end)))
     return met.drop("_bucket")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelens.functions.time import utc_date, utc_year
 from ratelens.operators.aggregates import mean, rating_totals
-from ratelens.operators.joins import dimension_join
+from ratelens.operators.joins import bounded_broadcast
+from ratelens.operators.reuse import materialize
 from ratelens.operators.timelines import DAY, join_intervals, time_bucket, with_prior_totals
 
 
@@ -31,20 +32,30 @@ def busy_periods(rated: DataFrame, seconds: int = DAY, least: int = 5, times: in
     A stretch of ``seconds`` that begins with a rating is busy if it holds ``least`` ratings and that many times the movie's usual number; busy stretches
     that overlap or touch make up a period. ``period_end`` is the first second after it.
     """
-    moments = rated.groupBy("movie_id", "ts").agg(F.count(F.lit(1)).alias("n"))
     span = rated.agg(F.max("ts").cast("decimal(20,0)") - F.min("ts")).first()[0] or 0
-    moments = dimension_join(moments, rated.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_all")), "movie_id")
-    # A stretch can reach into the next bucket, so each moment also joins the bucket before its own.
-    copies = moments.withColumn("early", F.explode(F.array(F.lit(0), F.lit(1))))
-    copies = copies.withColumn("bucket", time_bucket(F.col("ts"), seconds) - F.col("early"))
-    copies = copies.withColumn("at", F.pmod("ts", F.lit(seconds)) + F.col("early") * seconds)
-    stretch = Window.partitionBy("movie_id", "bucket").orderBy("at").rangeBetween(0, seconds - 1)
-    counted = copies.withColumn("held", F.sum("n").over(stretch)).where("early = 0")
-    often = F.col("held").cast("decimal(18,0)") * F.lit(span) >= F.col("n_all").cast("decimal(18,0)") * F.lit(times * seconds)
-    busy = counted.where((F.col("held") >= least) & often)
+
+    def is_busy(held: Column) -> Column:
+        often = held.cast("decimal(18,0)") * F.lit(span) >= F.col("n_all").cast("decimal(18,0)") * F.lit(times * seconds)
+        return (held >= least) & often
+
+    # A stretch reaches at most into the next bucket, so where both together hold too little, no stretch is busy.
+    bucket = time_bucket(F.col("ts"), seconds)
+    sizes = rated.groupBy("movie_id", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n_bucket"))
+    of_movie = Window.partitionBy("movie_id").orderBy("bucket")
+    n_next = F.when(F.lead("bucket").over(of_movie) == F.col("bucket") + 1, F.lead("n_bucket").over(of_movie)).otherwise(0)
+    whole = of_movie.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sizes = sizes.withColumn("n_next", n_next).withColumn("n_all", F.sum("n_bucket").over(whole))
+    likely = materialize(sizes.where(is_busy(F.col("n_bucket") + F.col("n_next"))).drop("n_next"))
+    reached = likely.withColumn("later", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("_bucket", F.col("bucket") + F.col("later"))
+    moments = rated.select("movie_id", "ts", bucket.alias("_bucket")).join(bounded_broadcast(reached), ["movie_id", "_bucket"])
+    moments = moments.groupBy("movie_id", "bucket", "n_bucket", "n_all", "later", "ts").agg(F.count(F.lit(1)).alias("n"))
+    # As a stretch begins later, it loses ratings of its own bucket and gains those of the next one: a running sum, however many it holds.
+    before = Window.partitionBy("movie_id", "bucket").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    change = F.sum(F.when(F.col("later") == 1, F.col("n")).otherwise(-F.col("n"))).over(before)
+    counted = moments.withColumn("at", F.pmod("ts", F.lit(seconds))).withColumn("held", F.col("n_bucket") + F.coalesce(change, F.lit(0)))
+    busy = counted.where((F.col("later") == 0) & is_busy(F.col("held")))
     # Stretches that begin in one bucket overlap, so only their first and last beginnings matter.
     parts = busy.groupBy("movie_id", "bucket").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-    of_movie = Window.partitionBy("movie_id").orderBy("bucket")
     apart = F.coalesce((F.col("first") - F.lag("last").over(of_movie) > seconds).cast("int"), F.lit(1))
     periods = parts.withColumn("apart", apart).withColumn("period", F.sum("apart").over(of_movie)).groupBy("movie_id", "period")
     return periods.agg(F.min("first").alias("period_start"), (F.max("last") + seconds).alias("period_end")).drop("period")

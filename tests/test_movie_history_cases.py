@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -71,6 +72,14 @@ def test_periods_that_touch_are_one(spark):
     assert rows(found) == [(7, start, start + 2 * DAY), (7, start + 2 * DAY + 1, start + 3 * DAY + 1)]
 
 
+def test_stretches_are_counted_by_running_sums(spark):
+    """A frame that begins at each rating would be summed up anew for each, which takes the square of a busy day's ratings."""
+    found = H.busy_periods(spark.createDataFrame([(i, 7, 3.0, 400 * DAY * (i // 9) + i + 1) for i in range(10)], RATINGS))
+    frames = re.findall(r"specifiedwindowframe\((\w+), ([^,]+),", found._jdf.queryExecution().optimizedPlan().toString())
+    assert ("RangeFrame", "unboundedpreceding$()") in frames and not [f for f in frames if f[1].startswith("currentrow")]
+    assert rows(found) == [(7, 1, 5 + DAY)]
+
+
 def test_trend_looks_back_thirty_days(spark):
     ratings = [(1, 7, 1.0, 5), (1, 7, 2.0, 5), (2, 7, 3.0, 29 * DAY), (3, 7, 5.0, 30 * DAY), (3, 8, 5.0, 90 * DAY), (3, 8, 5.0, 2**62)]
     day = lambda n: date.fromordinal(date(1970, 1, 1).toordinal() + n)
