Nearest vectors: end a query's walk once it has met every vector

Symptom: nearest_embeddings used 2552 CPU seconds per GB over 51282 vectors, nearly all of it in Python, and five times the vectors took 13 times the CPU.
Evidence: The search stage took 48 of about 53 task seconds. With 64 dimensions a query meets all 4096 vectors of a shard within a few steps, yet it walked on through about 11, and finding the distinct vectors of each step took over half of the time.
Fix: Stop when no vector is left unseen, mark the vectors met in an array instead of sorting out repeats, and sort only scores that can be among the best k.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 244 -> 162 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 8071 -> 1507 s, shuffle 3.14 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 69 -> 30 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 167 -> 155 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -4,7 +4,8 @@ Vectors are packed into shards. For each shard and each block of queries, a task
 sorts the shard's vectors along every dimension and walks those lists from the end
 that adds most to the query's score. Each vector met is scored in full. The walk
 stops as soon as the best score that an unseen vector could have, the threshold,
-lies below the k-th score found. The best of each shard are then ranked together.
+lies below the k-th score found, or no vector is left unseen. The best of each shard
+are then ranked together.
 """
 
 from __future__ import annotations
@@ -56,21 +57,28 @@ def threshold_search(ids: np.ndarray, vectors: np.ndarray, order: np.ndarray, qu
     ``order[:, d]`` lists the shard's rows by ascending value in dimension ``d``.
     """
     n = len(ids)
-    seen = ids == query_id
+    unseen = ids != query_id
     rows, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
     used = np.flatnonzero(query)
-    # The end of each list that adds most: the last places for positive weights, the first for negative ones.
-    lists = [order[::-1, d] if query[d] > 0 else order[:, d] for d in used]
+    weights = query[used]
     for depth in range(0, n, STEP):
-        met = np.unique(np.concatenate([x[depth : depth + STEP] for x in lists])) if lists else np.arange(n)
-        met = met[~seen[met]]
-        seen[met] = True
+        # The end of each list that adds most: the last places for positive weights, the first for negative ones.
+        places = np.where(weights > 0, order[::-1][depth : depth + STEP, used], order[depth : depth + STEP, used])
+        reached = np.full(n, not len(used))  # without weights all score 0, and no list leads to the best
+        reached[places] = True
+        met = np.flatnonzero(reached & unseen)
+        unseen[met] = False
         rows, scores = np.concatenate([rows, met]), np.concatenate([scores, vectors[met] @ query])
+        if len(rows) > k:  # only these need sorting
+            high = scores >= np.partition(scores, -k)[-k]
+            rows, scores = rows[high], scores[high]
         best = np.lexsort((ids[rows], -scores))[:k]
         rows, scores = rows[best], scores[best]
-        last = min(depth + STEP, n) - 1
-        bound = sum(int(vectors[x[last], d]) * int(query[d]) for x, d in zip(lists, used))
-        if not lists or len(rows) == k and bound < scores[-1]:  # an equal score could still belong to a smaller id
+        if not unseen.any():
+            break
+        # Added up as Python's whole numbers: components of different vectors may exceed 64 bits together.
+        bound = sum(a * b for a, b in zip(vectors[places[-1], used].tolist(), weights.tolist()))
+        if len(rows) == k and bound < scores[-1]:  # an equal score could still belong to a smaller id
             break
     return ids[rows], scores
 

@@ -56,6 +56,18 @@ def test_stops_before_the_end_of_the_lists():
     assert Counted.read < 500
 
 
+def test_stops_when_every_vector_is_met(monkeypatch):
+    # The first step of both lists meets all vectors, but the threshold stays above their score of 0.
+    vectors = np.stack([np.arange(256), -np.arange(256)], axis=1)
+    order = np.argsort(vectors, axis=0, kind="stable")
+    steps = []
+    lexsort = np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: steps.append(keys) or lexsort(keys))
+    ids, scores = vector_search.threshold_search(np.arange(256), vectors, order, 1, np.array([1, 1]), 3)
+    assert ids.tolist() == [0, 2, 3] and scores.tolist() == [0, 0, 0]
+    assert len(steps) == 1
+
+
 def test_components_become_whole_numbers(spark):
     rows = [([0.5, -0.0001],), ([float("nan"), 1.0],), ([float("inf")],), ([None, 1.0],), (None,), ([],)]
     df = spark.createDataFrame(rows, "e array<float>").select(vector_search.whole_number_components(F.col("e")).alias("v"))
