@@ -107,3 +107,28 @@ def test_chained_joins_look_for_hot_keys_in_the_first_table(spark, monkeypatch):
     joined = joins.dimension_join(joins.dimension_join(fact, a, "a", **options), b, "b", **options)
     assert searched == [fact, fact]
     assert sorted(map(tuple, joined.select("a", "b", "x", "y").collect())) == sorted((r.a, r.b, r.a * 2, r.b * 3) for r in fact.collect())
+
+
+def test_dimension_that_spark_broadcasts_reads_the_fact_once(spark, monkeypatch):
+    from ratelens.operators import joins
+
+    # Half of the rows share key 1; key 60 is not listed and some keys are null. The dimension has more rows than may be marked for broadcast.
+    fact = spark.range(3000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(1)).when(F.col("id") % 101 == 0, F.lit(None)).otherwise(F.col("id") % 61).alias("k"), F.col("id").alias("v")
+    )
+    dim = spark.range(60).select(F.col("id").alias("k"), (F.col("id") * 10).alias("d"))
+    searched = []
+    table = joins.hot_key_table
+    monkeypatch.setattr(joins, "hot_key_table", lambda df, *rest: searched.append(df) or table(df, *rest))
+    for how in ("inner", "left"):
+        plain = sorted(map(tuple, fact.join(dim, "k", how).collect()), key=repr)
+        joined = joins.dimension_join(fact, dim, "k", how, max_broadcast_rows=5)
+        assert not searched and "Union" not in joined._jdf.queryExecution().toString()
+        assert sorted(map(tuple, joined.collect()), key=repr) == plain, how
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100b")
+        try:
+            split = joins.dimension_join(fact, dim, "k", how, max_broadcast_rows=5)
+            assert searched.pop() is fact
+            assert sorted(map(tuple, split.collect()), key=repr) == plain, how
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
