@@ -79,10 +79,13 @@ def _counted_tokens(tokens: DataFrame) -> DataFrame:
 def frequent_words(tokens: DataFrame, more_than: int = FREQUENT_MORE_THAN) -> DataFrame:
     """Words with strictly more than ``more_than`` token rows, most frequent first.
 
+    Token rows without an id are left out by the count, not by a filter: Spark would move a filter down to the lines of a
+    stored token table and split each line again for it.
     Columns: ``word, cnt``; ordered by cnt descending, then word.
     """
-    counts = _counted_tokens(tokens).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    return counts.where(F.col("cnt") > more_than).orderBy(F.desc("cnt"), F.asc("word"))
+    counts = tokens.groupBy("word").agg(F.count("id").alias("cnt"))
+    # A word without any counted row is never listed.
+    return counts.where(F.col("cnt") > max(more_than, 0)).orderBy(F.desc("cnt"), F.asc("word"))
 
 
 def _word_freq(tokens: DataFrame, keys: list[str]) -> DataFrame:
@@ -303,7 +306,7 @@ def approx_frequent_words(tokens: DataFrame, more_than: int = FREQUENT_MORE_THAN
     every distinct word anyway, and the exact count is already a single
     shuffle after map-side combining. Columns: ``word, est_cnt``.
     """
-    exact = frequent_words(tokens, more_than)
+    exact = frequent_words(_counted_tokens(tokens), more_than)
     return exact.select("word", F.col("cnt").cast("double").alias("est_cnt"))
 
 

@@ -241,3 +241,20 @@ def test_stopwords_are_removed_without_a_shuffle(spark, monkeypatch):
     assert [t for *_, t in listed(kept)] == [[], ["phòng", "phòng", "đẹp"], []]
     monkeypatch.setattr(V, "SENT_STOPWORDS", 1)
     assert listed(V.with_kept_tokens(reviews, stopwords)) == listed(kept)
+
+
+def test_frequent_words_split_each_stored_line_once(spark, scratch):
+    from ratelens.sources.text_files import read_tokens
+    from ratelens.sources.tsv import write_tsv
+
+    rows = [(1, "a\tb"), (1, "a\tb"), (2, "c"), (None, "c"), (None, "d"), (3, None), (3, "\\N")]
+    tokens = spark.createDataFrame(rows, "id bigint, word string").selectExpr("id", "'x' category", "'y' aspect", "string(null) sentiment", "word")
+    write_tsv(tokens, f"{scratch}/tokens")
+    stored = read_tokens(spark, f"{scratch}/tokens")
+    for table in (tokens, stored):
+        assert [tuple(r) for r in V.frequent_words(table, 1).collect()] == [("a\tb", 2)]
+        for more_than in (0, -1):
+            found = [tuple(r) for r in V.frequent_words(table, more_than).collect()]
+            assert found == [("a\tb", 2), (None, 1), ("\\N", 1), ("c", 1)]
+    plan = V.frequent_words(stored)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(value") == 1
