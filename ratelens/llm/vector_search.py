Nearest vectors: compute each vector once before packing

Symptom: nearest_embeddings spent 5.1 JVM CPU seconds on turning 51282 embeddings into packed whole-number vectors.
Evidence: The filters on missing vectors and components held copies of the expression that computes a vector, so it ran up to three times for a row, and again for every row when looking for queries.
Fix: Packing leaves out incomplete vectors, which it sees anyway, and queries are picked before their vectors are computed.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 244 -> 162 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 8071 -> 1507 s, shuffle 3.14 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 69 -> 30 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 167 -> 155 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +28,23 @@ STEP = 128
 _PACKED = "shard long, dims int, ids binary, vectors binary"
 
 
+def _complete(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows that have a vector without a null component."""
+    if batch.column(1).null_count:
+        batch = batch.filter(batch.column(1).is_valid())
+    components = batch.column(1).flatten()
+    if components.null_count:
+        complete = np.ones(batch.num_rows, bool)
+        complete[pc.list_parent_indices(batch.column(1)).filter(components.is_null())] = False
+        batch = batch.filter(pa.array(complete))
+    return batch
+
+
 def _pack(rows_per_pack: int):
-    """Vectors of one length in rows of at most ``rows_per_pack``; batches bound the memory."""
+    """Complete vectors of one length in rows of at most ``rows_per_pack``; batches bound the memory."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(_complete, batches):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             vectors = batch.column(1)
             lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
@@ -118,9 +131,10 @@ def top_k_search(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
     of their own length. Rows with a null id, a null vector or a null component take no part; a row that is repeated can be
     found as often as it occurs. A query without candidates has no rows.
     """
-    usable = F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())
-    rows = vectors.where(usable).select("vec_id", F.col("vector").cast("array<bigint>"))
-    queries = vectors.where(usable & is_query).select("vec_id", F.col("vector").cast("array<bigint>")).distinct()
+    # Filters on the vector would compute it again, if it is itself computed, so packing leaves out the incomplete ones.
+    known = vectors.where(F.col("vec_id").isNotNull())
+    rows = known.select("vec_id", F.col("vector").cast("array<bigint>"))
+    queries = known.where(is_query).select("vec_id", F.col("vector").cast("array<bigint>")).distinct()
     shards = rows.mapInArrow(_pack(SHARD_VECTORS), _PACKED)
     blocks = queries.mapInArrow(_pack(BLOCK_QUERIES), _PACKED).select(
         "dims", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")

@@ -39,6 +39,16 @@ def test_odd_rows(spark):
     assert found(spark, [], 3) == []
 
 
+def test_computed_vectors_are_computed_once(spark):
+    rows = [(0, [0.5, 1.0]), (5, None), (1, [2.0, 3.0]), (2, [None, 1.0]), (3, []), (None, [1.0, 1.0]), (10, [float("nan"), 1.0]), (15, [1.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    vectors = table.select("vec_id", vector_search.whole_number_components(F.col("embedding"), 2.0).alias("vector"))
+    found = vector_search.top_k_search(vectors, F.col("vec_id") % 5 == 0, 2)
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 1, 1, 16), (0, 2, 15, 6), (15, 1, 1, 20), (15, 2, 0, 6)]
+    # Once for all vectors and once for the queries.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("transform(") == 2
+
+
 def test_stops_before_the_end_of_the_lists():
     class Counted(np.ndarray):
         read = 0
